@@ -54,7 +54,7 @@ def build_pipeline(text_col: str = "text", label_col: str = "label",
     binary = model_type == "bernoulli"
     stages = [
         normalizer_stage(text_col, steps),
-        StringIndexer(inputCol=label_col, outputCol=LABEL_INDEX, handleInvalid="keep",
+        StringIndexer(inputCol=label_col, outputCol=LABEL_INDEX, handleInvalid="error",
                       stringOrderType="frequencyDesc"),
         Tokenizer(inputCol=NORMALIZED, outputCol=TOKENS),
         HashingTF(inputCol=TOKENS, outputCol=TF if tf_idf else FEATURES,
@@ -75,6 +75,11 @@ def train_classifier(train_df: DataFrame, text_col: str = "text", label_col: str
     and append the stage that decodes predictions to labels."""
     train_df = train_df.filter(F.col(label_col).isNotNull())
     fitted = build_pipeline(text_col, label_col, **params).fit(train_df)
+    for stage in fitted.stages:
+        if isinstance(stage, StringIndexerModel):
+            # Fitted on known classes only; when scoring, a label never seen
+            # in training (or none at all) must not fail the row.
+            stage.setHandleInvalid("keep")
     labels = class_labels(fitted)
     decode = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=labels)
     return PipelineModel(stages=list(fitted.stages) + [decode])
