@@ -12,13 +12,17 @@ record reader finishes a message that crosses a split boundary.  A record
 loses the line feed that the separator consumed, so a light per-partition
 pass (``mapInArrow``, in scan order) restores it, drops preambles and strips
 the envelope line.  It needs only the record's split position, never other
-records, so it does not shuffle.
+records, so it does not shuffle.  Only for a split's last record does it
+look at the file itself: that record is the file's last one exactly when no
+separator starts after the split's end, which a short forward read from the
+split end settles (typically less than one message).
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +32,33 @@ SEPARATOR = "\nFrom "
 ENVELOPE = b"From "
 
 
+_SEP = SEPARATOR.encode()
+_CHUNK = 1 << 20
+
+
+def _open(uri: str):
+    """Open a file named by the URI Spark reports for it."""
+    if uri.startswith("file:"):
+        return open(unquote(urlparse(uri).path), "rb")
+    import pyarrow.fs as pafs
+    fs, path = pafs.FileSystem.from_uri(uri)
+    return fs.open_input_file(path)
+
+
+def _separator_from(uri: str, pos: int) -> bool:
+    """Whether a separator starts at or after byte ``pos`` of the file."""
+    with _open(uri) as fh:
+        fh.seek(max(pos, 0))
+        carry = b""
+        while True:
+            chunk = fh.read(_CHUNK)
+            if not chunk:
+                return False
+            if _SEP in carry + chunk:
+                return True
+            carry = chunk[-(len(_SEP) - 1):]
+
+
 def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn text-source records (in scan order) into message bytes."""
     prev = None          # the record waiting for its successor
@@ -39,7 +70,11 @@ def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return  # bytes before the file's first envelope line
         nl = value.find(b"\n")
         message = b"" if nl < 0 else value[nl + 1:]
-        if not (last and start + length >= size):
+        # A split's last record runs past the split end to the next
+        # separator, which starts after ``end - len(separator)``, or to EOF.
+        end = start + length
+        file_last = last and (end >= size or not _separator_from(path, end - len(_SEP) + 1))
+        if not file_last:
             message += b"\n"  # the line feed consumed by the separator
         out_path.append(path)
         out_msg.append(message)
