@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- HTML markup
 
-# Comments, script and style elements with their content (to the end of the
-# text when unclosed), and every tag: '<' then a letter, '!', '?' or '/', up
+# Comments, script and style elements with their content (each to the end of
+# the text when unclosed, as HTML5 parsers do), and every tag: '<' then a letter, '!', '?' or '/', up
 # to the first '>' outside a quoted attribute value.  Case-insensitive.
 MARKUP_PATTERN = (
-    r"(?is)<!--.*?-->"
+    r"(?is)<!--.*?(?:-->|\z)"
     r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
     r"|<style\b[^>]*>.*?(?:</style\s*>|\z)"
     r"|<[a-z!?/](?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>"

@@ -12,22 +12,29 @@ record reader finishes a message that crosses a split boundary.  A record
 loses the line feed that the separator consumed, so a light per-partition
 pass (``mapInArrow``, in scan order) restores it, drops preambles and strips
 the envelope line.  It needs only the record's split position, never other
-records, so it does not shuffle.  Only for a split's last record does it
-look at the file itself: that record is the file's last one exactly when no
-separator starts after the split's end, which a short forward read from the
-split end settles (typically less than one message).
+records, so it does not shuffle.  To know which record ends the file it
+needs each record's offset: a split after the first begins just past the
+first separator at or after its start, which one short read finds
+(typically less than one message); later offsets follow from record lengths.
 """
 
 from __future__ import annotations
 
+import sys
+
 import os
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Python workers run this module's functions; ship them by value so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEPARATOR = "\nFrom "
 ENVELOPE = b"From "
 
@@ -45,59 +52,56 @@ def _open(uri: str):
     return fs.open_input_file(path)
 
 
-def _separator_from(uri: str, pos: int) -> bool:
-    """Whether a separator starts at or after byte ``pos`` of the file."""
+def _first_separator(uri: str, pos: int) -> int:
+    """Offset of the first separator starting at or after byte ``pos``."""
     with _open(uri) as fh:
-        fh.seek(max(pos, 0))
+        fh.seek(pos)
         carry = b""
+        base = pos
         while True:
             chunk = fh.read(_CHUNK)
             if not chunk:
-                return False
-            if _SEP in carry + chunk:
-                return True
-            carry = chunk[-(len(_SEP) - 1):]
+                return -1
+            window = carry + chunk
+            i = window.find(_SEP)
+            if i >= 0:
+                return base - len(carry) + i
+            carry = window[-(len(_SEP) - 1):]
+            base += len(chunk)
 
 
 def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn text-source records (in scan order) into message bytes."""
-    prev = None          # the record waiting for its successor
-    prev_first = False   # whether it opened its split in this task
-
-    def emit(row, first: bool, last: bool, out_path: list, out_msg: list) -> None:
-        value, path, start, length, size = row
-        if first and start == 0 and not value.startswith(ENVELOPE):
-            return  # bytes before the file's first envelope line
-        nl = value.find(b"\n")
-        message = b"" if nl < 0 else value[nl + 1:]
-        # A split's last record runs past the split end to the next
-        # separator, which starts after ``end - len(separator)``, or to EOF.
-        end = start + length
-        file_last = last and (end >= size or not _separator_from(path, end - len(_SEP) + 1))
-        if not file_last:
-            message += b"\n"  # the line feed consumed by the separator
-        out_path.append(path)
-        out_msg.append(message)
-
+    """Turn text-source records (in scan order) into message bytes.
+
+    Records of one split arrive together and in file order.  A split that
+    does not start the file begins just after the first separator at or
+    after its start, so one short read finds that offset; the offsets of the
+    following records follow from their lengths.  A record ending at the end
+    of the file keeps its bytes; any other lost its line feed to the
+    separator, which is put back.
+    """
+    split = None   # (path, block_start) of the records being read
+    offset = 0     # absolute offset of the next record of that split
     for batch in batches:
         cols = [batch.column(i).to_pylist() for i in range(5)]
         out_path: list[str] = []
         out_msg: list[bytes] = []
-        for row in zip(*cols):
-            key = (row[1], row[2])
-            if prev is not None:
-                same_split = (prev[1], prev[2]) == key
-                emit(prev, prev_first, not same_split, out_path, out_msg)
-                first = not same_split
-            else:
-                first = True
-            prev, prev_first = row, first
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_path, pa.string()), pa.array(out_msg, pa.binary())],
-            names=["file_path", "message"])
-    if prev is not None:
-        out_path, out_msg = [], []
-        emit(prev, prev_first, True, out_path, out_msg)
+        for value, path, start, _length, size in zip(*cols):
+            first = (path, start) != split
+            if first:
+                split = (path, start)
+                offset = 0 if start == 0 else _first_separator(path, start) + len(_SEP)
+            end = offset + len(value)
+            file_start = offset == 0
+            offset = end + len(_SEP)
+            if file_start and not value.startswith(ENVELOPE):
+                continue  # bytes before the file's first envelope line
+            nl = value.find(b"\n")
+            message = b"" if nl < 0 else value[nl + 1:]
+            if end < size:
+                message += b"\n"  # the line feed consumed by the separator
+            out_path.append(path)
+            out_msg.append(message)
         yield pa.RecordBatch.from_arrays(
             [pa.array(out_path, pa.string()), pa.array(out_msg, pa.binary())],
             names=["file_path", "message"])

@@ -10,12 +10,15 @@ rows for the 7-day join window.
 
 from __future__ import annotations
 
+import sys
+
 import os
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.ml import PipelineModel
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,10 @@ from pyspark.sql.types import StructType
 from textsieve.functions.normalize import normalize_column
 from textsieve.operators import model as M
 
+# Python workers run this module's functions; ship them by value so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # De-duplication keeps a key for this long after its first row, in event time:
 # the watermark delay is half of it, because a key expires once the watermark
 # passes its first time plus the delay.
