@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 SCHEMA = "label STRING, text STRING"
 
+# An empty unquoted field reads as null and a quoted empty one ('""') as ''.
+# The reader's null marker must therefore differ from the empty value; it is
+# a string no CSV field can hold by accident.
+_NULL_MARKER = "\uffff\u0000null"
 _READ_OPTIONS = {
+    "nullValue": _NULL_MARKER,
+    "emptyValue": "",
     "sep": ",",
     "quote": '"',
     "escape": '"',
