@@ -164,3 +164,37 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = mail.join(groups.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
     return (texts.join(groups, "digest")
             .select(F.col("text").alias("email_text"), "n_rows", "labels"))
+
+
+# SQL over ``labelled_mail`` stating what some jobs return (DuckDB dialect).
+SPLIT_CORPUS_SQL = r"""
+SELECT mail_id,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(mail_id AS VARCHAR)), 1, 8))::UBIGINT % 100 < 70
+            THEN 'train' ELSE 'test' END AS split
+FROM labelled_mail
+"""
+INDEX_LABELS_SQL = r"""
+WITH counts AS (
+    SELECT label, count(*) AS n_train
+    FROM labelled_mail
+    WHERE label IS NOT NULL
+      AND ('0x' || substr(md5('42:' || CAST(mail_id AS VARCHAR)), 1, 8))::UBIGINT % 100 < 70
+    GROUP BY label)
+SELECT label, n_train, (row_number() OVER (ORDER BY n_train DESC, label) - 1)::DOUBLE AS label_index
+FROM counts
+"""
+CORPUS_CLASS_TOTALS_SQL = r"""
+SELECT label, count(*) AS n_rows,
+       count(*) FILTER (WHERE email_text IS NULL OR email_text = '') AS n_empty_text,
+       count(DISTINCT email_text) AS n_distinct_texts
+FROM labelled_mail
+GROUP BY label
+"""
+LABEL_CONFLICTS_SQL = r"""
+SELECT email_text, count(*) AS n_rows,
+       list_sort(list_distinct(list(label) FILTER (WHERE label IS NOT NULL))) AS labels
+FROM labelled_mail
+WHERE email_text IS NOT NULL AND email_text <> ''
+GROUP BY email_text
+HAVING count(DISTINCT label) >= 2
+"""

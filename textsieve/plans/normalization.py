@@ -111,3 +111,49 @@ def normalize_with_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
                                     known=lists.get("known_nouns", []))
     mail = read_table(spark, data_dir, "labelled_mail")
     return mail.select("mail_id", N.normalize_column("email_text", steps).alias("normalized_text"))
+
+
+# SQL over the ``labelled_mail`` table stating what some single steps return,
+# for checking the jobs against another engine (DuckDB; RE2 patterns, where
+# ``(^|[^\w])`` stands in for the look-behind).
+MASK_URLS_SQL = r"""
+SELECT mail_id, regexp_replace(email_text, '(https?://)?www\.\w+\.(de|com|co.uk)',
+                               ' normalizedurl ', 'g') AS text
+FROM labelled_mail
+"""
+MASK_EMAILS_SQL = r"""
+SELECT mail_id, regexp_replace(email_text,
+    '(^|[^\w])(\w+[.-]+\w+|\w{2,})@[^\n\r\x{85}\x{2028}\x{2029}]*\.(com|de|uk|edu.au|au|co)',
+    '\1 normalizedemailaddress ', 'g') AS text
+FROM labelled_mail
+"""
+MASK_EMAILS_BOUNDED_SQL = r"""
+SELECT mail_id, regexp_replace(email_text,
+    '(^|[^\w])(\w+[.-]+\w+|\w{2,})@[\w.-]*\.(com|de|uk|edu.au|au|co)',
+    '\1 normalizedemailaddress ', 'g') AS text
+FROM labelled_mail
+"""
+MASK_EMOTICONS_SQL = r"""
+SELECT mail_id, regexp_replace(email_text, ':[-oc]?\)|:[D\]3>]|=\]|8\)', ' normalizedemoticon ', 'g')
+       AS text
+FROM labelled_mail
+"""
+MASK_CURRENCY_SQL = r"""
+SELECT mail_id, regexp_replace(email_text, '[$€£]', ' normalizedcurrencysymbol ', 'g') AS text
+FROM labelled_mail
+"""
+DROP_ENTITIES_SQL = r"""
+SELECT mail_id, regexp_replace(email_text, '&(amp|cent|copy|euro|gt|lt|pound|reg|yen);', '', 'g')
+       AS text
+FROM labelled_mail
+"""
+MASK_NUMBERS_SQL = r"""
+SELECT mail_id, regexp_replace(email_text, '[0-9]+', ' normalizednumber ', 'g') AS text
+FROM labelled_mail
+"""
+STRIP_PUNCTUATION_SQL = r"""
+SELECT mail_id,
+       rtrim(regexp_replace(email_text, '[!"#%&''()*+,\-./:;<=>?\[\]_`{|}\t\n ]+', ' ', 'g'), ' ')
+       AS text
+FROM labelled_mail
+"""

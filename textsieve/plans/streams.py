@@ -157,3 +157,21 @@ def normalize_inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = S.normalize_stream(stream, "body").select("delivery_id", "ingested_at", "normalized_text")
     S.run_to_end(S.start_append(out, f"{base}/sink", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/sink")
+
+
+# SQL over ``verdicts`` stating the current verdict per delivery (DuckDB).
+LATEST_VERDICTS_SQL = r"""
+WITH d AS (SELECT DISTINCT delivery_id, verdict, decided_at, source FROM verdicts),
+m AS (SELECT delivery_id, max(decided_at) AS latest, count(*) AS n FROM d GROUP BY delivery_id),
+c AS (
+    SELECT d.delivery_id, m.latest, m.n, count(DISTINCT d.verdict) AS nd,
+           count(*) FILTER (WHERE d.verdict IS NULL) AS nn, count(*) AS k, min(d.verdict) AS v
+    FROM d JOIN m ON d.delivery_id = m.delivery_id AND d.decided_at = m.latest
+    GROUP BY d.delivery_id, m.latest, m.n)
+SELECT delivery_id,
+       CASE WHEN nd > 1 OR (nn > 0 AND nn < k) THEN NULL ELSE v END AS verdict,
+       latest AS decided_at,
+       (nd > 1 OR (nn > 0 AND nn < k)) AS conflict,
+       n AS n_verdicts
+FROM c
+"""
