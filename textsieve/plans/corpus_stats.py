@@ -15,6 +15,7 @@ from textsieve.functions.normalize import normalize_column
 from textsieve.functions.text import tokens_drop_empty, tokens_keep_empty
 from textsieve.operators import features as feat
 from textsieve.plans.common import labelled_mail
+from textsieve.session import shared_dir
 
 # Relative standard error of the distinct-token sketch (HyperLogLog++).
 VOCABULARY_RSD = 0.01
@@ -60,9 +61,13 @@ def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(mail_id, bucket, tf, weight)`` with ``weight = tf ln((N+1)/(df+1))``."""
+    shared_dir(spark)  # checkpoints need the shared folder
     norm = _normalized(spark, data_dir)
     n_docs = labelled_mail(spark, data_dir).count()
-    tf = feat.hashed_term_frequencies(norm, "mail_id", "normalized_text")
+    # The term frequencies are read twice (document frequencies, then
+    # weights); they are written once to the shared checkpoint folder so the
+    # text is normalised and hashed only once.
+    tf = feat.hashed_term_frequencies(norm, "mail_id", "normalized_text").checkpoint()
     return feat.tf_idf_weights(tf, "mail_id", n_docs).select("mail_id", "bucket", "tf", "weight")
 
 
