@@ -29,11 +29,18 @@ def split_is_train(key: Column | str, train: float = 0.7, seed: int = 42) -> Col
     return bucket < F.lit(int(round(train * 100)))
 
 
-def split_corpus(df: DataFrame, key: str, train: float = 0.7, seed: int = 42,
+def split_corpus(df: DataFrame, key: str | None, train: float = 0.7, seed: int = 42,
                  out_col: str = "split") -> DataFrame:
-    """Add ``out_col``: 'train' or 'test', by a hash of ``key``."""
-    return df.withColumn(out_col, F.when(split_is_train(key, train, seed), F.lit(TRAIN))
-                         .otherwise(F.lit(TEST)))
+    """Add ``out_col``: 'train' or 'test', by a hash of ``key``.
+
+    Without a key the split falls back to a seeded ``rand``, which is
+    repeatable only for the same input partitioning.
+    """
+    if key is None:
+        is_train = F.rand(seed) < F.lit(train)
+    else:
+        is_train = split_is_train(key, train, seed)
+    return df.withColumn(out_col, F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST)))
 
 
 def train_rows(df: DataFrame, key: str, label_col: str = "label",

@@ -132,6 +132,15 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.select(*keep, F.col(PREDICTED), prob.alias("probability_of_prediction"))
 
 
+def score_batch(df: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """Load the saved classifier at ``model_path`` and classify ``df``'s raw
+    text (no label column needed); adds ``predicted_label`` and its
+    probability."""
+    model = load_model(model_path)
+    rows = df if text_col == "text" else df.withColumnRenamed(text_col, "text")
+    return predict(model, rows)
+
+
 def naive_bayes_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """``(label, label_index, bucket, log_prior, log_likelihood)`` of a fitted
     Naive Bayes pipeline: one row per class and bucket.

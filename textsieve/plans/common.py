@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators.features import test_rows, train_rows
-from textsieve.operators.model import load_model, save_model, train_classifier
+from textsieve.operators.model import save_model, train_classifier
 from textsieve.session import input_tag, read_table, table_path, work_path
 
 
@@ -32,13 +32,6 @@ def fit_spam_model(spark: SparkSession, data_dir: str, **params) -> tuple[Pipeli
     return model, path
 
 
-def saved_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fit and save the default classifier, then load it back from its path,
-    as a separate scoring program would."""
-    _, path = fit_spam_model(spark, data_dir)
-    return load_model(path)
-
-
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ``labelled_mail`` rows with a label."""
     return test_rows(labelled_mail(spark, data_dir), "mail_id")

@@ -19,7 +19,7 @@ from textsieve.operators import model as M
 from textsieve.operators.features import test_rows, train_rows
 from textsieve.session import input_tag, read_table, table_path, work_path
 from textsieve.sources.csv_corpus import (malformed_lines, parse_corpus_lines, read_corpus_csv,
-                                          write_corpus_csv)
+                                          register_corpus, write_corpus_csv)
 
 CORPUS_VIEW = "labelled_corpus"
 
@@ -32,8 +32,7 @@ def load_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_no, label, text)`` for every non-blank record, malformed ones
     kept permissively; also registered as the SQL view ``labelled_corpus``."""
     rows = parse_corpus_lines(_lines(spark, data_dir))
-    rows.createOrReplaceTempView(CORPUS_VIEW)
-    return spark.table(CORPUS_VIEW)
+    return register_corpus(rows, CORPUS_VIEW, cache=False)
 
 
 def read_corpus_csv_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

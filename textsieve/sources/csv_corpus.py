@@ -109,3 +109,12 @@ def malformed_lines(lines: DataFrame, line_col: str = "line",
     return (lines.filter(~is_blank(line))
             .select(*keep, line.alias("line"), csv_field_count(line).alias("n_fields"))
             .filter(F.col("n_fields") != 2))
+
+
+def register_corpus(df: DataFrame, name: str, cache: bool = True) -> DataFrame:
+    """Expose ``df`` to SQL as the temporary view ``name`` (cached when it
+    will be read more than once); returns the view's DataFrame."""
+    if cache:
+        df = df.cache()
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

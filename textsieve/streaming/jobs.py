@@ -83,6 +83,12 @@ def score_stream(stream: DataFrame, model: PipelineModel, text_col: str = "text"
     return scored.withColumnRenamed("probability_of_prediction", "probability")
 
 
+def score_stream_from_path(stream: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """As :func:`score_stream`, loading the saved model once, when the stream
+    is defined."""
+    return score_stream(stream, M.load_model(model_path), text_col)
+
+
 def normalize_stream(stream: DataFrame, text_col: str, out_col: str = "normalized_text") -> DataFrame:
     """Add the normalised text (never null) to each arriving row."""
     return stream.withColumn(out_col, normalize_column(text_col))
