@@ -109,3 +109,22 @@ def test_each_default_step_changes_noisy_text(spark):
     for step in N.DEFAULT_STEPS:
         changed = df.filter(step.column(F.col("t")) != F.col("t")).count()
         assert changed > 0, step.name
+
+
+def test_prefix_tree_deletes_what_plain_alternation_deletes(spark, data_root):
+    import os
+    B = N.B
+    plain = {
+        "drop_css_words": B + "(?:" + "|".join(N.CSS_WORDS[:-1]) + ")" + B + "|" + B + N.CSS_WORDS[-1],
+        "drop_html_words": B + "(?:" + "|".join(N.HTML_WORDS[:-1]) + ")" + B + "|" + B + N.HTML_WORDS[-1],
+    }
+    mail = spark.read.parquet(os.path.join(data_root, "sf0.01", "labelled_mail.parquet"))
+    # Made-up lines packed with listed words, prefixes and extensions.
+    extra = spark.createDataFrame([("fff ffff ffffff fffffff helvetica helveticaneue neue sans-serif",),
+                                   ("blockquote blocks block span spans www wwwx http https:",)],
+                                  "email_text string")
+    texts = mail.select(F.lower("email_text").alias("t")).union(extra.select(F.lower("email_text")))
+    for name, pattern in plain.items():
+        step = STEPS[name]
+        diff = texts.filter(step.column(F.col("t")) != F.regexp_replace("t", F.lit(pattern), F.lit("")))
+        assert diff.count() == 0, name

@@ -16,6 +16,7 @@ connector punctuation count as word characters, while ``\\w`` stays ASCII.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,21 +72,60 @@ def word_list_pattern(words: Sequence[str], last_is_prefix: bool = False) -> str
     """Alternation deleting whole ``words``; optionally the last one as a prefix.
 
     Caller-supplied words are quoted, so characters such as ``+ . ( )`` are
-    literal.
+    literal.  Where two listed words could both match at one place, the
+    longer one wins.
     """
-    quoted = [_quote(w) for w in words]
-    if not quoted:
+    words = list(words)
+    if not words:
         raise ValueError("empty word list")
     if last_is_prefix:
-        head, last = quoted[:-1], quoted[-1]
-        if not head:
-            return B + last
-        return B + "(?:" + "|".join(head) + ")" + B + "|" + B + last
-    return B + "(?:" + "|".join(quoted) + ")" + B
+        head, last = words[:-1], words[-1]
+        tail = B + _quote(last)
+        return tail if not head else B + "(?:" + _alternation(head) + ")" + B + "|" + tail
+    return B + "(?:" + _alternation(words) + ")" + B
+
+
+_WORD = re.compile(r"\A\w+\Z", re.ASCII)
+
+
+def _alternation(words: Sequence[str]) -> str:
+    """Regex matching any of ``words``.
+
+    Words made only of ASCII word characters are merged into a prefix tree
+    (``al(?:ign|t)``), which the regex engine walks one character at a time
+    instead of trying every word in turn; since such a word must end at a
+    word boundary, at most one of them can match at a place, so the order
+    does not change what is deleted.  Other words keep a plain alternation,
+    longest first.
+    """
+    if all(_WORD.match(w) for w in words):
+        return _prefix_tree(words)
+    return "|".join(_quote(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+
+
+def _prefix_tree(words: Sequence[str]) -> str:
+    root: dict = {}
+    for word in words:
+        node = root
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        branches = [ch + emit(node[ch]) for ch in sorted(k for k in node if k)]
+        if not branches:
+            return ""
+        ends_here = "" in node
+        if len(branches) == 1 and not ends_here:
+            return branches[0]
+        group = "(?:" + "|".join(branches) + ")"
+        return group + "?" if ends_here else group
+
+    return emit(root)
 
 
 def _quote(word: str) -> str:
-    if word.isalnum() and word.isascii():
+    if _WORD.match(word):
         return word
     return "\\Q" + word.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
