@@ -38,9 +38,13 @@ def _where(spark: SparkSession, data_dir: str, job: str, *tables: str) -> str:
                      input_tag(*[table_path(data_dir, t) for t in tables]))
 
 
+# Files per micro-batch: bounds the rows one de-duplication task holds.
+MAX_FILES_PER_TRIGGER = 200
+
+
 def _inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "inbound_mail")
-    return S.read_stream(spark, path, spark.read.parquet(path).schema)
+    return S.read_stream(spark, path, spark.read.parquet(path).schema, MAX_FILES_PER_TRIGGER)
 
 
 def _scoring_input(stream: DataFrame) -> DataFrame:

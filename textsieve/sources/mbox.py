@@ -140,12 +140,13 @@ def archive_location(root: str, path: str) -> str:
 
 
 def scan_archives(spark: SparkSession, manifest: DataFrame, root: str,
-                  path_col: str = "path", max_archives: int = 1_000_000) -> DataFrame:
+                  path_col: str = "path", max_archives: int = 100_000) -> DataFrame:
     """``(archive_path, message)`` for every message of the manifest's
     distinct archives, ``archive_path`` being the manifest's path.
 
     The list of archive files is brought to the driver, as any file scan
-    does, after checking its size.
+    does, after checking its size; the path lookup (one row per archive) is
+    broadcast.
     """
     paths = manifest.select(path_col).distinct()
     n = paths.count()

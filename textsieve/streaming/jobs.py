@@ -113,7 +113,9 @@ def first_per_key(stream: DataFrame, key: str, time_col: str,
     Within a micro-batch, rows are grouped by key and the earliest kept (a
     per-partition pandas step after a shuffle on the key, since streams
     cannot be sorted); across batches the built-in de-duplication keeps the
-    key in state until ``retention_hours`` of event time have passed.
+    key in state until ``retention_hours`` of event time have passed.  The
+    pandas step holds one task's share of a micro-batch, so sources should
+    bound micro-batches (``maxFilesPerTrigger``).
     """
     delay = f"{retention_hours * 30} minutes"  # half the retention
     return (stream.repartition(key)
