@@ -2,19 +2,19 @@
 
 from pyspark.sql import functions as F
 
-from textsieve.functions.hashing import murmur3_reference, with_token_bucket
+from textsieve.functions.hashing import murmur3_plain, with_token_bucket
 from textsieve.operators import features as feat
 
 KNOWN = {"": 372, "free": 573, "prize": 213, "win": 1398, "meeting": 20, "für": 172,
          "normalizedurl": 870}
 
 
-def test_buckets_match_reference_hash(spark):
+def test_buckets_match_plain_hash(spark):
     tokens = list(KNOWN) + ["a", "ab", "abc", "abcd", "😀x", "ÿÿÿ", "日本語テキスト"]
     df = spark.createDataFrame([(t,) for t in tokens], "token string")
     got = {r.token: r.bucket for r in with_token_bucket(df, "token").collect()}
     for t in tokens:
-        assert got[t] == murmur3_reference(t.encode("utf-8")) % 1500
+        assert got[t] == murmur3_plain(t.encode("utf-8")) % 1500
     for t, b in KNOWN.items():
         assert got[t] == b
 

@@ -30,7 +30,7 @@ class _VisibleText(HTMLParser):
             self.parts.append(data)
 
 
-def _reference(markup):
+def _stdlib_text(markup):
     parser = _VisibleText()
     parser.feed(markup)
     parser.close()
@@ -45,5 +45,5 @@ def test_matches_html_parser(spark, data_root, table, key, col):
         df = df.filter(F.col("content_type") == "text/html")
     rows = df.filter(F.col(col).isNotNull()).select(key, col, html_to_text(col).alias("t")).collect()
     assert rows
-    bad = [r[key] for r in rows if _reference(r[col]) != r.t]
+    bad = [r[key] for r in rows if _stdlib_text(r[col]) != r.t]
     assert bad == []

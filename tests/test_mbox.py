@@ -19,7 +19,7 @@ FILES = {
 }
 
 
-def _reference_split(data: bytes) -> list[bytes]:
+def _split_by_hand(data: bytes) -> list[bytes]:
     starts = []
     pos = 0
     while True:
@@ -49,11 +49,11 @@ def archives(spark, scratch):
 
 def _expected():
     return sorted((name, hashlib.sha256(m).hexdigest()) for name, data in FILES.items()
-                  for m in _reference_split(data))
+                  for m in _split_by_hand(data))
 
 
 @pytest.mark.parametrize("split_bytes", [None, "64", "17"])
-def test_scan_matches_reference(spark, archives, split_bytes):
+def test_scan_matches_hand_split(spark, archives, split_bytes):
     manifest = spark.createDataFrame([(n, "x") for n in FILES] + [("junk-a.mbox", "y")],
                                      "path string, label string")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from textsieve.streaming import jobs as S
 
+# Deliveries below are made up for the tests.
 T0 = datetime(2026, 1, 5, 8, 0, 0)
 
 
@@ -46,3 +47,37 @@ def test_first_copy_wins_and_restart_repeats_nothing(spark, scratch):
 
 def test_stream_path_for_single_file():
     assert S.stream_path("/data/inbound_mail.parquet") == "/data/inbound_mail.parque[t]"
+
+
+def test_hourly_counts_change_log_survives_restart(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+    src = os.path.join(scratch, "scored")
+    schema = "delivery_id long, received_at timestamp, predicted_label string"
+    h = timedelta(hours=1)
+
+    def write(rows, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, name))
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                  .parquet(os.path.join(src, "*")))
+        q = (S.hourly_counts(stream).writeStream.outputMode("update")
+             .option("checkpointLocation", os.path.join(scratch, "ck"))
+             .foreachBatch(S.changelog_writer(os.path.join(scratch, "log")))
+             .trigger(availableNow=True).start())
+        S.run_to_end(q)
+        out = StructType([StructField("window_start", TimestampType()),
+                          StructField("window_end", TimestampType()),
+                          StructField("predicted_label", StringType()),
+                          StructField("n", LongType())])
+        log = S.read_changelog(spark, os.path.join(scratch, "log"),
+                               ["window_start", "predicted_label"], out)
+        return {(r.window_start, r.predicted_label): r.n for r in log.collect()}
+
+    write([(1, T0, "spam"), (2, T0 + h / 2, "spam"), (3, T0 + h, "not_spam")], "b1")
+    write([(4, T0 + 3 * h, "spam")], "b2")
+    assert run() == {(T0, "spam"): 2, (T0 + h, "not_spam"): 1, (T0 + 3 * h, "spam"): 1}
+    # After a restart, a row 70 hours late still lands in its old window.
+    write([(5, T0 + h / 4, "spam"), (6, T0 + 73 * h, "not_spam")], "b3")
+    assert run() == {(T0, "spam"): 3, (T0 + h, "not_spam"): 1, (T0 + 3 * h, "spam"): 1,
+                     (T0 + 73 * h, "not_spam"): 1}

@@ -43,7 +43,7 @@ def with_token_bucket(df: DataFrame, token_col: str, out_col: str = "bucket",
     return hashed.withColumn(out_col, bucket).drop("__one", "__tf")
 
 
-def murmur3_reference(data: bytes, seed: int = SEED) -> int:
+def murmur3_plain(data: bytes, seed: int = SEED) -> int:
     """Standard MurmurHash3 x86 32-bit of ``data``, signed; plain Python.
 
     Used by tests to check bucket numbers independently of Spark.
