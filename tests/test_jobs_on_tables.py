@@ -35,9 +35,16 @@ def test_confusion_matrix_sums_to_test_rows(spark, sf01):
 
 
 def test_stream_scoring_equals_batch(spark, sf01):
-    batch = inbound.score_mail_batch(spark, sf01)
-    stream = streams.score_mail_stream(spark, sf01)
-    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+    # Each job refits the model; sums over partitions may differ in the last
+    # bits, so probabilities are compared to 1e-9.
+    def rows(df):
+        return sorted((r.delivery_id, r.ingested_at, r.predicted_label, r.probability)
+                      for r in df.collect())
+    batch = rows(inbound.score_mail_batch(spark, sf01))
+    stream = rows(streams.score_mail_stream(spark, sf01))
+    assert len(batch) == len(stream)
+    for a, b in zip(batch, stream):
+        assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9
 
 
 def test_dedup_stream_one_row_per_delivery(spark, sf01):

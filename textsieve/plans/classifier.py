@@ -14,7 +14,7 @@ from textsieve.operators import evaluate as ev
 from textsieve.operators import model as M
 from textsieve.operators.features import test_rows, train_rows
 from textsieve.plans.common import fit_spam_model, holdout, labelled_mail
-from textsieve.session import read_table
+from textsieve.session import read_table, spread
 
 POSITIVE = "spam"
 
@@ -105,7 +105,7 @@ def train_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
 
 
 def quality_labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from textsieve.operators.features import test_rows, train_rows
 from textsieve.operators.model import save_model, train_classifier
-from textsieve.session import input_tag, read_table, table_path, work_path
+from textsieve.session import input_tag, read_table, spread, table_path, work_path
 
 
 def labelled_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(mail_id, label, text)`` from the ``labelled_mail`` table."""
-    return read_table(spark, data_dir, "labelled_mail").select(
-        "mail_id", "label", F.col("email_text").alias("text"))
+    return spread(read_table(spark, data_dir, "labelled_mail").select(
+        "mail_id", "label", F.col("email_text").alias("text")))
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "spam_naive_bayes") -> str:

@@ -51,3 +51,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the session's cores before heavy per-row work.
+
+    A scan of a few large row groups gives a few tasks; when ``df`` has fewer
+    partitions than the default parallelism it is repartitioned round-robin
+    (project the needed columns first).  Inputs that already have enough
+    partitions, as large inputs do, are returned as they are: no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
