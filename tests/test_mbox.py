@@ -72,3 +72,19 @@ def test_missing_archive_raises(spark, archives):
     manifest = spark.createDataFrame([("nope.mbox", "x")], "path string, label string")
     with pytest.raises(Exception):
         scan_archives(spark, manifest, archives).collect()
+
+
+def test_corpus_from_files(spark, archives):
+    from textsieve.operators.corpus import build_corpus_from_files
+    manifest = spark.createDataFrame(
+        [("junk-a.mbox", "spam", 1), ("my inbox.mbox", "not_spam", 2), ("empty.mbox", "spam", 3),
+         ("junk-a.mbox", "spam", 4)], "path string, label string, list_position int")
+    rows = build_corpus_from_files(spark, manifest, archives).collect()
+    got = sorted((r.list_position, r.text) for r in rows)
+    assert got == sorted([(1, "body one >From here"), (1, "body two"), (4, "body one >From here"),
+                          (4, "body two"), (2, "hello"), (2, "ÿþ not utf-8"),
+                          (2, "")])
+    missing = spark.createDataFrame([("gone.mbox", "spam", 1)],
+                                    "path string, label string, list_position int")
+    with pytest.raises(Exception):
+        build_corpus_from_files(spark, missing, archives).collect()

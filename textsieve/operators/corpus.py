@@ -99,3 +99,18 @@ def build_corpus(manifest: DataFrame, messages: DataFrame,
     bodies = corpus_text(extract_bodies(listed.select(*keys, "raw"), key_cols=keys))
     return (label_archives(manifest, bodies.select(*keys, "text"))
             .select("list_position", "archive_path", "byte_offset", "label", "text", *extra_cols))
+
+
+def build_corpus_from_files(spark, manifest: DataFrame, root: str) -> DataFrame:
+    """``(list_position, archive_path, label, text)`` from mbox files below
+    ``root``: every message of every listed archive (twice for an archive
+    listed twice), even when its text is empty.  A listed archive without a
+    file fails the job; an empty file contributes nothing.
+    """
+    from textsieve.sources.mbox import scan_archives
+
+    messages = scan_archives(spark, manifest, root).withColumn("message_id", message_id("message"))
+    bodies = corpus_text(extract_bodies(messages, raw_col="message",
+                                        key_cols=("archive_path", "message_id"), envelope=False))
+    return (label_archives(manifest, bodies.select("archive_path", "text"))
+            .select("list_position", "archive_path", "label", "text"))
