@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from textsieve.operators import evaluate as ev
 from textsieve.operators import model as M
 from textsieve.operators.features import test_rows, train_rows
-from textsieve.plans.common import fit_spam_model, holdout, labelled_mail
+from textsieve.plans.common import fit_spam_model, holdout, labelled_mail, spam_model
 from textsieve.session import read_table, spread
 
 POSITIVE = "spam"
@@ -27,7 +27,7 @@ def train_spam_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = fit_spam_model(spark, data_dir)
+    model = spam_model(spark, data_dir)
     return M.predict(model, holdout(spark, data_dir))
 
 
@@ -45,7 +45,7 @@ def class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(actual_label, predicted_label, n)`` with empty cells as 0."""
-    model, _ = fit_spam_model(spark, data_dir)
+    model = spam_model(spark, data_dir)
     scored = M.predict(model, holdout(spark, data_dir))
     return ev.confusion_matrix(scored, M.class_labels(model))
 
@@ -66,7 +66,7 @@ def spam_indicative_buckets(spark: SparkSession, data_dir: str, k: int = 20) ->
     Computed from the model's parameter table (classes x buckets rows);
     empty when either 'spam' or 'not_spam' is not a training class.
     """
-    model, _ = fit_spam_model(spark, data_dir)
+    model = spam_model(spark, data_dir)
     params = M.naive_bayes_table(spark, model)
     spam = params.filter(F.col("label") == "spam").select("bucket", F.col("log_likelihood").alias("s"))
     ham = params.filter(F.col("label") == "not_spam").select("bucket", F.col("log_likelihood").alias("h"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators.features import test_rows, train_rows
-from textsieve.operators.model import save_model, train_classifier
+from textsieve.operators.model import load_model, save_model, train_classifier
 from textsieve.session import input_tag, read_table, spread, table_path, work_path
 
 
@@ -32,6 +32,23 @@ def fit_spam_model(spark: SparkSession, data_dir: str, **params) -> tuple[Pipeli
     return model, path
 
 
+def spam_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the default classifier for ``data_dir``: the saved one when it
+    exists, else one fitted and saved now.  Scoring jobs load it from there."""
+    path = model_path(spark, data_dir)
+    try:
+        load_model(path)
+    except Exception:  # no usable model saved yet
+        _, path = fit_spam_model(spark, data_dir)
+    return path
+
+
+def spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The default classifier for ``data_dir``, loaded from its saved path
+    (fitted and saved first when there is none)."""
+    return load_model(spam_model_path(spark, data_dir))
+
+
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ``labelled_mail`` rows with a label."""
     return test_rows(labelled_mail(spark, data_dir), "mail_id")

@@ -15,7 +15,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType, TimestampType)
 
 from textsieve.operators import verdicts as V
-from textsieve.plans.common import fit_spam_model
+from textsieve.plans.common import spam_model_path
 from textsieve.session import input_tag, read_table, table_path, work_path
 from textsieve.streaming import jobs as S
 
@@ -56,7 +56,7 @@ def score_mail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     once, at start) and append ``(delivery_id, ingested_at, predicted_label,
     probability)`` to the sink."""
     base = _where(spark, data_dir, "scored_mail", "inbound_mail", "labelled_mail")
-    _, path = fit_spam_model(spark, data_dir)
+    path = spam_model_path(spark, data_dir)
     rows = _scoring_input(_inbound_stream(spark, data_dir)).select("delivery_id", "ingested_at", "text")
     scored = S.score_stream_from_path(rows, path).select("delivery_id", "ingested_at", "predicted_label",
                                                 "probability")
@@ -67,7 +67,7 @@ def score_mail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_first_delivery_scoring(spark: SparkSession, data_dir: str) -> str:
     """Score each delivery's first-ingested row once; returns the sink path."""
     base = _where(spark, data_dir, "first_deliveries", "inbound_mail", "labelled_mail")
-    _, path = fit_spam_model(spark, data_dir)
+    path = spam_model_path(spark, data_dir)
     stream = _inbound_stream(spark, data_dir).select(
         "delivery_id", "account_id", "received_at", "ingested_at", "body")
     first = S.first_per_key(stream, "delivery_id", "ingested_at")
