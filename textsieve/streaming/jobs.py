@@ -98,7 +98,7 @@ def normalize_stream(stream: DataFrame, text_col: str, out_col: str = "normalize
 
 def _earliest_per_key(key: str, time_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
+        frames = [f for f in batches if len(f)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
