@@ -51,3 +51,27 @@ def test_dedup_stream_one_row_per_delivery(spark, sf01):
     out = streams.score_stream_dedup(spark, sf01)
     inbound_ids = spark.read.parquet(os.path.join(sf01, "inbound_mail.parquet")).select("delivery_id")
     assert out.count() == inbound_ids.distinct().count() == out.select("delivery_id").distinct().count()
+
+
+def test_predictions_follow_the_model_table(spark, sf01):
+    import math
+    from pyspark.sql import Window
+    params = classifier.train_spam_model(spark, sf01)
+    preds = {r.mail_id: (r.predicted_label, r.probability)
+             for r in classifier.predict_holdout(spark, sf01).collect()}
+    tf = corpus_stats.hashed_term_frequencies(spark, sf01).filter(F.col("mail_id").isin(list(preds)))
+    sums = (tf.join(params, "bucket")
+            .groupBy("mail_id", "label", "label_index", "log_prior")
+            .agg(F.sum(F.col("tf") * F.col("log_likelihood")).alias("s"))
+            .withColumn("score", F.col("log_prior") + F.col("s")))
+    best = Window.partitionBy("mail_id").orderBy(F.col("score").desc(), F.col("label_index"))
+    norm = Window.partitionBy("mail_id")
+    ranked = (sums.withColumn("r", F.row_number().over(best))
+              .withColumn("p", F.exp(F.col("score") - F.max("score").over(norm)))
+              .withColumn("p", F.col("p") / F.sum("p").over(norm))
+              .filter(F.col("r") == 1).collect())
+    assert len(ranked) == len(preds)
+    for r in ranked:
+        label, prob = preds[r.mail_id]
+        assert r.label == label
+        assert math.isclose(r.p, prob, rel_tol=1e-6, abs_tol=1e-9)

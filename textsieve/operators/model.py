@@ -17,8 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, SQLTransformer, StringIndexer,
-                                StringIndexerModel, Tokenizer)
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, SQLTransformer,
+                                StringIndexer, StringIndexerModel, Tokenizer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +46,22 @@ def normalizer_stage(text_col: str = "text", steps: Sequence[Step] = DEFAULT_STE
 def build_pipeline(text_col: str = "text", label_col: str = "label",
                    steps: Sequence[Step] = DEFAULT_STEPS, num_features: int = NUM_FEATURES,
                    smoothing: float = SMOOTHING, model_type: str = "multinomial",
-                   tf_idf: bool = False, classifier=None) -> Pipeline:
+                   tf_idf: bool = False, drop_empty: bool = False, classifier=None) -> Pipeline:
     """The unfitted pipeline.  ``classifier`` replaces Naive Bayes when given.
 
     ``model_type='bernoulli'`` hashes term presence (0/1) instead of counts.
+    By default every single white-space character separates tokens and the
+    empty tokens this yields are features; ``drop_empty`` splits at runs
+    instead and keeps only non-empty tokens.
     """
     binary = model_type == "bernoulli"
     stages = [
         normalizer_stage(text_col, steps),
         StringIndexer(inputCol=label_col, outputCol=LABEL_INDEX, handleInvalid="error",
                       stringOrderType="frequencyDesc"),
-        Tokenizer(inputCol=NORMALIZED, outputCol=TOKENS),
+        (RegexTokenizer(inputCol=NORMALIZED, outputCol=TOKENS, pattern="\\s+", gaps=True,
+                        minTokenLength=1)
+         if drop_empty else Tokenizer(inputCol=NORMALIZED, outputCol=TOKENS)),
         HashingTF(inputCol=TOKENS, outputCol=TF if tf_idf else FEATURES,
                   numFeatures=num_features, binary=binary),
     ]
