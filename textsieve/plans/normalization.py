@@ -24,59 +24,59 @@ def _step(spark: SparkSession, data_dir: str, fn: Callable[[Column], Column]) ->
     return mail.select("mail_id", fn(F.col("email_text")).alias("text"))
 
 
-def lowercase_text(spark, data_dir):
+def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.lowercase)
 
 
-def mask_urls(spark, data_dir):
+def mask_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.mask_urls)
 
 
-def mask_emails(spark, data_dir):
+def mask_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.mask_emails)
 
 
-def mask_emails_bounded(spark, data_dir):
+def mask_emails_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, lambda c: N.mask_emails(c, bounded=True))
 
 
-def mask_emoticons(spark, data_dir):
+def mask_emoticons(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.mask_emoticons)
 
 
-def mask_currency(spark, data_dir):
+def mask_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.mask_currency)
 
 
-def drop_entities(spark, data_dir):
+def drop_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.drop_entities)
 
 
-def mask_numbers(spark, data_dir):
+def mask_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.mask_numbers)
 
 
-def strip_punctuation(spark, data_dir):
+def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.strip_punctuation)
 
 
-def drop_css_words(spark, data_dir):
+def drop_css_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.drop_css_words)
 
 
-def drop_html_words(spark, data_dir):
+def drop_html_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.drop_html_words)
 
 
-def drop_short_words(spark, data_dir):
+def drop_short_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.drop_short_words)
 
 
-def drop_known_words(spark, data_dir):
+def drop_known_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.drop_known_words)
 
 
-def drop_anomalies(spark, data_dir):
+def drop_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _step(spark, data_dir, N.drop_anomalies)
 
 
