@@ -53,13 +53,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# A narrow input is spread over at most this many times its partitions.
+SPREAD_FACTOR = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow input over the session's cores before heavy per-row work.
 
     A scan of a few large row groups gives a few tasks; when ``df`` has fewer
     partitions than the default parallelism it is repartitioned round-robin
-    (project the needed columns first).  Inputs that already have enough
-    partitions, as large inputs do, are returned as they are: no shuffle.
+    (project the needed columns first), to at most ``SPREAD_FACTOR`` times
+    its partitions so that a small input on a large cluster does not become
+    thousands of tiny tasks.  Inputs that already have enough partitions, as
+    large inputs do, are returned as they are: no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    n = df.rdd.getNumPartitions()
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max(n, 1) * SPREAD_FACTOR)
+    return df.repartition(target) if n < target else df

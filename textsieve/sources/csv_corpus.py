@@ -41,18 +41,22 @@ MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 
 
 def write_corpus_csv(df: DataFrame, path: str, mode: str, label_col: str = "label",
-                     text_col: str = "text") -> None:
+                     text_col: str = "text", partition_by: str | None = None) -> None:
     """Write ``(label, text)`` as a folder of headerless CSV files.
 
     ``mode`` must be given: 'append' adds every row again, 'overwrite'
     replaces the folder.  A field is quoted only when it holds a comma, a
     double quote or a line break; inner quotes are doubled; spaces at the
-    ends are kept.  No row order is promised.
+    ends are kept.  No row order is promised.  With ``partition_by`` the
+    files go to one sub-folder per value of that column.
     """
     if mode not in ("append", "overwrite", "error", "errorifexists", "ignore"):
         raise ValueError(f"unknown write mode {mode!r}")
-    (df.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-     .write.mode(mode).options(**_WRITE_OPTIONS).csv(path))
+    cols = [F.col(label_col).alias("label"), F.col(text_col).alias("text")]
+    writer = df.select(*cols, *([partition_by] if partition_by else [])).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_corpus_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
