@@ -128,3 +128,18 @@ def test_prefix_tree_deletes_what_plain_alternation_deletes(spark, data_root):
         step = STEPS[name]
         diff = texts.filter(step.column(F.col("t")) != F.regexp_replace("t", F.lit(pattern), F.lit("")))
         assert diff.count() == 0, name
+
+
+def test_step_impact_counts(spark, data_root):
+    import os
+    from textsieve.plans.normalization import normalization_step_impact
+    folder = os.path.join(data_root, "sf0.01")
+    rows = {r.step: r for r in normalization_step_impact(spark, folder).collect()}
+    assert [rows[s.name].step_index for s in N.DEFAULT_STEPS] == list(range(1, 14))
+    mail = spark.read.parquet(os.path.join(folder, "labelled_mail.parquet"))
+    base = mail.select(F.coalesce("email_text", F.lit("")).alias("t"))
+    low = base.select(F.lower("t").alias("l"), "t")
+    assert rows["lowercase"].rows_changed == low.filter(F.col("l") != F.col("t")).count()
+    assert rows["lowercase"].chars_before == base.agg(F.sum(F.length("t"))).first()[0]
+    for a, b in zip(N.DEFAULT_STEPS, N.DEFAULT_STEPS[1:]):
+        assert rows[a.name].chars_after == rows[b.name].chars_before

@@ -113,6 +113,32 @@ def normalize_with_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return mail.select("mail_id", N.normalize_column("email_text", steps).alias("normalized_text"))
 
 
+def normalization_step_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(step_index, step, rows_changed, chars_before, chars_after)``: how
+    much each of the thirteen default steps changes the corpus, applied in
+    order to ``coalesce(email_text, '')``.
+
+    One scan: the intermediate texts are columns of one projection and all
+    counters come from a single aggregation, then one row per step.
+    """
+    mail = read_table(spark, data_dir, "labelled_mail")
+    texts = mail.select(F.coalesce(F.col("email_text"), F.lit("")).alias("t0"))
+    for i, step in enumerate(N.DEFAULT_STEPS, 1):
+        texts = texts.withColumn(f"t{i}", step.column(F.col(f"t{i - 1}")))
+    counters = []
+    for i in range(1, len(N.DEFAULT_STEPS) + 1):
+        counters += [F.count_if(F.col(f"t{i}") != F.col(f"t{i - 1}")).alias(f"c{i}"),
+                     F.sum(F.length(f"t{i - 1}")).cast("bigint").alias(f"b{i}"),
+                     F.sum(F.length(f"t{i}")).cast("bigint").alias(f"a{i}")]
+    totals = texts.agg(*counters)
+    rows = F.array(*[F.struct(F.lit(i).alias("step_index"), F.lit(step.name).alias("step"),
+                              F.col(f"c{i}").alias("rows_changed"),
+                              F.col(f"b{i}").alias("chars_before"),
+                              F.col(f"a{i}").alias("chars_after"))
+                     for i, step in enumerate(N.DEFAULT_STEPS, 1)])
+    return totals.select(F.inline(rows))
+
+
 # SQL over the ``labelled_mail`` table stating what some single steps return,
 # for checking the jobs against another engine (DuckDB; RE2 patterns, where
 # ``(^|[^\w])`` stands in for the look-behind).
