@@ -28,6 +28,13 @@ SCORED_SCHEMA = _schema(("delivery_id", LongType()), ("account_id", LongType()),
                         ("predicted_label", StringType()), ("probability", DoubleType()))
 HOURLY_SCHEMA = _schema(("window_start", TimestampType()), ("window_end", TimestampType()),
                         ("predicted_label", StringType()), ("n", LongType()))
+STREAM_SCORE_SCHEMA = _schema(("delivery_id", LongType()), ("ingested_at", TimestampType()),
+                              ("predicted_label", StringType()), ("probability", DoubleType()))
+NORMALIZED_SCHEMA = _schema(("delivery_id", LongType()), ("ingested_at", TimestampType()),
+                            ("normalized_text", StringType()))
+JOINED_SCHEMA = _schema(("delivery_id", LongType()), ("decided_at", TimestampType()),
+                        ("verdict", StringType()), ("source", StringType()),
+                        ("predicted_label", StringType()))
 VERDICT_SCHEMA = _schema(("delivery_id", LongType()), ("verdict", StringType()),
                          ("decided_at", TimestampType()), ("conflict", BooleanType()),
                          ("n_verdicts", LongType()))
@@ -61,7 +68,7 @@ def score_mail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = S.score_stream_from_path(rows, path).select("delivery_id", "ingested_at", "predicted_label",
                                                 "probability")
     S.run_to_end(S.start_append(scored, f"{base}/sink", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/sink")
+    return spark.read.schema(STREAM_SCORE_SCHEMA).parquet(f"{base}/sink")
 
 
 def run_first_delivery_scoring(spark: SparkSession, data_dir: str) -> str:
@@ -81,8 +88,8 @@ def score_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(delivery_id, ingested_at, predicted_label, probability)``: each
     delivery scored once, from its earliest-ingested row."""
     sink = run_first_delivery_scoring(spark, data_dir)
-    return spark.read.parquet(sink).select("delivery_id", "ingested_at", "predicted_label",
-                                           "probability")
+    return spark.read.schema(SCORED_SCHEMA).parquet(sink).select(
+        "delivery_id", "ingested_at", "predicted_label", "probability")
 
 
 def hourly_class_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +110,7 @@ def hourly_class_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_spam_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(account_id, n_deliveries, n_spam, spam_share)`` over scored deliveries."""
-    scored = spark.read.parquet(run_first_delivery_scoring(spark, data_dir))
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(run_first_delivery_scoring(spark, data_dir))
     agg = scored.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.count_if(F.col("predicted_label") == "spam").alias("n_spam"))
@@ -134,7 +141,7 @@ def _next_version(spark: SparkSession, table: str) -> int:
 def inbound_verdict_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(actual_label, predicted_label, n)``: stream predictions against the
     users' current verdicts (withdrawn or conflicting ones left out)."""
-    scored = spark.read.parquet(run_first_delivery_scoring(spark, data_dir))
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(run_first_delivery_scoring(spark, data_dir))
     current = V.current_verdicts(V.latest_verdicts(read_table(spark, data_dir, "verdicts")))
     pairs = scored.select("delivery_id", "predicted_label").join(
         current.select("delivery_id", F.col("verdict").alias("actual_label")), "delivery_id")
@@ -151,7 +158,7 @@ def stream_verdict_join(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = S.read_stream(spark, sink, SCORED_SCHEMA)
     joined = S.join_verdicts(verdicts, deliveries)
     S.run_to_end(S.start_append(joined, f"{base}/sink", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/sink")
+    return spark.read.schema(JOINED_SCHEMA).parquet(f"{base}/sink")
 
 
 def normalize_inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +167,7 @@ def normalize_inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _inbound_stream(spark, data_dir)
     out = S.normalize_stream(stream, "body").select("delivery_id", "ingested_at", "normalized_text")
     S.run_to_end(S.start_append(out, f"{base}/sink", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/sink")
+    return spark.read.schema(NORMALIZED_SCHEMA).parquet(f"{base}/sink")
 
 
 # SQL over ``verdicts`` stating the current verdict per delivery (DuckDB).
