@@ -106,6 +106,12 @@ def class_labels(model: PipelineModel) -> list[str]:
     raise ValueError("model has no label index stage")
 
 
+def decode_labels(scored: DataFrame, labels: Sequence[str], index_col: str = "prediction",
+                  out_col: str = PREDICTED) -> DataFrame:
+    """Add ``out_col``: the class name of each predicted index."""
+    return IndexToString(inputCol=index_col, outputCol=out_col, labels=list(labels)).transform(scored)
+
+
 def naive_bayes_stage(model: PipelineModel) -> NaiveBayesModel:
     for stage in model.stages:
         if isinstance(stage, NaiveBayesModel):
