@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COLUMNS = ["delivery_id", "verdict", "decided_at", "source"]
@@ -13,28 +13,30 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
     Exact repeated rows count once.  The delivery's latest rows (greatest
     ``decided_at``) decide: one value among them (null included) is the
-    verdict; different values give a null verdict and ``conflict``.  One
-    shuffle on ``delivery_id`` serves the de-duplication, the window and
-    the aggregation.
+    verdict; different values give a null verdict and ``conflict``.
+
+    Built from aggregations only, each with map-side partial aggregation, so
+    a delivery with very many verdict rows is never gathered in one task:
+    distinct rows, then a summary per (delivery, time), then per delivery
+    the summary at the latest time (``max_by``).
     """
-    distinct = verdicts.select(*COLUMNS).repartition("delivery_id").dropDuplicates(COLUMNS)
-    per_delivery = Window.partitionBy("delivery_id")
-    marked = (distinct
-              .withColumn("latest", F.max("decided_at").over(per_delivery))
-              .withColumn("n_verdicts", F.count(F.lit(1)).over(per_delivery)))
-    current = marked.filter(F.col("decided_at") == F.col("latest"))
-    agg = current.groupBy("delivery_id").agg(
-        F.first("latest").alias("decided_at"),
-        F.first("n_verdicts").alias("n_verdicts"),
+    distinct = verdicts.select(*COLUMNS).dropDuplicates(COLUMNS)
+    per_time = distinct.groupBy("delivery_id", "decided_at").agg(
         F.min("verdict").alias("lo"),
         F.max("verdict").alias("hi"),
         F.count_if(F.col("verdict").isNull()).alias("nulls"),
         F.count(F.lit(1)).alias("n"),
     )
-    conflict = (F.col("lo") != F.col("hi")) | ((F.col("nulls") > 0) & (F.col("nulls") < F.col("n")))
-    conflict = F.coalesce(conflict, F.lit(False))
+    summary = F.struct("lo", "hi", "nulls", "n")
+    agg = per_time.groupBy("delivery_id").agg(
+        F.max("decided_at").alias("decided_at"),
+        F.max_by(summary, "decided_at").alias("cur"),
+        F.sum("n").alias("n_verdicts"),
+    )
+    lo, hi, nulls, n = (F.col(f"cur.{c}") for c in ("lo", "hi", "nulls", "n"))
+    conflict = F.coalesce((lo != hi) | ((nulls > 0) & (nulls < n)), F.lit(False))
     return agg.select("delivery_id",
-                      F.when(conflict, F.lit(None).cast("string")).otherwise(F.col("lo")).alias("verdict"),
+                      F.when(conflict, F.lit(None).cast("string")).otherwise(lo).alias("verdict"),
                       "decided_at", conflict.alias("conflict"),
                       F.col("n_verdicts").cast("bigint").alias("n_verdicts"))
 

@@ -23,6 +23,8 @@ VOCABULARY_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Salt buckets for the first, partial top-k pass.
 TOPK_SALT = 64
+# Key sets up to this many rows are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +168,13 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_rows"),
                    F.array_sort(F.collect_set("label")).alias("labels"))
               .filter(F.size("labels") >= 2))
-    texts = mail.join(groups.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
+    # Conflicts are few; when their count is within the broadcast bound the
+    # texts are picked out map-side, so a text repeated in a third of the
+    # rows is never gathered in one task.
+    n_conflicts = groups.count()
+    keys = groups.select("digest")
+    keys = F.broadcast(keys) if n_conflicts <= MAX_BROADCAST_KEYS else keys
+    texts = mail.join(keys, "digest", "left_semi").dropDuplicates(["digest"])
     return (texts.join(groups, "digest")
             .select(F.col("text").alias("email_text"), "n_rows", "labels"))
 

@@ -118,8 +118,12 @@ def first_per_key(stream: DataFrame, key: str, time_col: str,
     bound micro-batches (``maxFilesPerTrigger``).
     """
     delay = f"{retention_hours * 30} minutes"  # half the retention
-    return (stream.repartition(key)
-            .mapInPandas(_earliest_per_key(key, time_col), stream.schema)
+    earliest = _earliest_per_key(key, time_col)
+    # Copies are first folded within each input partition, so a delivery
+    # sent many times reaches the shuffle at most once per partition.
+    return (stream.mapInPandas(earliest, stream.schema)
+            .repartition(key)
+            .mapInPandas(earliest, stream.schema)
             .withWatermark(time_col, delay)
             .dropDuplicatesWithinWatermark([key]))
 
