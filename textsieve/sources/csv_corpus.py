@@ -21,6 +21,9 @@ _NULL_MARKER = "\uffff\u0000null"
 _READ_OPTIONS = {
     "nullValue": _NULL_MARKER,
     "emptyValue": "",
+    # Fixed, not detected: a carriage return inside a quoted field must not be
+    # taken for the record separator.
+    "lineSep": "\n",
     "sep": ",",
     "quote": '"',
     "escape": '"',
