@@ -5,6 +5,8 @@ import os
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from textsieve.functions import text as T
 from textsieve.operators import features as feat
 from textsieve.sources import csv_corpus as C
@@ -50,3 +52,21 @@ def test_split_ignores_partitioning(spark, keys):
     a = {r.k: r.split for r in feat.split_corpus(df, "k").collect()}
     b = {r.k: r.split for r in feat.split_corpus(df.repartition(5), "k").collect()}
     assert a == b and set(a.values()) <= {"train", "test"} and len(a) == len(keys)
+
+
+PIECES = ["www.", "shop", ".com", ".co.uk", "https://", "ann", ".", "@", "x.de", ":-)", ":D", "8)",
+          "=]", "$", "€", "£", "&amp;", "&euro;", "&nbsp;", "12", "3.5", "!", "'", "_", "-", " ",
+          "  ", "\t", "\n", "\r", "color", "width", "table", "www", "john", "smith", "aaa", "it",
+          "é", "İ", "Σ", "\\", "\"", "ß"]
+mixes = st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), min_size=50,
+                 max_size=150)
+
+
+@settings(max_examples=4, deadline=None)
+@given(mixes)
+def test_sql_form_equals_column_form(spark, values):
+    from textsieve.functions.normalize import normalize_column, normalize_sql
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    rows = df.select("i", normalize_column("t").alias("c"),
+                     F.expr(normalize_sql("t")).alias("s")).collect()
+    assert all(r.c == r.s for r in rows)
