@@ -20,9 +20,8 @@ first separator at or after its start, which one short read finds
 
 from __future__ import annotations
 
-import sys
-
 import os
+import sys
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
 

@@ -10,15 +10,14 @@ rows for the 7-day join window.
 
 from __future__ import annotations
 
-import sys
-
 import os
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark import cloudpickle
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
