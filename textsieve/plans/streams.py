@@ -124,7 +124,12 @@ def latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = V.latest_verdicts(read_table(spark, data_dir, "verdicts"))
     table = _where(spark, data_dir, "current_verdicts", "verdicts")
     current = S.read_changelog(spark, table, ["delivery_id"], VERDICT_SCHEMA)
-    changed = latest.join(current, [f.name for f in VERDICT_SCHEMA.fields], "left_anti")
+    # Unchanged rows (null verdicts compare equal) are not written again.
+    same = None
+    for name in [f.name for f in VERDICT_SCHEMA.fields]:
+        cond = latest[name].eqNullSafe(current[name])
+        same = cond if same is None else same & cond
+    changed = latest.join(current, same, "left_anti")
     version = _next_version(spark, table)
     S.changelog_writer(table)(changed, version)
     return S.read_changelog(spark, table, ["delivery_id"], VERDICT_SCHEMA)

@@ -31,9 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+# Version of the layout of models, checkpoints and sinks below the shared
+# folder; raised when a change would make earlier checkpoints unusable, so
+# jobs then start afresh instead of resuming them.
+LAYOUT_VERSION = "textsieve-v2"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below :func:`shared_dir`, joined from ``parts``."""
-    return "/".join([shared_dir(spark)] + [p.strip("/") for p in parts])
+    """A path below :func:`shared_dir` (and the layout version), from ``parts``."""
+    return "/".join([shared_dir(spark), LAYOUT_VERSION] + [p.strip("/") for p in parts])
 
 
 def input_tag(*paths: str) -> str:
