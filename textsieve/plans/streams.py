@@ -19,6 +19,10 @@ from textsieve.plans.common import spam_model_path
 from textsieve.session import input_tag, read_table, table_path, work_path
 from textsieve.streaming import jobs as S
 
+# Files per micro-batch: bounds the rows one de-duplication task holds.
+MAX_FILES_PER_TRIGGER = 200
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype) for name, dtype in fields])
 
@@ -45,10 +49,6 @@ def _where(spark: SparkSession, data_dir: str, job: str, *tables: str) -> str:
                      input_tag(*[table_path(data_dir, t) for t in tables]))
 
 
-# Files per micro-batch: bounds the rows one de-duplication task holds.
-MAX_FILES_PER_TRIGGER = 200
-
-
 def _inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "inbound_mail")
     return S.read_stream(spark, path, spark.read.parquet(path).schema, MAX_FILES_PER_TRIGGER)
@@ -64,9 +64,10 @@ def score_mail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     probability)`` to the sink."""
     base = _where(spark, data_dir, "scored_mail", "inbound_mail", "labelled_mail")
     path = spam_model_path(spark, data_dir)
-    rows = _scoring_input(_inbound_stream(spark, data_dir)).select("delivery_id", "ingested_at", "text")
-    scored = S.score_stream_from_path(rows, path).select("delivery_id", "ingested_at", "predicted_label",
-                                                "probability")
+    rows = _scoring_input(_inbound_stream(spark, data_dir)).select(
+        "delivery_id", "ingested_at", "text")
+    scored = S.score_stream_from_path(rows, path).select(
+        "delivery_id", "ingested_at", "predicted_label", "probability")
     S.run_to_end(S.start_append(scored, f"{base}/sink", f"{base}/checkpoint"))
     return spark.read.schema(STREAM_SCORE_SCHEMA).parquet(f"{base}/sink")
 
