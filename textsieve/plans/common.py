@@ -22,6 +22,11 @@ def model_path(spark: SparkSession, data_dir: str, name: str = "spam_naive_bayes
     return work_path(spark, "models", name, input_tag(table_path(data_dir, "labelled_mail")))
 
 
+# Classifiers this session has saved or loaded, by application and path, so
+# that jobs run one after another do not read the same model files again.
+_MODELS: dict[tuple[str, str], PipelineModel] = {}
+
+
 def fit_spam_model(spark: SparkSession, data_dir: str, **params) -> tuple[PipelineModel, str]:
     """Fit the default classifier on the training rows of ``labelled_mail``,
     save it (replacing any earlier one) and return it with its path."""
@@ -29,24 +34,33 @@ def fit_spam_model(spark: SparkSession, data_dir: str, **params) -> tuple[Pipeli
     model = train_classifier(train, "text", "label", **params)
     path = model_path(spark, data_dir)
     save_model(model, path)
+    _MODELS[(spark.sparkContext.applicationId, path)] = model
+    return model, path
+
+
+def _saved_spam_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
+    path = model_path(spark, data_dir)
+    key = (spark.sparkContext.applicationId, path)
+    model = _MODELS.get(key)
+    if model is None:
+        try:
+            model = load_model(path)
+        except Exception:  # no usable model saved yet
+            return fit_spam_model(spark, data_dir)
+        _MODELS[key] = model
     return model, path
 
 
 def spam_model_path(spark: SparkSession, data_dir: str) -> str:
     """Path of the default classifier for ``data_dir``: the saved one when it
     exists, else one fitted and saved now.  Scoring jobs load it from there."""
-    path = model_path(spark, data_dir)
-    try:
-        load_model(path)
-    except Exception:  # no usable model saved yet
-        _, path = fit_spam_model(spark, data_dir)
-    return path
+    return _saved_spam_model(spark, data_dir)[1]
 
 
 def spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The default classifier for ``data_dir``, loaded from its saved path
-    (fitted and saved first when there is none)."""
-    return load_model(spam_model_path(spark, data_dir))
+    """The default classifier for ``data_dir`` as saved at its path (fitted
+    and saved first when there is none)."""
+    return _saved_spam_model(spark, data_dir)[0]
 
 
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
