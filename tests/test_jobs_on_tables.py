@@ -75,3 +75,77 @@ def test_predictions_follow_the_model_table(spark, sf01):
         label, prob = preds[r.mail_id]
         assert r.label == label
         assert math.isclose(r.p, prob, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def _brute_force_inputs(spark, sf01):
+    """Training labels, per-row buckets and tf, brute force in plain Python."""
+    from collections import defaultdict
+
+    from textsieve.operators.features import split_is_train
+    mail = spark.read.parquet(os.path.join(sf01, "labelled_mail.parquet"))
+    split = {r.mail_id: (r.label, r.train) for r in
+             mail.select("mail_id", "label", split_is_train("mail_id").alias("train")).collect()}
+    tf = defaultdict(dict)
+    for r in corpus_stats.hashed_term_frequencies(spark, sf01).collect():
+        tf[r.mail_id][r.bucket] = r.tf
+    return split, tf
+
+
+def _argmax(scores, order):
+    best = max(scores.values())
+    return next(c for c in order if scores[c] == best)
+
+
+def test_bernoulli_predictions_brute_force(spark, sf01):
+    import math
+    from collections import Counter
+    split, tf = _brute_force_inputs(spark, sf01)
+    train = {m: lab for m, (lab, t) in split.items() if t and lab is not None}
+    n_c = Counter(train.values())
+    order = sorted(n_c, key=lambda c: (-n_c[c], c))
+    N, K, lam = len(train), len(n_c), 1e-5
+    b = {c: Counter() for c in n_c}
+    for m, c in train.items():
+        b[c].update(tf[m].keys())
+    got = {r.mail_id: r.predicted_label
+           for r in classifier.fit_bernoulli_naive_bayes(spark, sf01).collect()}
+    for m, (lab, t) in split.items():
+        if t or lab is None:
+            continue
+        scores = {}
+        for c in order:
+            s = math.log((n_c[c] + lam) / (N + K * lam))
+            for j in range(1500):
+                p = (b[c][j] + lam) / (n_c[c] + 2 * lam)
+                s += math.log(p) if j in tf[m] else math.log(1 - p)
+            scores[c] = s
+        assert got[m] == _argmax(scores, order), m
+
+
+def test_tfidf_predictions_brute_force(spark, sf01):
+    import math
+    from collections import Counter, defaultdict
+    split, tf = _brute_force_inputs(spark, sf01)
+    train = {m: lab for m, (lab, t) in split.items() if t and lab is not None}
+    n_c = Counter(train.values())
+    order = sorted(n_c, key=lambda c: (-n_c[c], c))
+    N, K, V, lam = len(train), len(n_c), 1500, 1e-5
+    df = Counter(j for m in train for j in tf[m])
+    idf = {j: math.log((N + 1) / (df.get(j, 0) + 1)) for j in range(V)}
+    T = {c: defaultdict(float) for c in n_c}
+    for m, c in train.items():
+        for j, x in tf[m].items():
+            T[c][j] += x * idf[j]
+    got = {r.mail_id: r.predicted_label
+           for r in classifier.train_tfidf_naive_bayes(spark, sf01).collect()}
+    for m, (lab, t) in split.items():
+        if t or lab is None:
+            continue
+        scores = {}
+        for c in order:
+            total = sum(T[c].values())
+            s = math.log((n_c[c] + lam) / (N + K * lam))
+            for j, x in tf[m].items():
+                s += x * idf[j] * math.log((T[c][j] + lam) / (total + V * lam))
+            scores[c] = s
+        assert got[m] == _argmax(scores, order), m
