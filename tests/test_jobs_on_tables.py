@@ -149,3 +149,12 @@ def test_tfidf_predictions_brute_force(spark, sf01):
                 s += x * idf[j] * math.log((T[c][j] + lam) / (total + V * lam))
             scores[c] = s
         assert got[m] == _argmax(scores, order), m
+
+
+def test_logistic_beats_the_majority_class(spark, sf01):
+    scored = classifier.train_logistic_classifier(spark, sf01)
+    rows = scored.collect()
+    accuracy = sum(r.label == r.predicted_label for r in rows) / len(rows)
+    majority = max(sum(r.label == c for r in rows) for c in {r.label for r in rows}) / len(rows)
+    assert accuracy > majority + 0.1
+    assert all(0.0 <= r.probability <= 1.0 for r in rows)
