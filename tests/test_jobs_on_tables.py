@@ -158,3 +158,29 @@ def test_logistic_beats_the_majority_class(spark, sf01):
     majority = max(sum(r.label == c for r in rows) for c in {r.label for r in rows}) / len(rows)
     assert accuracy > majority + 0.1
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_sketches_within_their_bounds(spark, sf01):
+    import math
+    from collections import defaultdict
+
+    from textsieve.functions.normalize import normalize_column
+    from textsieve.functions.text import tokens_drop_empty
+    mail = spark.read.parquet(os.path.join(sf01, "labelled_mail.parquet"))
+    rows = mail.select("label", tokens_drop_empty(normalize_column("email_text")).alias("t")).collect()
+    lengths, vocab = defaultdict(list), defaultdict(set)
+    for r in rows:
+        vocab[r.label].update(r.t)
+        if r.label is not None:
+            lengths[r.label].append(len(r.t))
+    for r in corpus_stats.vocabulary_size_estimate(spark, sf01).collect():
+        exact = len(vocab[r.label])
+        assert abs(r.approx_distinct_tokens - exact) <= 0.05 * exact
+    for r in corpus_stats.text_length_quantiles(spark, sf01).collect():
+        values = sorted(lengths[r.label])
+        n = len(values)
+        assert r.n_rows == n
+        for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            rank = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - rank) for k in ranks) <= 0.01 * n
