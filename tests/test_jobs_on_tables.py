@@ -184,3 +184,56 @@ def test_sketches_within_their_bounds(spark, sf01):
             rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - rank) for k in ranks) <= 0.01 * n
+
+
+def test_token_statistics_brute_force(spark, sf01):
+    import math
+    from collections import Counter, defaultdict
+
+    from textsieve.functions.hashing import murmur3_plain
+    from textsieve.functions.normalize import normalize_column
+    from textsieve.functions.text import tokens_drop_empty, tokens_keep_empty
+    mail = spark.read.parquet(os.path.join(sf01, "labelled_mail.parquet"))
+    norm = normalize_column("email_text")
+    rows = mail.select("mail_id", "label", tokens_drop_empty(norm).alias("d"),
+                       tokens_keep_empty(norm).alias("k")).collect()
+    # token_document_frequency
+    doc, term = Counter(), Counter()
+    for r in rows:
+        term.update(r.d)
+        doc.update(set(r.d))
+    got = {r.token: (r.doc_count, r.term_count)
+           for r in corpus_stats.token_document_frequency(spark, sf01).collect()}
+    assert got == {t: (doc[t], term[t]) for t in term}
+    # top_tokens_per_class
+    per_label = defaultdict(Counter)
+    for r in rows:
+        if r.label is not None:
+            per_label[r.label].update(r.d)
+    expected = {(label, i + 1): (t, n) for label, c in per_label.items()
+                for i, (t, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:20])}
+    got = {(r.label, r.rank): (r.token, r.term_count)
+           for r in corpus_stats.top_tokens_per_class(spark, sf01).collect()}
+    assert got == expected
+    # hash_bucket_collisions
+    occ = Counter(t for r in rows for t in r.k)
+    buckets = defaultdict(lambda: [0, 0])
+    for t, n in occ.items():
+        b = murmur3_plain(t.encode()) % 1500
+        buckets[b][0] += 1
+        buckets[b][1] += n
+    got = {r.bucket: [r.n_tokens, r.term_count]
+           for r in corpus_stats.hash_bucket_collisions(spark, sf01).collect()}
+    assert got == dict(buckets)
+    # tf_idf_weights
+    tf = defaultdict(Counter)
+    for r in rows:
+        for t in r.k:
+            tf[r.mail_id][murmur3_plain(t.encode()) % 1500] += 1
+    dfreq = Counter(b for counts in tf.values() for b in counts)
+    n_docs = len(rows)
+    for r in corpus_stats.tf_idf_weights(spark, sf01).collect():
+        x = tf[r.mail_id][r.bucket]
+        assert r.tf == x
+        assert math.isclose(r.weight, x * math.log((n_docs + 1) / (dfreq[r.bucket] + 1)),
+                            rel_tol=1e-9, abs_tol=1e-12)
