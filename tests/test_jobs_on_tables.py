@@ -237,3 +237,23 @@ def test_token_statistics_brute_force(spark, sf01):
         assert r.tf == x
         assert math.isclose(r.weight, x * math.log((n_docs + 1) / (dfreq[r.bucket] + 1)),
                             rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_stream_reports_follow_scored_deliveries(spark, sf01):
+    from collections import Counter
+    scored = {r.delivery_id: r.predicted_label for r in streams.score_stream_dedup(spark, sf01).collect()}
+    inbound_rows = spark.read.parquet(os.path.join(sf01, "inbound_mail.parquet")).collect()
+    account = {r.delivery_id: r.account_id for r in inbound_rows}
+    n, spam = Counter(), Counter()
+    for d, label in scored.items():
+        n[account[d]] += 1
+        spam[account[d]] += label == "spam"
+    got = {r.account_id: (r.n_deliveries, r.n_spam, r.spam_share)
+           for r in streams.account_spam_share(spark, sf01).collect()}
+    assert got == {a: (n[a], spam[a], spam[a] / n[a]) for a in n}
+    current = {r.delivery_id: r.verdict for r in streams.latest_verdicts(spark, sf01).collect()
+               if r.verdict is not None and not r.conflict}
+    pairs = Counter((current[d], label) for d, label in scored.items() if d in current)
+    got = {(r.actual_label, r.predicted_label): r.n
+           for r in streams.inbound_verdict_evaluation(spark, sf01).collect()}
+    assert got == dict(pairs)
