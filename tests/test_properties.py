@@ -12,7 +12,7 @@ from textsieve.operators import features as feat
 from textsieve.sources import csv_corpus as C
 
 ALPHABET = ["a", "b", "é", " ", "  ", "\t", "\n", "\r", "\r\n", "\x0b", "\x0c", "\x1c", "\x1f",
-            "\x85", " ", " ", "　", ",", '"', "<", ">", "&amp;"]
+            "\x85", "\u00a0", "\u2028", "\u3000", ",", '"', "<", ">", "&amp;"]
 texts = st.lists(st.lists(st.sampled_from(ALPHABET), max_size=12).map("".join),
                  min_size=50, max_size=200)
 

@@ -42,8 +42,8 @@ def test_charrefs_match_python_unescape(spark):
 
 WS = [
     ("  a \r\n\n b   c ", "a b c"),
-    ("a\tb c", "a\tb c"),
-    (" a\t  b c\t", "a b c"),
+    ("a\tb\u00a0c", "a\tb\u00a0c"),
+    ("\u00a0a\t  b\u2028c\t", "a b c"),
     (" \n ", ""),
     ("a \t b", "a \t b"),
     ("a\x1cb", "a b"),
@@ -64,7 +64,7 @@ def test_null_html_and_whitespace(spark):
 
 def test_tokenizers(spark):
     from pyspark.ml.feature import Tokenizer
-    rows = [(" A  b ",), ("",), ("  ",), ("x\ty\n",), (" a b",)]
+    rows = [(" A  b ",), ("",), ("  ",), ("x\ty\n",), ("\u00a0a b",)]
     df = spark.createDataFrame(rows, "t string")
     mine = [r[0] for r in df.select(T.tokens_keep_empty("t")).collect()]
     theirs = [r[0] for r in Tokenizer(inputCol="t", outputCol="o").transform(df).select("o").collect()]
