@@ -96,12 +96,19 @@ def normalize_stream(stream: DataFrame, text_col: str, out_col: str = "normalize
 # --------------------------------------------------------- de-duplication
 
 def _earliest_per_key(key: str, time_col: str):
+    """Per partition: each key's earliest row.  Batches are folded into the
+    running winners one at a time, so memory holds one row per key seen plus
+    one Arrow batch, not the partition's copies."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [f for f in batches if len(f)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        yield pdf.sort_values([key, time_col], kind="stable").drop_duplicates(key, keep="first")
+        best = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            merged = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            best = (merged.sort_values([key, time_col], kind="stable")
+                    .drop_duplicates(key, keep="first"))
+        if best is not None:
+            yield best
     return run
 
 
