@@ -71,8 +71,11 @@ def spread(df: DataFrame) -> DataFrame:
     (project the needed columns first), to at most ``SPREAD_FACTOR`` times
     its partitions so that a small input on a large cluster does not become
     thousands of tiny tasks.  Inputs that already have enough partitions, as
-    large inputs do, are returned as they are: no shuffle.
+    large inputs do, are returned as they are: no shuffle.  Streams are
+    returned as they are.
     """
+    if df.isStreaming:
+        return df
     n = df.rdd.getNumPartitions()
     target = min(df.sparkSession.sparkContext.defaultParallelism, max(n, 1) * SPREAD_FACTOR)
     return df.repartition(target) if n < target else df
