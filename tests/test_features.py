@@ -56,3 +56,9 @@ def test_tf_idf_weight(spark):
     got = {(r.id, r.bucket): r.weight for r in feat.tf_idf_weights(tf, "id", 3).collect()}
     assert math.isclose(got[(1, 5)], 2.0 * math.log(4 / 3))
     assert math.isclose(got[(2, 7)], math.log(4 / 2))
+
+
+def test_tokenize_column(spark):
+    df = spark.createDataFrame([(" A  b ",)], "t string")
+    assert feat.tokenize(df, "t").first().tokens == ["", "a", "", "b"]
+    assert feat.tokenize(df, "t", drop_empty=True).first().tokens == ["a", "b"]

@@ -67,6 +67,16 @@ def index_labels(train_df: DataFrame, label_col: str = "label") -> DataFrame:
     return counts.withColumn("label_index", (F.row_number().over(order) - 1).cast("double"))
 
 
+def tokenize(df: DataFrame, text_col: str, drop_empty: bool = False,
+             out_col: str = "tokens") -> DataFrame:
+    """Add ``out_col``, the lower-cased tokens of ``text_col``: split at every
+    single white-space character (empty tokens kept, as the classifier's
+    tokenizer does) or, with ``drop_empty``, at runs with empty tokens
+    dropped."""
+    tokens = tokens_drop_empty(text_col) if drop_empty else tokens_keep_empty(text_col)
+    return df.withColumn(out_col, tokens)
+
+
 def token_rows(df: DataFrame, id_col: str, text_col: str, keep_empty: bool = True,
                position_col: str = "position", token_col: str = "token") -> DataFrame:
     """One row per token: ``(id, position, token)``.
