@@ -9,7 +9,12 @@ from textsieve.operators import model as M
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _rows(spark, n=64):
