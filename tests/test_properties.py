@@ -70,3 +70,39 @@ def test_sql_form_equals_column_form(spark, values):
     rows = df.select("i", normalize_column("t").alias("c"),
                      F.expr(normalize_sql("t")).alias("s")).collect()
     assert all(r.c == r.s for r in rows)
+
+
+ADDRESS_PIECES = ["ab", "a", "@", ".com", ".co", ".uk", "edu.au", ".au", ".de", "x", ".", "-",
+                  " ", "é", "😀", "\n", "\r", " ", "_", "cd", "1"]
+addresses = st.lists(st.lists(st.sampled_from(ADDRESS_PIECES), max_size=25).map("".join),
+                     min_size=100, max_size=300)
+
+
+@settings(max_examples=5, deadline=None)
+@given(addresses)
+def test_line_by_line_address_masking_equals_regex(spark, values):
+    from textsieve.functions import normalize as N
+    limit = N.GREEDY_WORK_LIMIT
+    N.GREEDY_WORK_LIMIT = 0  # every text with '@' goes line by line
+    try:
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+        rows = df.select(
+            F.regexp_replace("t", F.lit(N.EMAIL_PATTERN), F.lit(N.EMAIL_TOKEN)).alias("regex"),
+            N.MASK_EMAILS.column(F.col("t")).alias("column"),
+            F.expr(N.MASK_EMAILS.sql("t")).alias("sql")).collect()
+    finally:
+        N.GREEDY_WORK_LIMIT = limit
+    assert all(r.regex == r.column == r.sql for r in rows)
+
+
+def test_many_failing_addresses_stay_fast(spark):
+    import time
+
+    from textsieve.functions.normalize import mask_emails
+    # Made-up worst cases: tens of thousands of 'name@' with no suffix after them.
+    df = spark.createDataFrame([(("ab@" * 30000) + "x",), ("x.com " + "ab@ " * 30000,)], "t string")
+    start = time.time()
+    out = [r[0] for r in df.select(mask_emails("t")).collect()]
+    assert time.time() - start < 10
+    assert out[0] == ("ab@" * 30000) + "x"
+    assert out[1] == "x.com " + "ab@ " * 30000
