@@ -257,3 +257,20 @@ def test_stream_reports_follow_scored_deliveries(spark, sf01):
     got = {(r.actual_label, r.predicted_label): r.n
            for r in streams.inbound_verdict_evaluation(spark, sf01).collect()}
     assert got == dict(pairs)
+
+
+def test_corpus_build_appends_to_the_csv_corpus(spark, data_root):
+    from textsieve.plans import archives
+    from textsieve.sources.csv_corpus import read_corpus_csv
+    folder = os.path.join(data_root, "sf0.001")
+
+    def csv_rows():
+        try:
+            return read_corpus_csv(spark, archives.corpus_csv_path(spark)).count()
+        except Exception:  # nothing written yet
+            return 0
+    before = csv_rows()
+    rows = archives.build_labelled_corpus(spark, folder).count()
+    assert csv_rows() == before + rows
+    archives.build_labelled_corpus(spark, folder)
+    assert csv_rows() == before + 2 * rows
