@@ -274,3 +274,26 @@ def test_corpus_build_appends_to_the_csv_corpus(spark, data_root):
     assert csv_rows() == before + rows
     archives.build_labelled_corpus(spark, folder)
     assert csv_rows() == before + 2 * rows
+
+
+def test_quarantine_keeps_every_message(spark, sf01, scratch):
+    from textsieve.plans import archives
+    messages = spark.read.parquet(os.path.join(sf01, "mbox_messages.parquet"))
+    corpus, quarantine = archives.extract_with_quarantine(
+        messages.select("archive_path", "byte_offset", "raw"), os.path.join(scratch, "x"))
+    everything = spark.read.parquet(corpus)
+    assert everything.count() == messages.count()
+    flagged = spark.read.parquet(quarantine)
+    assert flagged.count() == everything.filter(F.size("reasons") > 0).count() > 0
+
+
+def test_verdict_table_upserts_only_changes(spark, sf01):
+    from textsieve.session import input_tag, table_path, work_path
+    first = sorted(map(tuple, streams.latest_verdicts(spark, sf01).collect()), key=repr)
+    table = work_path(spark, "streams", "current_verdicts",
+                      input_tag(table_path(sf01, "verdicts")))
+    logged = spark.read.parquet(table).count()
+    second = sorted(map(tuple, streams.latest_verdicts(spark, sf01).collect()), key=repr)
+    assert first == second
+    # Nothing changed, so nothing was written again.
+    assert spark.read.parquet(table).count() == logged
