@@ -297,3 +297,12 @@ def test_verdict_table_upserts_only_changes(spark, sf01):
     assert first == second
     # Nothing changed, so nothing was written again.
     assert spark.read.parquet(table).count() == logged
+
+
+def test_loaded_csv_is_a_sql_view(spark, sf01):
+    from textsieve.plans import csv_jobs
+    rows = csv_jobs.load_labelled_csv(spark, sf01).count()
+    assert spark.sql(f"SELECT count(*) FROM {csv_jobs.CORPUS_VIEW}").first()[0] == rows
+    lines = spark.read.parquet(os.path.join(sf01, "corpus_lines.parquet"))
+    blank = lines.filter(F.regexp_replace("line", r"[\\x00-\\x20]", "") == "").count()
+    assert rows == lines.count() - blank
