@@ -306,3 +306,15 @@ def test_loaded_csv_is_a_sql_view(spark, sf01):
     lines = spark.read.parquet(os.path.join(sf01, "corpus_lines.parquet"))
     blank = lines.filter(F.regexp_replace("line", r"[\\x00-\\x20]", "") == "").count()
     assert rows == lines.count() - blank
+
+
+def test_archive_report_counts_the_test_messages(spark, sf01):
+    from textsieve.operators.features import split_is_train
+    from textsieve.plans import archives
+    row = archives.archives_to_classifier_report(spark, sf01).first()
+    assert row.tp + row.fn + row.fp + row.tn == row.total
+    corpus = archives.build_labelled_corpus(spark, sf01)
+    raw = spark.read.parquet(os.path.join(sf01, "mbox_messages.parquet")).select(
+        "archive_path", "byte_offset", F.sha2("raw", 256).alias("message_id"))
+    test = corpus.join(raw, ["archive_path", "byte_offset"]).filter(~split_is_train("message_id"))
+    assert row.total == test.count()
