@@ -1,6 +1,6 @@
 """HTML to text, white-space flattening and tokenising, as native expressions.
 
-These are the extractor's text rules, written with ``regexp_replace``,
+These are the corpus's text rules, written with ``regexp_replace``,
 ``split`` and array functions so that they run in the JVM next to the scan.
 """
 
@@ -164,7 +164,7 @@ def flatten_whitespace(c: Column | str) -> Column:
 
 
 def visible_text(c: Column | str) -> Column:
-    """The extractor's clean text: ``flatten_whitespace(html_to_text(c))``."""
+    """The corpus's clean text: ``flatten_whitespace(html_to_text(c))``."""
     return flatten_whitespace(html_to_text(c))
 
 

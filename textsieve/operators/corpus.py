@@ -78,7 +78,7 @@ def mime_structure_profile(messages: DataFrame) -> DataFrame:
 
 
 def corpus_text(bodies: DataFrame, body_col: str = "body", out_col: str = "text") -> DataFrame:
-    """Add the extractor's one-line visible text of each body.  Plain bodies
+    """Add the one-line visible text of each body, as the corpus holds it.  Plain bodies
     are read as HTML too; the text is never null."""
     return bodies.withColumn(out_col, F.coalesce(visible_text(F.col(body_col)), F.lit("")))
 

@@ -1,5 +1,5 @@
 """Jobs over the labelled CSV corpus: reading it permissively or strictly,
-setting malformed records aside, writing it, and the notebook's original
+setting malformed records aside, writing it, and the end-to-end
 path from CSV to an evaluated, saved classifier.
 
 ``corpus_lines`` holds one CSV record per row with its line number, so the
