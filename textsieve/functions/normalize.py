@@ -32,8 +32,8 @@ EMOTICON_TOKEN = " normalizedemoticon "
 CURRENCY_TOKEN = " normalizedcurrencysymbol "
 NUMBER_TOKEN = " normalizednumber "
 
-# Default word lists of the deletion steps, in the order they are matched.  The last word of each list is matched as a prefix (it has
-# no closing word boundary).
+# Default word lists of the deletion steps.  The last word of each list is
+# matched as a prefix (it has no closing word boundary).
 CSS_WORDS = (
     "align alt auto background bgcolor border cellpadding cellspacing class clear clip color "
     "cursor display fff ffffff filter float font height helvetica helveticaneue important left "
