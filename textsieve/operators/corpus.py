@@ -18,17 +18,28 @@ from textsieve.operators.mime import extract_bodies, header_value, top_level_hea
 MAX_BROADCAST_MANIFEST = 100_000
 
 
+def _small(manifest: DataFrame) -> bool:
+    return manifest.count() <= MAX_BROADCAST_MANIFEST
+
+
 def _manifest_side(manifest: DataFrame) -> DataFrame:
-    n = manifest.count()
-    return F.broadcast(manifest) if n <= MAX_BROADCAST_MANIFEST else manifest
+    return F.broadcast(manifest) if _small(manifest) else manifest
 
 
 def label_archives(manifest: DataFrame, messages: DataFrame,
-                   path_col: str = "path", archive_col: str = "archive_path") -> DataFrame:
+                   path_col: str = "path", archive_col: str = "archive_path",
+                   broadcast: bool | None = None) -> DataFrame:
     """Each message joined to every manifest entry naming its archive
-    (byte-exact path); adds the entry's ``label`` and ``list_position``."""
+    (byte-exact path); adds the entry's ``label`` and ``list_position``.
+
+    The manifest is broadcast when ``broadcast`` is true, or (when None)
+    after its size is checked."""
     entries = manifest.select(F.col(path_col).alias(archive_col), "label", "list_position")
-    return messages.join(_manifest_side(entries), archive_col)
+    if broadcast is None:
+        side = _manifest_side(entries)
+    else:
+        side = F.broadcast(entries) if broadcast else entries
+    return messages.join(side, archive_col)
 
 
 def archive_message_counts(manifest: DataFrame, messages: DataFrame) -> DataFrame:
@@ -93,11 +104,11 @@ def build_corpus(manifest: DataFrame, messages: DataFrame,
     manifest afterwards, so an archive listed twice is not decoded twice.
     """
     keys = ("archive_path", "byte_offset") + tuple(extra_cols)
-    listed = messages.join(
-        _manifest_side(manifest.select(F.col("path").alias("archive_path")).distinct()),
-        "archive_path", "left_semi")
+    small = _small(manifest)  # one size check serves both joins
+    paths = manifest.select(F.col("path").alias("archive_path")).distinct()
+    listed = messages.join(F.broadcast(paths) if small else paths, "archive_path", "left_semi")
     bodies = corpus_text(extract_bodies(listed.select(*keys, "raw"), key_cols=keys))
-    return (label_archives(manifest, bodies.select(*keys, "text"))
+    return (label_archives(manifest, bodies.select(*keys, "text"), broadcast=small)
             .select("list_position", "archive_path", "byte_offset", "label", "text", *extra_cols))
 
 
