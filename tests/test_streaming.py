@@ -81,3 +81,31 @@ def test_hourly_counts_change_log_survives_restart(spark, scratch):
     write([(5, T0 + h / 4, "spam"), (6, T0 + 73 * h, "not_spam")], "b3")
     assert run() == {(T0, "spam"): 3, (T0 + h, "not_spam"): 1, (T0 + 3 * h, "spam"): 1,
                      (T0 + 73 * h, "not_spam"): 1}
+
+
+def test_verdict_join_restart_repeats_no_pair(spark, scratch):
+    h = timedelta(hours=1)
+    scored = os.path.join(scratch, "scored")
+    verdicts = os.path.join(scratch, "verdicts")
+    d_schema = ("delivery_id long, account_id long, received_at timestamp, ingested_at timestamp, "
+                "predicted_label string, probability double")
+    v_schema = "delivery_id long, verdict string, decided_at timestamp, source string"
+    spark.createDataFrame([(1, 7, T0, T0, "spam", 0.9), (2, 7, T0, T0 + h, "not_spam", 0.8)],
+                          d_schema).coalesce(1).write.parquet(os.path.join(scored, "b1"))
+    spark.createDataFrame([(1, "spam", T0 + h, "user"), (1, "spam", T0 + h, "user"),
+                           (2, "spam", T0 + 200 * h, "user")],  # outside 7 days
+                          v_schema).coalesce(1).write.parquet(os.path.join(verdicts, "b1"))
+
+    def run():
+        d = spark.readStream.schema(d_schema).parquet(os.path.join(scored, "*"))
+        v = spark.readStream.schema(v_schema).parquet(os.path.join(verdicts, "*"))
+        q = S.start_append(S.join_verdicts(v, d), os.path.join(scratch, "sink"),
+                           os.path.join(scratch, "ck"))
+        S.run_to_end(q)
+        return sorted((r.delivery_id, r.verdict, r.decided_at, r.predicted_label)
+                      for r in spark.read.parquet(os.path.join(scratch, "sink")).collect())
+
+    assert run() == [(1, "spam", T0 + h, "spam")]
+    spark.createDataFrame([(2, "not_spam", T0 + 2 * h, "admin")],
+                          v_schema).coalesce(1).write.parquet(os.path.join(verdicts, "b2"))
+    assert run() == [(1, "spam", T0 + h, "spam"), (2, "not_spam", T0 + 2 * h, "not_spam")]
