@@ -153,7 +153,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``percent`` / 100. Returns one row per row of ``docs``: ``id_col``,
     ``n_shingles`` (size of its set), ``component_id`` (the smallest id that is
     reachable by links, its own included) and ``first_copy`` (true for one row
-    of each component, one with the smallest id). A document without words has
+    of each component, one with the smallest id) and ``row``, the row's
+    ``monotonically_increasing_id()`` in ``docs``. As ``docs`` is read several
+    times, it must be a stored table or a checkpoint. A document without words has
     an empty set, is linked with nothing and is its own first copy. Repeated
     rows are copies like any others. A null id counts only if its component
     has no other.
@@ -218,6 +220,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("row") == F.col("head_row")).alias("first_copy"), "row")
 
 
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: its first copy.
+
+    Takes what :func:`similar_documents` takes; all columns stay as they are.
+    """
+    groups = similar_documents(docs, id_col, text_col, size, percent)
+    dropped = groups.where(~F.col("first_copy")).select(F.col("row").alias("_row")).checkpoint()
+    if dropped.count() <= BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    return docs.withColumn("_row", F.monotonically_increasing_id()).join(
+        dropped, "_row", "left_anti").drop("_row")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with similar four-word shingles."""
     docs = read_table(spark, data_dir, "documents")

@@ -73,39 +73,41 @@ class CompressionClassifier:
         blocks = [data[i:i + self.block] for i in range(0, len(data), self.block)]
         return {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in self.compressors.items()}
 
-    def classify(self, text: str | None) -> tuple[str, float]:
-        """The best language and the share by which the second best is larger."""
+    def classify(self, text: str | None) -> tuple[str, float, int]:
+        """The best language, the share of bytes it saves over the second best, and the text's size."""
         data = letters(text)
         if not data or not self.compressors:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, len(data)
         ranked = sorted(self.sizes(data).items(), key=lambda x: x[1])  # ties: the more frequent language
         if len(ranked) == 1:
-            return ranked[0][0], 1.0
+            return ranked[0][0], 1.0, len(data)
         (lang, best), (_, second) = ranked[:2]
-        return lang, 1 - best / second
+        return lang, 1 - best / second, len(data)
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
-                      min_margin: float = 0.01) -> DataFrame:
+                      min_margin: float = 0.01, min_bytes: int = 200) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_rejected`` to each document.
 
     ``lang_pred`` is ``und`` for a text that is null or has no letter, or if
-    there are no dictionaries. ``lang_score``, from 0 to 1, is the share of
-    bytes that the best language saves over the second best; below
-    ``min_margin``, and for ``und``, the document is rejected. A tie goes to
-    the language with more labelled texts. Rows are neither dropped nor merged;
+    there are no dictionaries; such a document is rejected. ``lang_score``, from
+    0 to 1, is the share of bytes that the best language saves over the second
+    best; below ``min_margin`` the document is rejected, unless its letters take
+    fewer than ``min_bytes`` bytes, which is too short to tell. A tie goes to the
+    language with more labelled texts. Rows are neither dropped nor merged;
     columns of these names are replaced.
     """
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         classifier = CompressionClassifier(dictionaries)
         for texts in batches:
-            yield pd.DataFrame([classifier.classify(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([classifier.classify(t) for t in texts], columns=["lang", "score", "size"])
 
-    guess = F.pandas_udf(predict, "lang string, score double")
+    guess = F.pandas_udf(predict, "lang string, score double, size long")
     found = docs.withColumn("_guess", guess(F.col(text_col)))
     return found.withColumns({
         "lang_pred": F.col("_guess.lang"), "lang_score": F.col("_guess.score"),
-        "lang_rejected": (F.col("_guess.lang") == UNKNOWN) | (F.col("_guess.score") < min_margin),
+        "lang_rejected": (F.col("_guess.lang") == UNKNOWN) | (
+            (F.col("_guess.score") < min_margin) & (F.col("_guess.size") >= min_bytes)),
     }).drop("_guess")
 
 
