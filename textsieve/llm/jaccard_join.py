@@ -5,7 +5,8 @@ they share an element among the first few of each set, whatever order the
 elements are sorted by. That gives a filter for each order: rare shingles
 first, and equally rare ones by a hash that differs from order to order. Pairs
 come from an index over the first order's prefixes, must also share prefix
-elements under the other orders, and are then compared exactly.
+elements under the other orders, and are then compared exactly. Before full
+sets are fetched, pairs whose small histograms already rule them out are dropped.
 
 Groups of copies never turn into all of their pairs. Equal sets are joined
 first. Then each index entry links its documents to one of them, and only
@@ -32,9 +33,9 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
                 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x94D049BB133111EB], np.uint64)
 ORDERS = 3
 # At most so many shingles can hold a share of 1 / FREQUENT of all or more.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 22
 # Shingles counted at a time in a task.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 # Rows of ids (16 MB) that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -59,6 +60,19 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return mixed[np.concatenate(([True], mixed[1:] != mixed[:-1]))]
 
 
+def histogram(items: np.ndarray) -> bytes:
+    """How many elements fall into each of 256 bins; 255 stands for any larger count."""
+    return np.minimum(np.bincount((items & np.uint64(255)).astype(np.int64), minlength=256), 255).astype(
+        np.uint8).tobytes()
+
+
+def most_shared(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """For two columns of histograms, how many elements the sets can share at most."""
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, 256) for x in (left, right))
+    least = np.minimum(a, b).astype(np.int64)
+    return np.where((least == 255).any(1), np.iinfo(np.int64).max >> 10, least.sum(1))
+
+
 class GlobalOrders:
     """Several orders of all shingles, each with frequent ones last."""
 
@@ -123,8 +137,24 @@ def _may_be_similar(percent: int, n_a: Column, place_a: Column, n_b: Column, pla
     return most * (100 + percent) >= (n_a + n_b) * percent
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, orders, size: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar; ``texts`` has row and text."""
+def _similar_pairs(pairs: DataFrame, found: DataFrame, texts: DataFrame, orders, size: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar.
+
+    ``found`` has each row's set size and histogram, ``texts`` its text.
+    """
+    percent = orders.value.percent
+
+    def possible(frames: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for n_a, n_b, left, right in frames:
+            both = np.minimum(most_shared(left, right), np.minimum(n_a, n_b))
+            yield both * (100 + percent) >= (n_a + n_b) * percent
+
+    def side(name: str) -> DataFrame:
+        return found.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"),
+                            F.col("histogram").alias(f"histogram_{name}"))
+
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(F.pandas_udf(possible, "boolean")(
+        "n_a", "n_b", "histogram_a", "histogram_b")).select("a", "b").checkpoint()
     needed = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct().checkpoint()
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
@@ -172,10 +202,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.DataFrame({
                 "row": frame["row"], "n": [len(s) for s in found],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in found],
+                "histogram": [histogram(s) for s in found],
                 "prefix": [orders.value.prefix(s, 0).view(np.int64) if len(s) else [] for s in found]})
 
     found = texts.select("row", "text").mapInPandas(
-        features, "row long, n long, digest binary, prefix array<long>").checkpoint()
+        features, "row long, n long, digest binary, histogram binary, prefix array<long>").checkpoint()
     # Equal sets: one row of each stands for all of them from here on.
     equal = found.where("n > 0").groupBy("digest").agg(F.min("row").alias("first")).checkpoint()
 
@@ -192,7 +223,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = _may_be_similar(percent, F.col("n"), F.col("place"), F.col("hub_n"), F.col("hub_place"))
     to_hubs = shared.where((F.col("row") != F.col("hub")) & near).select(
         F.least("row", "hub").alias("a"), F.greatest("row", "hub").alias("b")).distinct().checkpoint()
-    links = _similar_pairs(to_hubs, texts, orders, size)
+    links = _similar_pairs(to_hubs, found, texts, orders, size)
 
     # What an entry's documents still have to be compared with: other components.
     known = connected_components(links)
@@ -207,7 +238,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         & _may_be_similar(percent, F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place")))
     rest = between.select(F.col("l.row").alias("a"), F.col("r.row").alias("b")).distinct().join(
         to_hubs, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_similar_pairs(rest, texts, orders, size))
+    links = links.unionByName(_similar_pairs(rest, found, texts, orders, size))
 
     groups = connected_components(links).withColumnRenamed("node", "first")
     member = (found.select("row", "n", "digest").join(equal, "digest", "left").join(groups, "first", "left")
