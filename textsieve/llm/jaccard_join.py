@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,17 +75,21 @@ def most_shared(left: pd.Series, right: pd.Series) -> np.ndarray:
 
 
 class GlobalOrders:
-    """Several orders of all shingles, each with frequent ones last."""
+    """Several orders of all shingles, each with frequent ones last.
 
-    def __init__(self, shingles: np.ndarray, counts: np.ndarray, percent: int):
-        self.shingles, self.counts, self.percent = shingles, counts, percent
+    ``frequent`` is a broadcast of the frequent shingles, sorted, and their counts.
+    """
+
+    def __init__(self, frequent: Broadcast, percent: int):
+        self.frequent, self.percent = frequent, percent
 
     def prefix(self, items: np.ndarray, order: int) -> np.ndarray:
         """The elements of which a similar set must share one, in order."""
+        shingles, counts = self.frequent.value
         count = np.zeros(len(items), np.int64)
-        if len(self.shingles):
-            at = np.minimum(np.searchsorted(self.shingles, items), len(self.shingles) - 1)
-            count = np.where(self.shingles[at] == items, self.counts[at], 0)
+        if len(shingles):
+            at = np.minimum(np.searchsorted(shingles, items), len(shingles) - 1)
+            count = np.where(shingles[at] == items, counts[at], 0)
         turned = items * MIX[order]
         least = -(-self.percent * len(items) // 100)
         return items[np.lexsort((turned ^ (turned >> np.uint64(29)), count))][:len(items) - least + 1]
@@ -137,12 +142,13 @@ def _may_be_similar(percent: int, n_a: Column, place_a: Column, n_b: Column, pla
     return most * (100 + percent) >= (n_a + n_b) * percent
 
 
-def _similar_pairs(pairs: DataFrame, found: DataFrame, texts: DataFrame, orders, size: int) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, found: DataFrame, texts: DataFrame,
+                   orders: GlobalOrders, size: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that are similar.
 
     ``found`` has each row's set size and histogram, ``texts`` its text.
     """
-    percent = orders.value.percent
+    percent = orders.percent
 
     def possible(frames: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for n_a, n_b, left, right in frames:
@@ -166,7 +172,7 @@ def _similar_pairs(pairs: DataFrame, found: DataFrame, texts: DataFrame, orders,
 
     def check(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in frames:
-            yield pd.Series([orders.value.similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+            yield pd.Series([orders.similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
                              for a, b in zip(left, right, strict=True)], dtype=bool)
 
     items = texts.join(needed, "row").mapInPandas(sets, "row long, items binary")
@@ -194,7 +200,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared_dir(spark)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         F.col(text_col).alias("text"))
-    orders = spark.sparkContext.broadcast(GlobalOrders(*frequent_shingles(texts, size), percent))
+    orders = GlobalOrders(spark.sparkContext.broadcast(frequent_shingles(texts, size)), percent)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -203,7 +209,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 "row": frame["row"], "n": [len(s) for s in found],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in found],
                 "histogram": [histogram(s) for s in found],
-                "prefix": [orders.value.prefix(s, 0).view(np.int64) if len(s) else [] for s in found]})
+                "prefix": [orders.prefix(s, 0).view(np.int64) if len(s) else [] for s in found]})
 
     found = texts.select("row", "text").mapInPandas(
         features, "row long, n long, digest binary, histogram binary, prefix array<long>").checkpoint()

@@ -15,7 +15,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import pandas as pd
 import xxhash
@@ -114,12 +113,6 @@ class PieceCoder:
         return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-@cache
-def _coder(model_file: str, dropout: float = 0.0, seed: int = 0) -> PieceCoder:
-    """One coder for all tasks that a Python worker runs, as they share words."""
-    return PieceCoder(model_file, dropout, seed)
-
-
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", dropout: float = 0.1,
                   seed: int = 0) -> DataFrame:
     """Add ``pieces``, the ids of each text's pieces.
@@ -130,7 +123,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", drop
     same path.
     """
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(model_file, dropout, seed)
+        coder = PieceCoder(model_file, dropout, seed)
         for texts in batches:
             yield pd.Series([coder.encode(t) for t in texts])
 
@@ -140,7 +133,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", drop
 def decode_pieces(docs: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:
     """Add ``decoded``, the text of each row's pieces; null without pieces to decode."""
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(model_file)
+        coder = PieceCoder(model_file)
         for rows in batches:
             yield pd.Series([None if ids is None else coder.decode(ids) for ids in rows], dtype=object)
 
