@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from textsieve.functions.hashing import murmur3_plain, with_token_bucket
+from murmur3 import murmur3_plain
+
+from textsieve.functions.hashing import with_token_bucket
 from textsieve.operators import features as feat
 
 KNOWN = {"": 372, "free": 573, "prize": 213, "win": 1398, "meeting": 20, "für": 172,

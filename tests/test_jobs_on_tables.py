@@ -190,7 +190,7 @@ def test_token_statistics_brute_force(spark, sf01):
     import math
     from collections import Counter, defaultdict
 
-    from textsieve.functions.hashing import murmur3_plain
+    from murmur3 import murmur3_plain
     from textsieve.functions.normalize import normalize_column
     from textsieve.functions.text import tokens_drop_empty, tokens_keep_empty
     mail = spark.read.parquet(os.path.join(sf01, "labelled_mail.parquet"))

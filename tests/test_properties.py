@@ -17,19 +17,27 @@ texts = st.lists(st.lists(st.sampled_from(ALPHABET), max_size=12).map("".join),
                  min_size=50, max_size=200)
 
 
-def _flatten_by_lines(text):
-    """One line by line splitting: strip lines, split at double spaces, join."""
-    lines = (line.strip() for line in text.splitlines())
-    chunks = (phrase.strip() for line in lines for phrase in line.split("  "))
-    return " ".join(chunk for chunk in chunks if chunk)
+def _one_line(text):
+    """Walk the text and decide for each run of white space what becomes of it."""
+    out, run = [], ""
+    for char in text + "\0":
+        if char.isspace():
+            run += char
+            continue
+        breaks = "  " in run or any(c in "\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029" for c in run)
+        at_end = not out or char == "\0"
+        out.append("" if at_end else " " if breaks else run)
+        out.append(char)
+        run = ""
+    return "".join(out)[:-1]
 
 
 @settings(max_examples=4, deadline=None)
 @given(texts)
-def test_flatten_matches_line_splitting(spark, values):
+def test_flatten_decides_per_run(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     got = {r.i: r.o for r in df.select("i", T.flatten_whitespace("t").alias("o")).collect()}
-    assert got == {i: _flatten_by_lines(v) for i, v in enumerate(values)}
+    assert got == {i: _one_line(v) for i, v in enumerate(values)}
 
 
 @settings(max_examples=3, deadline=None)
@@ -82,16 +90,11 @@ addresses = st.lists(st.lists(st.sampled_from(ADDRESS_PIECES), max_size=25).map(
 @given(addresses)
 def test_line_by_line_address_masking_equals_regex(spark, values):
     from textsieve.functions import normalize as N
-    limit = N.GREEDY_WORK_LIMIT
-    N.GREEDY_WORK_LIMIT = 0  # every text with '@' goes line by line
-    try:
-        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
-        rows = df.select(
-            F.regexp_replace("t", F.lit(N.EMAIL_PATTERN), F.lit(N.EMAIL_TOKEN)).alias("regex"),
-            N.MASK_EMAILS.column(F.col("t")).alias("column"),
-            F.expr(N.MASK_EMAILS.sql("t")).alias("sql")).collect()
-    finally:
-        N.GREEDY_WORK_LIMIT = limit
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    rows = df.select(
+        F.regexp_replace("t", F.lit(N.EMAIL_PATTERN), F.lit(N.EMAIL_TOKEN)).alias("regex"),
+        N.MASK_EMAILS.column(F.col("t")).alias("column"),
+        F.expr(N.MASK_EMAILS.sql("t")).alias("sql")).collect()
     assert all(r.regex == r.column == r.sql for r in rows)
 
 

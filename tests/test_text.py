@@ -20,7 +20,9 @@ HTML = [
     ("&#8364; &#x20AC;", "€ €"),
     ("&#128; &#0; &#xD800; &#x110000;", "€ � � �"),
     ("&notit; &ampx &zz; &copy2", "¬it; &x &zz; ©2"),
-    ("<SCRIPT>x</SCRIPT>ok<!-- open", "ok"),
+    ("<SCRIPT>x</SCRIPT>ok<!-- open", "ok<!-- open"),
+    ("ok <!-- open > tail text", "ok  tail text"),
+    ("a<b>c</b>d<script>e<b>f", "acd"),
 ]
 
 

@@ -4,21 +4,16 @@ A token's bucket is the standard MurmurHash3 x86 32-bit hash of its UTF-8
 bytes with seed 42, read as a signed integer, modulo the number of buckets
 into 0..n-1: the hash of ``pyspark.ml.feature.HashingTF``.  The relational
 jobs use that transformer itself, so their buckets are the model's buckets
-by construction, and unpack its vectors with ``vector_to_array``, a JVM
-function.  Spark SQL's ``hash()`` is not used: it mixes the last one to three
+by construction, and unpack the sparse vectors' indices and values.  Spark SQL's ``hash()`` is not used: it mixes the last one to three
 bytes of a string differently.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED = 42
-_MASK = 0xFFFFFFFF
-
 
 def term_frequency_rows(df: DataFrame, id_col: str, tokens_col: str,
                         num_features: int = 1500) -> DataFrame:
@@ -28,9 +23,9 @@ def term_frequency_rows(df: DataFrame, id_col: str, tokens_col: str,
     shuffle: a row's buckets come from that row alone.
     """
     tf = HashingTF(inputCol=tokens_col, outputCol="__tf", numFeatures=num_features)
-    dense = tf.transform(df.select(id_col, tokens_col)).select(
-        id_col, F.posexplode(vector_to_array("__tf")).alias("bucket", "tf"))
-    return dense.filter(F.col("tf") > 0).select(id_col, F.col("bucket").cast("int"), "tf")
+    sparse = tf.transform(df.select(id_col, tokens_col)).select(id_col, F.unwrap_udt("__tf").alias("v"))
+    return sparse.select(id_col, F.inline(F.arrays_zip(
+        F.col("v.indices").alias("bucket"), F.col("v.values").alias("tf"))))
 
 
 def with_token_bucket(df: DataFrame, token_col: str, out_col: str = "bucket",
@@ -39,35 +34,5 @@ def with_token_bucket(df: DataFrame, token_col: str, out_col: str = "bucket",
     tf = HashingTF(inputCol="__one", outputCol="__tf", numFeatures=num_features)
     one = df.withColumn("__one", F.array(F.col(token_col)))
     hashed = tf.transform(one)
-    bucket = (F.array_position(vector_to_array("__tf"), 1.0) - 1).cast("int")
+    bucket = F.get(F.unwrap_udt("__tf")["indices"], F.lit(0))
     return hashed.withColumn(out_col, bucket).drop("__one", "__tf")
-
-
-def murmur3_plain(data: bytes, seed: int = SEED) -> int:
-    """Standard MurmurHash3 x86 32-bit of ``data``, signed; plain Python.
-
-    Used by tests to check bucket numbers independently of Spark.
-    """
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-
-    def mix_k1(k: int) -> int:
-        k = (k * c1) & _MASK
-        k = ((k << 15) | (k >> 17)) & _MASK
-        return (k * c2) & _MASK
-
-    h = seed & _MASK
-    n = len(data)
-    for i in range(0, n - n % 4, 4):
-        h ^= mix_k1(int.from_bytes(data[i:i + 4], "little"))
-        h = ((h << 13) | (h >> 19)) & _MASK
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[n - n % 4:]
-    if tail:
-        h ^= mix_k1(int.from_bytes(tail, "little"))
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h >= 1 << 31 else h

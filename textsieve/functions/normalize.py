@@ -164,8 +164,6 @@ def sql_string(value: str) -> str:
 _TERMINATORS = "\\n\\r\\u0085\\u2028\\u2029"
 _SUFFIX = r"\.(?:com|de|uk|edu.au|au|co)"
 _LOCAL_PART = r"(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@"
-# Above this many '@' times characters, a text is masked line by line.
-GREEDY_WORK_LIMIT = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -175,20 +173,15 @@ class GreedyAddressStep(Step):
 
     As one regex this costs time proportional to (failing candidates x line
     length) when a line holds very many ``name@`` with no suffix after them.
-    Since each line then has at most one match (from the first candidate
-    before the line's last suffix, to that suffix), such texts are instead
-    masked line by line with three linear searches per line; the result is
-    the same.  Texts without '@' are returned as they are.
+    Since each line has at most one match (from the first candidate before the
+    line's last suffix, to that suffix), texts are masked line by line with
+    three linear searches per line; the result is the same.  Texts without '@' are returned as they are.
     """
 
     def column(self, c: Column) -> Column:
         at = F.instr(c, "@")
-        ats = (F.length(c) - F.length(F.replace(c, F.lit("@"), F.lit("")))).cast("bigint")
-        heavy = ats * F.length(c) > F.lit(GREEDY_WORK_LIMIT)
         lines = F.split(c, f"(?<=[{_TERMINATORS}])", -1)
-        return (F.when(at == 0, c)
-                .when(heavy, F.array_join(F.transform(lines, self._line), ""))
-                .otherwise(F.regexp_replace(c, F.lit(self.pattern), F.lit(self.replacement))))
+        return F.when(at == 0, c).otherwise(F.array_join(F.transform(lines, self._line), ""))
 
     def _line(self, line: Column) -> Column:
         end = F.length(F.regexp_extract(line, f"\\A([^{_TERMINATORS}]*{_SUFFIX})", 1))
@@ -197,7 +190,7 @@ class GreedyAddressStep(Step):
         found = F.regexp_extract(head, f"(?s)\\A(.*?){_LOCAL_PART}", 0)
         start = F.length(F.regexp_extract(head, f"(?s)\\A(.*?){_LOCAL_PART}", 1)) + 1
         masked = F.concat(F.substring(line, 1, start - 1), F.lit(self.replacement),
-                          F.substring(line, end + 1, 1 << 30))
+                          F.substr(line, end + 1))
         return F.when((end == 0) | (found == ""), line).otherwise(masked)
 
     def sql(self, expr: str) -> str:
@@ -209,14 +202,11 @@ class GreedyAddressStep(Step):
         found = f"regexp_extract({head}, {lazy}, 0)"
         start = f"(length(regexp_extract({head}, {lazy}, 1)) + 1)"
         masked = (f"concat(substring(l, 1, {start} - 1), {q(self.replacement)}, "
-                  f"substring(l, {end} + 1, {1 << 30}))")
+                  f"substring(l, {end} + 1))")
         per_line = f"CASE WHEN {end} = 0 OR {found} = '' THEN l ELSE {masked} END"
         lines = f"split({expr}, {q(f'(?<=[{_TERMINATORS}])')}, -1)"
-        ats = f"CAST(length({expr}) - length(replace({expr}, '@', '')) AS BIGINT)"
         return (f"CASE WHEN instr({expr}, '@') = 0 THEN {expr} "
-                f"WHEN {ats} * length({expr}) > {GREEDY_WORK_LIMIT} "
-                f"THEN array_join(transform({lines}, l -> {per_line}), '') "
-                f"ELSE regexp_replace({expr}, {q(self.pattern)}, {q(self.replacement)}) END")
+                f"ELSE array_join(transform({lines}, l -> {per_line}), '') END")
 
 
 LOWERCASE = Step("lowercase")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- HTML markup
 
-# Comments, script and style elements with their content (each to the end of
-# the text when unclosed, as HTML5 parsers do), and every tag: '<' then a letter, '!', '?' or '/', up
-# to the first '>' outside a quoted attribute value.  Case-insensitive.
+# Comments, script and style elements with their content (to the end of the
+# text when unclosed), and every tag: '<' then a letter, '!', '?' or '/', up to
+# the first '>' outside a quoted attribute value.  Case-insensitive.  A comment
+# that never closes is read as a tag.
 MARKUP_PATTERN = (
-    r"(?is)<!--.*?(?:-->|\z)"
+    r"(?is)<!--.*?-->"
     r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
     r"|<style\b[^>]*>.*?(?:</style\s*>|\z)"
     r"|<[a-z!?/](?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>"
@@ -89,7 +90,7 @@ def _decode_numeric(ref: Column) -> Column:
 
 def _decode_named(ref: Column) -> Column:
     by_first, legacy = _entity_tables()
-    name = F.substring(ref, 2, 1 << 20)
+    name = F.substr(ref, F.lit(2))
     nested = F.create_map(*[x for first, d in sorted(by_first.items())
                             for x in (F.lit(first), _literal_map(d))])
     exact = F.element_at(F.element_at(nested, name.substr(1, 1)), name)
@@ -100,7 +101,7 @@ def _decode_named(ref: Column) -> Column:
     for n in range(2, longest + 1):
         hit = F.element_at(legacy_map, name.substr(1, n))
         prefix = F.when((F.length(name) > n) & hit.isNotNull(),
-                        F.concat(hit, F.substring(name, n + 1, 1 << 20))).otherwise(prefix)
+                        F.concat(hit, F.substr(name, F.lit(n + 1)))).otherwise(prefix)
     return F.coalesce(exact, prefix, ref)
 
 
@@ -122,7 +123,7 @@ def decode_charrefs(c: Column) -> Column:
     rejoined = F.concat(
         F.get(pieces, 0),
         F.array_join(
-            F.zip_with(refs, F.slice(pieces, 2, 1 << 30),
+            F.zip_with(refs, F.slice(pieces, 2, F.size(pieces)),
                        lambda r, p: F.concat(decode_charref(r), p)),
             "",
         ),
@@ -131,8 +132,21 @@ def decode_charrefs(c: Column) -> Column:
 
 
 def strip_markup(c: Column) -> Column:
-    """Remove comments, script and style elements and tags; keep text nodes."""
-    return F.regexp_replace(c, F.lit(MARKUP_PATTERN), F.lit(""))
+    """Remove comments, script and style elements and tags; keep text nodes.
+
+    No tag closes after the last '>', so only the text up to it is searched;
+    otherwise each '<' after it would be followed to the end.  An element left
+    open there takes the rest of the text with it, which shows by the mark
+    after the searched part being gone.
+    """
+    mark = "\x00\x01\x00"
+    rest = F.substring_index(c, ">", -1)
+    searched = F.substr(c, F.lit(1), F.length(c) - F.length(rest))
+    cleaned = F.regexp_replace(F.concat(searched, F.lit(mark)), F.lit(MARKUP_PATTERN), F.lit(""))
+    return (F.when(~c.contains("<"), c)
+            .when(cleaned.endswith(mark), F.concat(
+                F.substr(cleaned, F.lit(1), F.length(cleaned) - len(mark)), rest))
+            .otherwise(cleaned))
 
 
 def html_to_text(c: Column | str) -> Column:

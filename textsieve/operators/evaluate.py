@@ -85,7 +85,7 @@ def confusion_matrix(scored: DataFrame, classes: Sequence[str], label_col: str =
     counts = (scored.groupBy(F.col(label_col).alias("actual_label"),
                              F.col(predicted_col).alias("predicted_label"))
               .agg(F.count(F.lit(1)).alias("n")))
-    grid = (scored.select(F.col(label_col).alias("actual_label")).distinct()
+    grid = (counts.select("actual_label").distinct()
             .select("actual_label",
                     F.explode(F.array(*[F.lit(c) for c in classes])).alias("predicted_label")))
     return (grid.join(counts, ["actual_label", "predicted_label"], "left")

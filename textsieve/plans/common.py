@@ -18,8 +18,20 @@ def labelled_mail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "spam_naive_bayes") -> str:
-    """Where the default classifier trained on ``data_dir`` is saved."""
-    return work_path(spark, "models", name, input_tag(table_path(data_dir, "labelled_mail")))
+    """Where the default classifier trained on ``data_dir`` is saved.
+
+    The path also names the state of the table's files (names, sizes and
+    times), so a changed table never gets an earlier table's classifier.
+    """
+    files = read_table(spark, data_dir, "labelled_mail").select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+    state = files.agg(F.count("*"), F.bit_xor("file")).first()
+    return work_path(spark, "models", name, input_tag(table_path(data_dir, "labelled_mail")), f"{state[0]}-{state[1]}")
+
+
+def is_missing(error: Exception) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return any(text in str(error) for text in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
 
 
 # Classifiers this session has saved or loaded, by application and path, so
@@ -45,8 +57,10 @@ def _saved_spam_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel
     if model is None:
         try:
             model = load_model(path)
-        except Exception:  # no usable model saved yet
-            return fit_spam_model(spark, data_dir)
+        except Exception as error:
+            if not is_missing(error):
+                raise
+            return fit_spam_model(spark, data_dir)  # none has been saved yet
         _MODELS[key] = model
     return model, path
 

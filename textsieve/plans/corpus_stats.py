@@ -75,11 +75,17 @@ def tf_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(token, doc_count, term_count)`` for every non-empty token."""
-    toks = _normalized(spark, data_dir).select(
-        "mail_id", F.explode(tokens_drop_empty("normalized_text")).alias("token"))
-    per_doc = toks.groupBy("mail_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("token").agg(F.count(F.lit(1)).alias("doc_count"),
-                                        F.sum("n").cast("bigint").alias("term_count"))
+    tokens = _normalized(spark, data_dir).select(tokens_drop_empty("normalized_text").alias("tokens"))
+
+    def counted(found, doc: int, term: int):
+        return F.transform(found, lambda t: F.struct(
+            t.alias("token"), F.lit(doc).alias("doc"), F.lit(term).alias("term")))
+
+    # Each occurrence counts as a term and each mail's distinct tokens as
+    # documents, so both counts are added up before the one shuffle.
+    rows = tokens.select(F.inline(F.concat(
+        counted(F.col("tokens"), 0, 1), counted(F.array_distinct("tokens"), 1, 0))))
+    return rows.groupBy("token").agg(F.sum("doc").alias("doc_count"), F.sum("term").alias("term_count"))
 
 
 def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

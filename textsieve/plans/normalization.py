@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from textsieve.functions import normalize as N
 from textsieve.session import read_table
 
-# Word lists longer than this are refused: each becomes one regex alternation.
-MAX_LIST_WORDS = 100_000
 
 
 def _step(spark: SparkSession, data_dir: str, fn: Callable[[Column], Column]) -> DataFrame:
@@ -89,13 +87,11 @@ def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_lists(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """The caller's word lists by name, read from the ``word_lists`` table.
 
-    Lists are configuration: they become regex alternations, so their size is
-    checked before they are brought to the driver.
+    Only the lists that the steps use are read; they are configuration and
+    become regex alternations.
     """
-    table = read_table(spark, data_dir, "word_lists")
-    n = table.count()
-    if n > MAX_LIST_WORDS:
-        raise ValueError(f"word_lists has {n} rows; at most {MAX_LIST_WORDS} are supported")
+    table = read_table(spark, data_dir, "word_lists").where(
+        F.col("list_name").isin("css_words", "html_words", "known_nouns"))
     out: dict[str, list[str]] = {}
     for row in table.select("list_name", "word").collect():
         out.setdefault(row.list_name, []).append(row.word)

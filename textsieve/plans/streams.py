@@ -15,13 +15,10 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType, TimestampType)
 
 from textsieve.operators import verdicts as V
-from textsieve.plans.common import spam_model_path
+from textsieve.plans.common import is_missing, spam_model_path
 from textsieve.session import input_tag, read_table, table_path, work_path
 from textsieve.streaming import jobs as S
 
-# Files per micro-batch: bounds the rows one de-duplication task holds.
-MAX_FILES_PER_TRIGGER = 200
-
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype) for name, dtype in fields])
@@ -50,8 +47,10 @@ def _where(spark: SparkSession, data_dir: str, job: str, *tables: str) -> str:
 
 
 def _inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All files that have arrived as one micro-batch: files come in no order of
+    ``ingested_at``, and a watermark between them would drop the older rows."""
     path = table_path(data_dir, "inbound_mail")
-    return S.read_stream(spark, path, spark.read.parquet(path).schema, MAX_FILES_PER_TRIGGER)
+    return S.read_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def _scoring_input(stream: DataFrame) -> DataFrame:
@@ -139,8 +138,10 @@ def latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _next_version(spark: SparkSession, table: str) -> int:
     try:
         last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    except Exception:  # the table has no version yet
-        return 0
+    except Exception as error:
+        if not is_missing(error):
+            raise
+        return 0  # the table has no version yet
     return 0 if last is None else int(last) + 1
 
 

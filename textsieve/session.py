@@ -66,8 +66,8 @@ SPREAD_FACTOR = 16
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow input over the session's cores before heavy per-row work.
 
-    A scan of a few large row groups gives a few tasks; when ``df`` has fewer
-    partitions than the default parallelism it is repartitioned round-robin
+    A scan of a few large row groups gives a few tasks; when ``df`` has less than
+    half as many partitions as the default parallelism it is repartitioned round-robin
     (project the needed columns first), to at most ``SPREAD_FACTOR`` times
     its partitions so that a small input on a large cluster does not become
     thousands of tiny tasks.  Inputs that already have enough partitions, as
@@ -78,4 +78,4 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     n = df.rdd.getNumPartitions()
     target = min(df.sparkSession.sparkContext.defaultParallelism, max(n, 1) * SPREAD_FACTOR)
-    return df.repartition(target) if n < target else df
+    return df.repartition(target) if 2 * n <= target else df

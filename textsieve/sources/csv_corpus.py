@@ -30,6 +30,8 @@ _READ_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Fields after the second are ignored, however many a broken record has.
+    "maxColumns": "1000000",
 }
 _WRITE_OPTIONS = {
     "sep": ",",
@@ -62,17 +64,20 @@ def write_corpus_csv(df: DataFrame, path: str, mode: str, label_col: str = "labe
     writer.options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+def read_corpus_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE",
+                    multi_line: bool = True) -> DataFrame:
     """Read a CSV corpus with the declared two-string schema (never inferred).
 
     PERMISSIVE pads short records with null and ignores extra fields;
     DROPMALFORMED drops records without exactly two fields; FAILFAST raises.
-    Quoted fields may hold line breaks, so records may span lines.
+    Quoted fields may hold line breaks, so records may span lines and a file
+    is read by one task; for a corpus of one-line texts, ``multi_line=False``
+    lets tasks share a file.
     """
     if mode.upper() not in MODES:
         raise ValueError(f"unknown read mode {mode!r}")
     return (spark.read.schema(SCHEMA).options(**_READ_OPTIONS)
-            .option("mode", mode.upper()).option("multiLine", "true").csv(path))
+            .option("mode", mode.upper()).option("multiLine", str(multi_line).lower()).csv(path))
 
 
 def parse_csv_record(line: Column) -> Column:

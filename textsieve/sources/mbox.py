@@ -21,6 +21,7 @@ first separator at or after its start, which one short read finds
 from __future__ import annotations
 
 import os
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
@@ -139,24 +140,23 @@ def archive_location(root: str, path: str) -> str:
 
 
 def scan_archives(spark: SparkSession, manifest: DataFrame, root: str,
-                  path_col: str = "path", max_archives: int = 100_000) -> DataFrame:
+                  path_col: str = "path") -> DataFrame:
     """``(archive_path, message)`` for every message of the manifest's
     distinct archives, ``archive_path`` being the manifest's path.
 
-    The list of archive files is brought to the driver, as any file scan
-    does, after checking its size; the path lookup (one row per archive) is
-    broadcast.
+    The list of archive files is brought to the driver, as for any file scan.
+    Names may hold glob characters.  Spark's file sources pass over files whose
+    name starts with '_' or '.', so listing one raises an error.
     """
-    paths = manifest.select(path_col).distinct()
-    n = paths.count()
-    if n > max_archives:
-        raise ValueError(f"{n} archives listed; at most {max_archives} are supported")
-    names = [r[0] for r in paths.collect()]
+    names = [r[0] for r in manifest.select(path_col).distinct().collect()]
+    hidden = [p for p in names if p.rsplit("/", 1)[-1].startswith(("_", "."))]
+    if hidden:
+        raise ValueError(f"archives with hidden names can't be scanned; rename them: {sorted(hidden)[:5]}")
     if not names:
         return spark.createDataFrame([], "archive_path string, message binary")
-    locations = {archive_location(root, p): p for p in names}
-    lookup = spark.createDataFrame(list(locations.items()), "location string, archive_path string")
-    messages = read_mbox(spark, list(locations))
+    locations = [(archive_location(root, p), p) for p in names]
+    lookup = spark.createDataFrame(locations, "location string, archive_path string")
+    messages = read_mbox(spark, [re.sub(r"([\\*?{}\[\]])", r"\\\1", p) for p in {p for p, _ in locations}])
     return (messages.withColumn("location", decoded_file_path(F.col("file_path")))
-            .join(F.broadcast(lookup), "location")
+            .join(lookup, "location")
             .select("archive_path", "message"))

@@ -97,18 +97,21 @@ def normalize_stream(stream: DataFrame, text_col: str, out_col: str = "normalize
 
 def _earliest_per_key(key: str, time_col: str):
     """Per partition: each key's earliest row.  Batches are folded into the
-    running winners one at a time, so memory holds one row per key seen plus
-    one Arrow batch, not the partition's copies."""
+    winners whenever as many rows wait as there are winners, so the work grows
+    with the rows and memory holds about two rows per key."""
+    def fold(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        return (pd.concat(frames, ignore_index=True).sort_values([key, time_col], kind="stable")
+                .drop_duplicates(key, keep="first"))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            merged = batch if best is None else pd.concat([best, batch], ignore_index=True)
-            best = (merged.sort_values([key, time_col], kind="stable")
-                    .drop_duplicates(key, keep="first"))
-        if best is not None:
-            yield best
+        held, waiting = [], 0
+        for batch in filter(len, batches):
+            held.append(batch)
+            waiting += len(batch)
+            if waiting >= max(10_000, len(held[0])):
+                held, waiting = [fold(held)], 0
+        if held:
+            yield fold(held)
     return run
 
 
@@ -120,8 +123,9 @@ def first_per_key(stream: DataFrame, key: str, time_col: str,
     per-partition pandas step after a shuffle on the key, since streams
     cannot be sorted); across batches the built-in de-duplication keeps the
     key in state until ``retention_hours`` of event time have passed.  The
-    pandas step holds one task's share of a micro-batch, so sources should
-    bound micro-batches (``maxFilesPerTrigger``).
+    pandas step holds the distinct keys of one task's share of a micro-batch.
+    Rows older than the watermark are dropped, so micro-batches must follow
+    ``time_col`` to within half the retention.
     """
     delay = f"{retention_hours * 30} minutes"  # half the retention
     earliest = _earliest_per_key(key, time_col)
