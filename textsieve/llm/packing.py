@@ -25,8 +25,40 @@ from pyspark.sql import types as T
 
 from textsieve.session import read_table
 
-# Documents of one tokenizer call, so that a batch's tokens stay small.
+# Documents handled at a time, so that a batch's tokens stay small.
 TEXTS_PER_CALL = 64
+# How byte-level BPE cuts a text into words before merging.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+class ByteEncoder:
+    """Ids of a byte-level BPE tokenizer file.
+
+    Merging runs in ``tiktoken``, several times faster than in ``tokenizers``
+    and with the same ids. A text that its word search gives up on, such as
+    one with a run of a million spaces, goes to ``tokenizers``.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        special = {t.content: i for i, t in self.whole.get_added_tokens_decoder().items()}
+        # The file writes each byte as a printable character.
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
+        byte = {chr(b): b for b in shown} | {
+            chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {bytes(byte[c] for c in token): i for token, i in self.whole.get_vocab().items()
+                 if token not in special}
+        self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except (ValueError, RuntimeError):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class OpenWindows:
@@ -114,10 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_file(tokenizer_file)
+        encoder = ByteEncoder(tokenizer_file)
         # Sequences of a partition are numbered within their own range.
         done, number = [], TaskContext.get().partitionId() << 32
 
@@ -142,10 +171,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
             id_type = batch.column(0).type
             for at in range(0, batch.num_rows, TEXTS_PER_CALL):
                 part = batch.slice(at, TEXTS_PER_CALL)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, found in zip(part.column(0).to_pylist(),
-                                      encoder.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                    ids = np.array([*found.ids, end_id], "<u4")
+                for doc, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    ids = np.append(encoder.encode(text or ""), end_id).astype("<u4")
                     packer.add((doc, ids), 0, len(ids))
                 if len(done) >= TEXTS_PER_CALL:
                     yield rows()
