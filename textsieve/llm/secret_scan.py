@@ -131,7 +131,7 @@ def fixed_form_spans(text: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, model: RandomStringModel, text_col: str = "text",
-                 min_ratio: float = 1.0) -> DataFrame:
+                 min_ratio: float = 0.5) -> DataFrame:
     """Add ``secrets``: an array of (start, kind, end) sorted by start and kind.
 
     Positions count code points, the end is exclusive and ``kind`` indexes

@@ -55,12 +55,12 @@ def site_levels(host: Column) -> tuple[Column, Column]:
     return F.when(shared, last(3)).otherwise(last(2)), F.when(shared, last(2)).otherwise(last(1))
 
 
-def prior_strength(groups: DataFrame, parent_mean: str) -> float:
+def prior_strength(groups: DataFrame, parent_mean: str, most: float) -> float:
     """How many outcomes a prior is worth, by the method of moments.
 
     ``groups`` has ``n`` outcomes and ``bad`` ones per group and the mean of
     the group's parent. Groups that differ no more than chance explains give a
-    strong prior (1,000 at most), very different ones a weak one (1 at least).
+    prior of strength ``most``, very different ones a weak one (1 at least).
     """
     n, mean = F.col("n"), F.col(parent_mean)
     row = groups.where(n > 0).agg(
@@ -69,8 +69,8 @@ def prior_strength(groups: DataFrame, parent_mean: str) -> float:
         F.sum(mean * (1 - mean) * (n - 1)).alias("room")).first()
     excess = (row.spread or 0.0) - (row.chance or 0.0)
     if excess <= 0 or not row.room:
-        return 1000.0
-    return min(1000.0, max(1.0, row.room / excess - 1))
+        return most
+    return min(most, max(1.0, row.room / excess - 1))
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
@@ -87,9 +87,10 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     hosts = hosts.checkpoint()  # one row per host, read by each level below
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     mean = ((total.bad or 0) + 0.5) / ((total.n or 0) + 1)
+    most = float(min(1000, max(1, total.n or 0)))  # no prior is worth more than all outcomes
 
     def shrink(groups: DataFrame, out: str) -> DataFrame:
-        strength = prior_strength(groups, "parent")
+        strength = prior_strength(groups, "parent", most)
         return groups.withColumns({
             out: (F.col("bad") + strength * F.col("parent")) / (F.col("n") + strength),
             "weight": F.col("n") + strength})
