@@ -28,8 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of good quality, without their failing lines."""
-    kept = clean_lines(docs).where("kept")
+    """Documents of good quality, without their failing lines.
+
+    Short documents are judged by their lines too, not dropped for their length.
+    """
+    kept = clean_lines(docs, min_words=3).where("kept")
     return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
         docs.columns)
 
