@@ -27,8 +27,10 @@ UNKNOWN = "und"
 
 
 def letters(text: str | None) -> bytes:
-    """A text's lower-case words with single spaces between them, in UTF-8."""
-    return NO_LETTERS.sub(" ", text or "").strip().lower().encode()
+    """A text's lower-case words with single spaces between them, in UTF-8; empty without a letter."""
+    found = NO_LETTERS.sub(" ", text or "").strip().lower()
+    # Signs such as superscript digits count as word characters, but are no letters.
+    return found.encode() if any(map(str.isalpha, found)) else b""
 
 
 def train_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
