@@ -3,7 +3,11 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/textsieve \
         -m textsieve evaluation_report /data/mail_tables /data/out/report
 
-or ``python -m textsieve --list`` for the job names.
+or ``python -m textsieve --list`` for the job names.  Two jobs take paths
+instead of a folder of tables:
+
+    python -m textsieve archive_files_to_csv MANIFEST_PARQUET ARCHIVE_ROOT CSV_FOLDER
+    python -m textsieve csv_to_spam_model CSV_FOLDER MODEL_FOLDER REPORT
 """
 
 from __future__ import annotations
@@ -14,9 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from textsieve.plans import archives, classifier, corpus_stats, csv_jobs, inbound, normalization, streams
+from textsieve.plans import archives, classifier, corpus_stats, csv_jobs, inbound, model_checks, normalization, streams
 
-_MODULES = (normalization, corpus_stats, classifier, archives, csv_jobs, inbound, streams)
+_MODULES = (normalization, corpus_stats, classifier, model_checks, archives, csv_jobs, inbound, streams)
+# Jobs on three paths.
+_ON_PATHS = ("archive_files_to_csv", "csv_to_spam_model")
 
 
 def jobs() -> dict:
@@ -37,20 +43,26 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="textsieve", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
-    parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet inputs")
-    parser.add_argument("output", nargs="?", help="where to write the result (Parquet)")
+    parser.add_argument("paths", nargs="*", help="folder of <table>.parquet inputs and where to write "
+                        "the result (Parquet), or the three paths of a job on paths")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--mode", default="errorifexists",
                         help="write mode for the result (default: errorifexists)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        print("\n".join(sorted([*available, *_ON_PATHS])))
         return 0
-    if args.job not in available or not args.data_dir or not args.output:
-        parser.error("give a known job, a data folder and an output path")
+    if args.job not in (*available, *_ON_PATHS) or len(args.paths) != (3 if args.job in _ON_PATHS else 2):
+        parser.error("give a known job and all of its paths")
     spark = SparkSession.builder.appName(f"textsieve {args.job}").getOrCreate()
-    available[args.job](spark, args.data_dir).write.mode(args.mode).parquet(args.output)
+    *sources, output = args.paths
+    if args.job == "archive_files_to_csv":
+        manifest, root = sources
+        archives.archive_files_to_csv(spark, spark.read.parquet(manifest), root, output, args.mode)
+        return 0
+    job = csv_jobs.csv_to_spam_model if args.job == "csv_to_spam_model" else available[args.job]
+    job(spark, *sources).write.mode(args.mode).parquet(output)
     return 0
 
 

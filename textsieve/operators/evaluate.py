@@ -106,3 +106,30 @@ def evaluation_report(scored: DataFrame, positive: str = "spam", label_col: str
                  F.col("tn").alias("actual_other")),
     )
     return summary.select(F.inline(rows), "total", *RATE_COLUMNS)
+
+
+def threshold_curve(scored: DataFrame, probability_col: str, positive: str = "spam",
+                    label_col: str = "label") -> DataFrame:
+    """Counts and rates for calling a row ``positive`` from each whole percentage
+    of ``probability_col``, 1 to 99.
+
+    Rows are counted once, by how many thresholds they reach; the curve is
+    added up from those at most 200 counts.
+    """
+    limits = F.array(*[F.lit(t / 100) for t in range(1, 100)])
+    reached = F.size(F.filter(limits, lambda t: F.col(probability_col) >= t))
+    counts = scored.groupBy(_is(label_col, positive).alias("actual"), reached.alias("reached")).agg(
+        F.count(F.lit(1)).alias("n"))
+    groups = counts.agg(F.collect_list(F.struct("actual", "reached", "n")).alias("groups"))
+
+    def total(actual: bool, called: bool) -> Column:
+        fits = F.filter("groups", lambda g: (g["actual"] == actual) & (
+            (g["reached"] >= F.col("threshold_pct")) == called))
+        return F.aggregate(fits, F.lit(0).cast("bigint"), lambda a, g: a + g["n"])
+
+    curve = groups.select("groups", F.explode(F.sequence(F.lit(1), F.lit(99))).alias("threshold_pct")).select(
+        "threshold_pct", total(True, True).alias("tp"), total(True, False).alias("fn"),
+        total(False, True).alias("fp"), total(False, False).alias("tn"))
+    tp, fn, fp, tn = (F.col(c) for c in ("tp", "fn", "fp", "tn"))
+    return curve.select("*", _pct(tp, tp + fn).alias("recall_pct"), _pct(tp, tp + fp).alias("precision_pct"),
+                        _pct(fp, fp + tn).alias("false_positive_pct"))

@@ -16,17 +16,21 @@ from textsieve.functions.text import tokens_drop_empty, tokens_keep_empty
 TRAIN, TEST = "train", "test"
 
 
+def split_number(key: Column | str, seed: int = 42) -> Column:
+    """The whole number that decides a row's split or fold: the first 8 hex
+    digits of md5("<seed>:<key>")."""
+    key = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def split_is_train(key: Column | str, train: float = 0.7, seed: int = 42) -> Column:
-    """True for training rows: md5("<seed>:<key>")'s first 8 hex digits, as an
-    unsigned integer, modulo 100, below ``100 * train``.
+    """True for training rows: :func:`split_number` modulo 100, below ``100 * train``.
 
     Depends only on the key, so the split is the same for any partitioning,
     row order or rerun, and can be pushed below any other work.
     """
-    key = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return bucket < F.lit(int(round(train * 100)))
+    return split_number(key, seed) % 100 < F.lit(int(round(train * 100)))
 
 
 def split_corpus(df: DataFrame, key: str | None, train: float = 0.7, seed: int = 42,
@@ -43,13 +47,13 @@ def split_corpus(df: DataFrame, key: str | None, train: float = 0.7, seed: int =
     return df.withColumn(out_col, F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST)))
 
 
-def train_rows(df: DataFrame, key: str, label_col: str = "label",
+def train_rows(df: DataFrame, key: Column | str, label_col: str = "label",
                train: float = 0.7, seed: int = 42) -> DataFrame:
     """Training rows with a non-null label."""
     return df.filter(split_is_train(key, train, seed) & F.col(label_col).isNotNull())
 
 
-def test_rows(df: DataFrame, key: str, label_col: str = "label",
+def test_rows(df: DataFrame, key: Column | str, label_col: str = "label",
               train: float = 0.7, seed: int = 42) -> DataFrame:
     """Held-out rows with a non-null label."""
     return df.filter(~split_is_train(key, train, seed) & F.col(label_col).isNotNull())

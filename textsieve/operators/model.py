@@ -143,6 +143,14 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.select(*keep, F.col(PREDICTED), prob.alias("probability_of_prediction"))
 
 
+def class_probability(model: PipelineModel, df: DataFrame, label: str, out_col: str = "p") -> DataFrame:
+    """``df`` with the probability of class ``label``, which is 0 for a class
+    that the model doesn't know."""
+    labels = class_labels(model)
+    p = (F.get(vector_to_array("probability"), F.lit(labels.index(label))) if label in labels else F.lit(0.0))
+    return model.transform(df).select(*df.columns, p.alias(out_col))
+
+
 def score_batch(df: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
     """Load the saved classifier at ``model_path`` and classify ``df``'s raw
     text (no label column needed); adds ``predicted_label`` and its

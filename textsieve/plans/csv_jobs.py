@@ -72,3 +72,22 @@ def train_evaluate_spam_classifier(spark: SparkSession, data_dir: str) -> DataFr
     M.save_model(model, path)
     scored = M.predict(model, test_rows(corpus, "line_no"))
     return ev.rates_from_counts(ev.confusion_counts(scored, "spam"), decimals=2)
+
+
+def csv_to_spam_model(spark: SparkSession, csv_path: str, model_path: str) -> DataFrame:
+    """Train the classifier from the CSV files at ``csv_path`` and save it at
+    ``model_path``, replacing any earlier one.
+
+    Every line is a record by itself. Rows are split by their text, so equal
+    texts never stand on both sides. Returns one row: ``n_train``, ``n_test``,
+    ``tp``, ``fn``, ``fp``, ``tn`` and the five rates of the held-out rows.
+    """
+    lines = spark.read.text(csv_path)
+    corpus = parse_corpus_lines(lines, "value", keep=())
+    key = F.coalesce("text", F.lit(""))
+    train = train_rows(corpus, key)
+    M.save_model(M.train_classifier(train), model_path)
+    scored = M.predict(M.load_model(model_path), test_rows(corpus, key))
+    rates = ev.rates_from_counts(ev.confusion_counts(scored, "spam"))
+    return rates.select(F.lit(train.count()).cast("bigint").alias("n_train"), F.col("total").alias("n_test"),
+                        "tp", "fn", "fp", "tn", *ev.RATE_COLUMNS)
