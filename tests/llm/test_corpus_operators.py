@@ -137,6 +137,17 @@ def test_pieces(spark, tokenizers):
     assert runs[0] == runs[1] != runs[2]
 
 
+def test_long_words_merge_like_short_ones(tokenizers, monkeypatch):
+    rng = random.Random(5)
+    words = [" " + "".join(rng.choices("aeinrst", k=rng.randint(1, 90))) for _ in range(300)]
+    found = []
+    for short in (0, 1000):
+        monkeypatch.setattr(pieces, "SHORT", short)
+        coder = pieces.PieceCoder(os.path.join(tokenizers, "piece_bpe_32k.model"), dropout=0.2, seed=-3)
+        found.append([coder.encode(w) for w in words])
+    assert found[0] == found[1]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 16))

@@ -15,16 +15,22 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from operator import add
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from textsieve.session import read_table
 
 SPACE = "▁"  # how piece models write a space
 WORD = re.compile(" *[^ ]+| +")
+# Letters apart from other signs. More of these repeat, but a model may have pieces across the border.
+PART = re.compile(r" *[^\W\d_²]+| *(?:[^\w ]|[\d_²])+| +")
+NO_PIECE = float("inf")
+# Up to this many characters, looking through all pairs is faster than a queue.
+SHORT = 48
 
 
 class PieceCoder:
@@ -39,8 +45,9 @@ class PieceCoder:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.limit, self.seed, self.variants = int(dropout * 2 ** 64), seed, variants if dropout else 1
-        self.remembered, self.words = remembered, {}
-        self.ids, self.scores, self.text, self.byte = {}, {}, [], {}
+        self.remembered = remembered // self.variants
+        self.known: list[dict[str, tuple[int, ...]]] = [{} for _ in range(self.variants)]
+        self.ids, self.ranks, self.text, self.byte = {}, {}, [], {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -51,42 +58,60 @@ class PieceCoder:
             else:
                 piece = piece.replace(SPACE, " ")
                 self.text.append(piece.encode())
-                self.ids[piece], self.scores[piece] = i, -model.get_score(i)
-
-    def _split(self, word: str, variant: int) -> list[int]:
-        scores, symbols = self.scores, list(word)
-        after = list(range(1, len(word) + 1))  # where the next symbol starts
-        before = list(range(-1, len(word)))
-        agenda = []
-
-        def propose(left: int, right: int) -> None:
-            pair = symbols[left] + symbols[right]
-            if pair in scores:
-                agenda.append((scores[pair], left, pair))
-
-        for i in range(len(word) - 1):
-            propose(i, i + 1)
+                self.ids[piece], self.ranks[piece] = i, -model.get_score(i)
+        self.word = PART if all(PART.fullmatch(piece) for piece in self.ids) else WORD
+
+    def _scan(self, word: str, seed: int) -> list[str]:
+        """Merge the symbols of a word, looking for the best pair in all of them."""
+        rank, limit, key, symbols = self.ranks.get, self.limit, word.encode(), list(word)
+        agenda = [rank(pair, NO_PIECE) for pair in map(add, word, word[1:])]
+        while agenda and (best := min(agenda)) < NO_PIECE:
+            i = agenda.index(best)
+            seed += 1
+            if limit and xxh3_64_intdigest(key, seed) < limit:
+                agenda[i] = NO_PIECE
+                continue
+            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + merged, NO_PIECE)
+            if i < len(agenda):
+                agenda[i] = rank(merged + symbols[i + 1], NO_PIECE)
+        return symbols
+
+    def _queue(self, word: str, seed: int) -> list[str]:
+        """What ``_scan`` returns, in a time that grows little faster than the word."""
+        rank, limit, key, symbols, size = self.ranks.get, self.limit, word.encode(), list(word), len(word)
+        after = list(range(1, size + 1))  # where the next symbol starts
+        before = list(range(-1, size))
+        agenda = [(r, i) for i, pair in enumerate(map(add, word, word[1:])) if (r := rank(pair)) is not None]
         heapq.heapify(agenda)
-        key = f"{self.seed}:{variant}:{word}:" if self.limit else ""
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
+            best, left = heapq.heappop(agenda)
             right = after[left]
-            if right == len(word) or not symbols[left] or symbols[left] + symbols[right] != pair:
+            if right == size or not symbols[left] or rank(symbols[left] + symbols[right]) != best:
                 continue  # one of the two has been merged meanwhile
-            if self.limit and xxhash.xxh3_64_intdigest(f"{key}{left}:{len(pair)}") < self.limit:
+            seed += 1
+            if limit and xxh3_64_intdigest(key, seed) < limit:
                 continue
-            symbols[left], symbols[right] = pair, ""
+            symbols[left], symbols[right] = symbols[left] + symbols[right], ""
             after[left] = after[right]
-            if after[left] < len(word):
+            if after[left] < size:
                 before[after[left]] = left
             for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b < len(word) and symbols[a] + symbols[b] in scores:
-                    heapq.heappush(agenda, (scores[symbols[a] + symbols[b]], a, symbols[a] + symbols[b]))
-        out = []
-        for symbol in filter(None, symbols):
-            known = self.ids.get(symbol)
-            out += [known] if known is not None else [self.byte[b] for b in symbol.encode()]
-        return out
+                if a >= 0 and b < size and (r := rank(symbols[a] + symbols[b])) is not None:
+                    heapq.heappush(agenda, (r, a))
+        return [s for s in symbols if s]
+
+    def _split(self, word: str, variant: int) -> tuple[int, ...]:
+        # Each candidate merge of each variant has a seed of its own for the hash.
+        seed = (self.seed * self.variants + variant << 32) % 2 ** 63
+        symbols = self._scan(word, seed) if len(word) <= SHORT else self._queue(word, seed)
+        try:
+            return tuple([self.ids[s] for s in symbols])
+        except KeyError:  # characters without a piece are written as bytes
+            return tuple([i for s in symbols for i in (
+                [self.ids[s]] if s in self.ids else [self.byte[b] for b in s.encode()])])
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a text; null and empty texts have none.
@@ -97,14 +122,14 @@ class PieceCoder:
         out: list[int] = []
         if not text:
             return out
-        for place, word in enumerate(WORD.findall(" " + text)):
-            variant = place % self.variants
-            found = self.words.get((word, variant))
+        known, variants = self.known, self.variants
+        for place, word in enumerate(self.word.findall(" " + text)):
+            seen = known[place % variants]
+            found = seen.get(word)
             if found is None:
-                found = self._split(word, variant)
-                if len(self.words) >= self.remembered:
-                    self.words.clear()
-                self.words[word, variant] = found
+                if len(seen) >= self.remembered:
+                    seen.clear()
+                found = seen[word] = self._split(word, place % variants)
             out += found
         return out
 
