@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class PieceCoder:
     """
 
     def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, variants: int = 4,
-                 remembered: int = 500_000):
+                 remembered: int = 300_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -138,6 +139,12 @@ class PieceCoder:
         return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace")[1:]
 
 
+def in_chunks(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """The batches in short parts, so that few results are held at a time."""
+    for batch in batches:
+        yield from (batch.iloc[at:at + rows] for at in range(0, len(batch), rows))
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", dropout: float = 0.1,
                   seed: int = 0) -> DataFrame:
     """Add ``pieces``, the ids of each text's pieces.
@@ -149,8 +156,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", drop
     """
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = PieceCoder(model_file, dropout, seed)
-        for texts in batches:
-            yield pd.Series([coder.encode(t) for t in texts])
+        for texts in in_chunks(batches):
+            yield pd.Series([np.array(coder.encode(t), np.int32) for t in texts], dtype=object)
 
     return docs.withColumn("pieces", F.pandas_udf(encode, "array<int>")(F.col(text_col)))
 
@@ -159,7 +166,7 @@ def decode_pieces(docs: DataFrame, model_file: str, pieces_col: str = "pieces")
     """Add ``decoded``, the text of each row's pieces; null without pieces to decode."""
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = PieceCoder(model_file)
-        for rows in batches:
+        for rows in in_chunks(batches):
             yield pd.Series([None if ids is None else coder.decode(ids) for ids in rows], dtype=object)
 
     return docs.withColumn("decoded", F.pandas_udf(decode, "string")(F.col(pieces_col)))
