@@ -137,6 +137,21 @@ def test_pieces(spark, tokenizers):
     assert runs[0] == runs[1] != runs[2]
 
 
+def test_each_place_has_its_own_skips(spark, tokenizers):
+    file = os.path.join(tokenizers, "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(i, "international " * 500) for i in range(4)], "doc_id long, text string").coalesce(1)
+    rows = [tuple(r.pieces) for r in pieces.encode_pieces(docs, file, id_col="doc_id").collect()]
+    assert len(set(rows)) == 4  # copies of a text differ
+    coder = pieces.PieceCoder(file, dropout=0.1)
+    ways = {tuple(coder.encode("international", key)) for key in range(500)}
+    assert len(ways) > 10
+    whole = pieces.PieceCoder(file).encode("a")  # a single merge, of the space and the letter
+    assert abs(sum(coder.encode("a", key) == whole for key in range(20_000)) / 20_000 - 0.9) < 0.01
+    # What a coder has seen before changes nothing.
+    assert [tuple(pieces.PieceCoder(file, dropout=0.1).encode("international " * 9, k)) for k in range(20)] == [
+        tuple(coder.encode("international " * 9, k)) for k in range(20)]
+
+
 def test_long_words_merge_like_short_ones(tokenizers, monkeypatch):
     rng = random.Random(5)
     words = [" " + "".join(rng.choices("aeinrst", k=rng.randint(1, 90))) for _ in range(300)]

@@ -1,27 +1,30 @@
 """Splitting text into word pieces, with merges left out at random.
 
 A merge-type piece model joins neighbouring symbols, best-scored pair first.
-Here each candidate merge may be skipped when its turn comes. A hash of seed,
-word and place decides that, so a seed always gives the same pieces and another
-seed gives others. All of them decode to the same text.
-
-Words are independent of each other, so each task keeps the pieces of words it
-has seen, up to a limit.
+Here each candidate merge may be skipped when its turn comes. Random numbers
+from the seed and the row's key decide that anew for each word of a text, so a
+seed always gives the same pieces and another seed gives others. All of them
+decode to the same text.
+
+The pieces of a word depend only on which of its merges are skipped. Each task
+keeps them for words and skipped merges that it has seen, up to a limit, and
+draws how many merges to make until the next skip instead of asking at each.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import add
+from random import Random
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from textsieve.session import read_table
 
@@ -29,25 +32,21 @@ SPACE = "▁"  # how piece models write a space
 WORD = re.compile(" *[^ ]+| +")
 # Letters apart from other signs. More of these repeat, but a model may have pieces across the border.
 PART = re.compile(r" *[^\W\d_²]+| *(?:[^\w ]|[\d_²])+| +")
-NO_PIECE = float("inf")
+NO_PIECE = NEVER = float("inf")
 # Up to this many characters, looking through all pairs is faster than a queue.
 SHORT = 48
 
 
 class PieceCoder:
-    """Encodes with seeded merge-dropout and decodes.
-
-    ``variants`` is in how many ways a word may be split under one seed.
-    """
+    """Encodes with seeded merge-dropout and decodes."""
 
-    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, variants: int = 4,
-                 remembered: int = 300_000):
+    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, remembered: int = 300_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.limit, self.seed, self.variants = int(dropout * 2 ** 64), seed, variants if dropout else 1
-        self.remembered = remembered // self.variants
-        self.known: list[dict[str, tuple[int, ...]]] = [{} for _ in range(self.variants)]
+        self.dropout, self.seed, self.remembered = dropout, seed, remembered
+        # By word, or word and skipped merges: the pieces and how many merges came up.
+        self.known: dict[str | tuple, tuple[tuple[int, ...], int]] = {}
         self.ids, self.ranks, self.text, self.byte = {}, {}, [], {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -62,14 +61,20 @@ class PieceCoder:
                 self.ids[piece], self.ranks[piece] = i, -model.get_score(i)
         self.word = PART if all(PART.fullmatch(piece) for piece in self.ids) else WORD
 
-    def _scan(self, word: str, seed: int) -> list[str]:
-        """Merge the symbols of a word, looking for the best pair in all of them."""
-        rank, limit, key, symbols = self.ranks.get, self.limit, word.encode(), list(word)
+    def _scan(self, word: str, skips: Iterator[float]) -> tuple[list[str], int, float]:
+        """Merge the symbols of a word, looking for the best pair in all of them.
+
+        ``skips`` has the numbers of the candidate merges to skip, rising and
+        without end. Returns the symbols, how many candidates came up and the
+        first skip after them.
+        """
+        rank, symbols, turn, skip = self.ranks.get, list(word), 0, next(skips)
         agenda = [rank(pair, NO_PIECE) for pair in map(add, word, word[1:])]
         while agenda and (best := min(agenda)) < NO_PIECE:
             i = agenda.index(best)
-            seed += 1
-            if limit and xxh3_64_intdigest(key, seed) < limit:
+            turn += 1
+            if turn > skip:
+                skip = next(skips)
                 agenda[i] = NO_PIECE
                 continue
             merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
@@ -78,11 +83,11 @@ class PieceCoder:
                 agenda[i - 1] = rank(symbols[i - 1] + merged, NO_PIECE)
             if i < len(agenda):
                 agenda[i] = rank(merged + symbols[i + 1], NO_PIECE)
-        return symbols
+        return symbols, turn, skip
 
-    def _queue(self, word: str, seed: int) -> list[str]:
+    def _queue(self, word: str, skips: Iterator[float]) -> tuple[list[str], int, float]:
         """What ``_scan`` returns, in a time that grows little faster than the word."""
-        rank, limit, key, symbols, size = self.ranks.get, self.limit, word.encode(), list(word), len(word)
+        rank, symbols, size, turn, skip = self.ranks.get, list(word), len(word), 0, next(skips)
         after = list(range(1, size + 1))  # where the next symbol starts
         before = list(range(-1, size))
         agenda = [(r, i) for i, pair in enumerate(map(add, word, word[1:])) if (r := rank(pair)) is not None]
@@ -92,8 +97,9 @@ class PieceCoder:
             right = after[left]
             if right == size or not symbols[left] or rank(symbols[left] + symbols[right]) != best:
                 continue  # one of the two has been merged meanwhile
-            seed += 1
-            if limit and xxh3_64_intdigest(key, seed) < limit:
+            turn += 1
+            if turn > skip:
+                skip = next(skips)
                 continue
             symbols[left], symbols[right] = symbols[left] + symbols[right], ""
             after[left] = after[right]
@@ -102,36 +108,73 @@ class PieceCoder:
             for a, b in ((before[left], left), (left, after[left])):
                 if a >= 0 and b < size and (r := rank(symbols[a] + symbols[b])) is not None:
                     heapq.heappush(agenda, (r, a))
-        return [s for s in symbols if s]
+        return [s for s in symbols if s], turn, skip
 
-    def _split(self, word: str, variant: int) -> tuple[int, ...]:
-        # Each candidate merge of each variant has a seed of its own for the hash.
-        seed = (self.seed * self.variants + variant << 32) % 2 ** 63
-        symbols = self._scan(word, seed) if len(word) <= SHORT else self._queue(word, seed)
+    def _ids(self, symbols: list[str]) -> tuple[int, ...]:
         try:
             return tuple([self.ids[s] for s in symbols])
         except KeyError:  # characters without a piece are written as bytes
             return tuple([i for s in symbols for i in (
                 [self.ids[s]] if s in self.ids else [self.byte[b] for b in s.encode()])])
 
-    def encode(self, text: str | None) -> list[int]:
+    def _split(self, word: str, skip: float, gap: Callable[[], int]) -> tuple[tuple[int, ...], float]:
+        """Pieces of a word whose merge number ``skip`` is the first one to skip.
+
+        ``gap`` draws how many merges are made until the next skip. Also returns
+        how many are left to make after this word.
+        """
+        key, skips = word, ()
+        while known := self.known.get(key):
+            found, turns = known
+            if skip >= turns:
+                return found, skip - turns
+            skips += (skip,)
+            key = (word, *skips)
+            skip += 1 + gap()
+        taken = list(skips)
+
+        def places() -> Iterator[float]:
+            yield from skips
+            at = skip
+            while True:
+                yield at
+                taken.append(at)
+                at += 1 + gap()
+
+        merge = self._scan if len(word) <= SHORT else self._queue
+        symbols, turns, after = merge(word, places())
+        found = self._ids(symbols)
+        if not taken or len(word) <= SHORT:  # long words hardly ever skip the same merges again
+            if len(self.known) >= self.remembered:
+                self.known.clear()
+            self.known[(word, *taken) if taken else word] = found, turns
+        return found, after - turns
+
+    def encode(self, text: str | None, key: int = 0) -> list[int]:
         """Piece ids of a text; null and empty texts have none.
 
-        The space sign itself is written as bytes, so that it isn't read back
-        as a space.
+        Texts with different keys have merges skipped independently. The space
+        sign itself is written as bytes, so that it isn't read back as a space.
         """
         out: list[int] = []
         if not text:
             return out
-        known, variants = self.known, self.variants
-        for place, word in enumerate(self.word.findall(" " + text)):
-            seen = known[place % variants]
-            found = seen.get(word)
-            if found is None:
-                if len(seen) >= self.remembered:
-                    seen.clear()
-                found = seen[word] = self._split(word, place % variants)
-            out += found
+        draw = Random((self.seed % 2 ** 64 << 64) + key % 2 ** 64).random if self.dropout else None
+        scale = math.log1p(-self.dropout) if self.dropout < 1 else -math.inf
+
+        def gap() -> int:
+            return int(math.log(1 - draw()) / scale)
+
+        left = gap() if self.dropout else NEVER  # merges to make until the next skip
+        known = self.known.get
+        for word in self.word.findall(" " + text):
+            seen = known(word)
+            if seen and left >= seen[1]:
+                left -= seen[1]
+                out += seen[0]
+            else:
+                found, left = self._split(word, left, gap)
+                out += found
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -146,20 +189,24 @@ def in_chunks(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Seri
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", dropout: float = 0.1,
-                  seed: int = 0) -> DataFrame:
+                  seed: int = 0, id_col: str | None = None) -> DataFrame:
     """Add ``pieces``, the ids of each text's pieces.
 
-    Each candidate merge is skipped with probability ``dropout``; 0 gives the
-    model's own segmentation. Null and empty texts have no pieces. Rows are
-    neither dropped nor merged. ``model_file`` is read on the executors, at the
-    same path.
+    Each candidate merge is skipped with probability ``dropout``, independently
+    for each place of a word in each text; 0 gives the model's own segmentation.
+    Copies of a text are split in different ways if ``id_col`` tells them apart,
+    else alike. Null and empty texts have no pieces. Rows are neither dropped
+    nor merged. ``model_file`` is read on the executors, at the same path.
     """
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         coder = PieceCoder(model_file, dropout, seed)
-        for texts in in_chunks(batches):
-            yield pd.Series([np.array(coder.encode(t), np.int32) for t in texts], dtype=object)
+        for texts, keys in batches:
+            for part in in_chunks(iter([texts])):
+                yield pd.Series([np.array(coder.encode(t, k), np.int32) for t, k in zip(
+                    part, keys.loc[part.index].tolist(), strict=True)], dtype=object)
 
-    return docs.withColumn("pieces", F.pandas_udf(encode, "array<int>")(F.col(text_col)))
+    key = F.xxhash64(*[F.col(c) for c in (id_col, text_col) if c])
+    return docs.withColumn("pieces", F.pandas_udf(encode, "array<int>")(F.col(text_col), key))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:
@@ -175,7 +222,8 @@ def decode_pieces(docs: DataFrame, model_file: str, pieces_col: str = "pieces")
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Varied word pieces of every document, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    coded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model,
+                          id_col="doc_id")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decode_pieces(coded, model).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("lossless"))
