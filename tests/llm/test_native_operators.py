@@ -64,6 +64,14 @@ def test_changed_notice_is_found(spark):
     assert (row.labels, row.base_labels) == ("mit", "") and 0.6 <= row.score < 1
 
 
+def test_repeated_words_are_no_notice(spark):
+    texts = ["Licensed under MIT. Licensed under Apache.", "licensed under x " * 50, "cc by us, licensed under it",
+             "Licensed under the CC BY", "Licensed under CC BY 4.0"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan_licenses(table).orderBy("doc_id").collect()
+    assert [(r.labels, round(r.score, 2)) for r in rows] == [("", 0)] * 3 + [("cc", 0.67), ("cc", 1)]
+
+
 def test_secrets(spark):
     key = "AKIA" + "ABCDEFGH12345678"
     texts = [None, "", f"é😀 token = 'abc123' {key} " + "0a" * 12, "secret: token : abcdefgh", "password=short",

@@ -4,8 +4,8 @@ Every pair of neighbouring words in a text is hashed and joined with the word
 pairs of a few templates. A match votes for the diagonal ``text position -
 template position``: the words of a copied template vote for the same
 diagonal, and an inserted or lost word shifts the rest to a neighbouring one.
-Neighbouring diagonals are merged, and a merged span counts when it covers
-enough of its template.
+Matches on neighbouring diagonals are then chained in the order of both text
+and template, and a chain counts when it covers enough of its template.
 
 The templates are a short, fixed list and are broadcast, so only matching
 word pairs and one row per text ever move.
@@ -13,9 +13,10 @@ word pairs and one row per text ever move.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsieve.llm.columns import let
 from textsieve.session import read_table
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -64,6 +65,30 @@ def template_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> Dat
                         F.xxhash64("first", "second").alias("pair"))
 
 
+def longest_chain(matches: Column, size: Column, slack: int) -> Column:
+    """The most places of a template that ``matches`` cover in order.
+
+    ``matches`` holds (pos, place) sorted by pos. From one link of a chain to the
+    next both grow, by amounts that differ by at most ``slack``. So a link's
+    predecessor is less than ``size + slack`` words back, and only so many
+    matches are kept in view.
+    """
+    link = "struct<pos:int,place:int,covered:int>"
+    start = F.struct(F.array().cast(f"array<{link}>").alias("near"), F.lit(0).alias("most"))
+
+    def step(acc: Column, m: Column) -> Column:
+        near = F.filter(acc["near"], lambda x: m["pos"] - x["pos"] < size + slack)
+        before = F.filter(near, lambda x: (x["pos"] < m["pos"]) & (x["place"] < m["place"]) & (
+            F.abs(m["pos"] - x["pos"] - m["place"] + x["place"]) <= slack))
+        covered = F.coalesce(F.array_max(F.transform(before, lambda x: x["covered"])), F.lit(0)) + 1
+        return let(covered, lambda n: F.struct(
+            F.concat(near, F.array(F.struct(m["pos"].alias("pos"), m["place"].alias("place"), n.alias("covered")))
+                     ).cast(f"array<{link}>").alias("near"),
+            F.greatest(acc["most"], n).alias("most")))
+
+    return F.aggregate(matches, start, step, lambda acc: acc["most"])
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   phrases=PHRASES, notices=NOTICES, slack: int = 3,
                   min_share: float = 0.6) -> DataFrame:
@@ -73,10 +98,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     word for word), ``first_word`` and ``last_word`` (smallest and largest
     start of those, null without any), ``base_labels``, ``labels`` (those of
     notices too; both distinct, sorted and comma-joined) and ``score`` (the
-    largest share of a template that a span covers, 0 without a span).
+    largest share of a template that a chain of matches covers, 0 without one).
 
-    Diagonals of a notice at most ``slack`` words apart are merged; the merged
-    span counts from ``min_share`` of the notice's word pairs. A null text is
+    A notice counts from ``min_share`` of its word pairs, each counted once and
+    in the notice's order, with at most ``slack`` words more or fewer between
+    one match and the next. A null text is
     empty: no words, no places, score 0. Repeated rows each give a result, as
     rows are told apart by their place in the input, not by ``id_col``.
     """
@@ -89,19 +115,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     votes = (pairs.select("row", "id", "n_words", "pos", F.xxhash64("col.a", "col.b").alias("pair"))
              .join(templates, "pair", "left")
              .where(F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0)))
-    diagonals = (votes.withColumn("diagonal", F.col("pos") - F.col("place"))
-                 .groupBy("row", "id", "n_words", "template", "label", "exact", "size", "diagonal")
-                 .agg(F.count("template").alias("votes")))
-
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
-    spans = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("new").over(along))
-             .groupBy("row", "id", "n_words", "template", "label", "exact", "size", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").cast("long").alias("start")))
-    share = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
+    # A phrase must lie on one diagonal; all matches of a notice are looked at together.
+    diagonal = F.when(F.col("exact"), F.col("pos") - F.col("place"))
+    spans = (votes.groupBy("row", "id", "n_words", "template", "label", "exact", "size", diagonal.alias("diagonal"))
+             .agg(F.sort_array(F.collect_list(F.struct("pos", "place"))).alias("matches")))
+    share = F.col("share")
+    spans = spans.withColumn("share", F.when(F.col("exact"), F.size("matches")).when(
+        F.size("matches") >= min_share * F.col("size"), longest_chain(F.col("matches"), F.col("size"), slack),
+    ) / F.col("size"))
     holds = F.when(F.col("exact"), share == 1).when(~F.col("exact"), share >= min_share)
-    place = F.when(holds & F.col("exact"), F.col("start"))
+    place = F.when(holds & F.col("exact"), F.col("diagonal").cast("long"))
 
     def joined(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
