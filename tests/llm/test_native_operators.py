@@ -92,6 +92,19 @@ def test_secrets(spark):
     assert masked[6].startswith("key [secret] end, getUser")
 
 
+def test_secrets_behind_paths(spark):
+    # All tokens are made up for the test.
+    path = "/services/incoming/deployment/customer/documents/internal/download/archive/reports/"
+    tokens = ["Zx81kQpLw93vTrYb72mNcEd4", "q7x0k2vz9w4j8h3d6p1zt5b0", "Xk9Qz7LpW2vRt/8Yb4mNcJd6Hs1"]
+    texts = [path + t for t in tokens] + [path + tokens[0] + path + tokens[1] + path, path * 3, path + "0a" * 12 + "/" + tokens[0]]
+    words = [(w, False) for w in path.strip("/").split("/")]
+    words += [(w, False) for _, text in licenses.NOTICES for w in text.split()]
+    model = secret_scan.train_random_string_model(spark.createDataFrame(words * 20, "token string, is_secret boolean"))
+    found = secret_scan.redact(secret_scan.scan_secrets(docs(spark, texts), model)).orderBy("doc_id").collect()[1:]
+    mask = path + "[secret]"
+    assert [r.text for r in found] == [mask, mask, mask, mask * 2 + path, path * 3, mask + "/[secret]"]
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "", "no-scheme.org/x", "HTTP://A.Example.ORG/es/x?y#z", "http://example.org/en/12", "http://x.net",
             "http://b.com/de", "http://b.com/de/", "http://org/", "http://notexample.org?q=/es/"]

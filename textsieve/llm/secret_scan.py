@@ -4,7 +4,8 @@ Three fixed forms are searched first: values assigned to a telling name,
 access key ids and long runs of hex digits. Other long strings are judged by
 two first-order Markov models of their characters, one of random strings and
 one of ordinary words and identifiers. A string whose log-likelihood ratio
-favours the random model clearly is a finding too.
+favours the random model clearly is a finding too, and so is such a part of a
+longer string, for instance a token at the end of a path.
 
 Training counts character pairs over labelled strings with one aggregation;
 the model is a table of at most 29 x 29 numbers. Scanning is a column
@@ -14,6 +15,7 @@ expression: no shuffle, and no row leaves the scan's stage.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +37,8 @@ KINDS = ("assign", "access", "hex", "random")
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 ALPHABET = LOWER + "A0_"
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
+# The shortest string or part of one that is judged by the models.
+SHORTEST = 20
 
 
 @dataclass(frozen=True)
@@ -45,15 +49,60 @@ class RandomStringModel:
 
     def score(self, token: Column) -> Column:
         """Mean log-likelihood ratio per character pair of ``token``."""
-        table = F.split(F.lit(",".join(f"{x:.4f}" for x in self.ratios)), ",").cast("array<double>")
-
         def total(codes: Column) -> Column:
             pairs = F.sequence(F.lit(0), F.size(codes) - 2)
-            return F.aggregate(pairs, F.lit(0.0), lambda a, i: a + F.get(
-                table, F.get(codes, i) * len(ALPHABET) + F.get(codes, i + 1))) / (F.size(codes) - 1)
+            return F.aggregate(pairs, F.lit(0.0), lambda a, i: a + self._ratio(codes, i)) / (F.size(codes) - 1)
 
         return F.when(F.length(token) < 2, 0.0).otherwise(let(_codes(token), total))
 
+    def _ratio(self, codes: Column, i: Column) -> Column:
+        """The ratio of the characters at ``i`` and ``i + 1``."""
+        table = F.split(F.lit(",".join(f"{x:.4f}" for x in self.ratios)), ",").cast("array<double>")
+        return F.get(table, F.get(codes, i) * len(ALPHABET) + F.get(codes, i + 1))
+
+    def random_parts(self, token: Column, min_ratio: float, taken: Callable[[Column], Column]) -> Column:
+        """Parts of ``token`` with a mean ratio above ``min_ratio``, as (start, end).
+
+        Parts have at least ``SHORTEST`` characters, lie between signs or the
+        token's ends and may have signs in them. Of all choices of parts that
+        don't overlap, the one whose ratios exceed ``min_ratio`` by the largest
+        sum is taken, found in one pass. Each part must exceed it by the logarithm
+        of the token's length at least, as a long token has more parts that look
+        random by chance. Characters at places where ``taken`` holds belong to no
+        part.
+        """
+        spans = "array<struct<start:int,end:int>>"
+        none, never, sign = F.array().cast(spans), F.lit(-1e9), len(ALPHABET) - 1
+        # The best choice so far, and the best one whose last part is still open.
+        start = F.struct(F.lit(0.0).alias("sum"), none.alias("parts"), never.alias("open_sum"),
+                         F.lit(0).alias("open_start"), none.alias("open_parts"))
+
+        def step(codes: Column, acc: Column, i: Column) -> Column:
+            # Signs join words as well as random strings, so pairs with one speak for neither.
+            beside_sign = (F.get(codes, i - 1) == sign) | (F.get(codes, i) == sign)
+            ratio = F.when(beside_sign, 0.0).otherwise(self._ratio(codes, i - 1))
+            goes_on = acc["open_sum"] + F.coalesce(ratio - min_ratio, F.lit(0.0))
+            fresh = acc["sum"] - F.log(F.size(codes))
+            begins = (F.coalesce(F.get(codes, i - 1), F.lit(sign)) == sign) & (F.get(codes, i) != sign) & (
+                fresh >= goes_on)
+            part = F.when(taken(i), F.struct(never.alias("sum"), i.alias("start"), none.alias("parts"))).when(
+                begins, F.struct(fresh.alias("sum"), i.alias("start"), acc["parts"].alias("parts"))).otherwise(
+                F.struct(goes_on.alias("sum"), acc["open_start"].alias("start"), acc["open_parts"].alias("parts")))
+
+            def close(now: Column) -> Column:
+                ends = (i + 1 - now["start"] >= SHORTEST) & (now["sum"] > acc["sum"]) & (
+                    F.coalesce(F.get(codes, i + 1), F.lit(sign)) == sign)
+                longer = F.concat(now["parts"], F.array(F.struct(now["start"].alias("start"), (i + 1).alias("end"))))
+                return F.struct(
+                    F.when(ends, now["sum"]).otherwise(acc["sum"]).alias("sum"),
+                    F.when(ends, longer).otherwise(acc["parts"]).alias("parts"), now["sum"].alias("open_sum"),
+                    now["start"].alias("open_start"), now["parts"].alias("open_parts"))
+
+            return let(part, close)
+
+        return let(_codes(token), lambda codes: F.aggregate(
+            F.sequence(F.lit(0), F.size(codes) - 1), start, lambda acc, i: step(codes, acc, i), lambda acc: acc["parts"]))
+
 
 def _symbols(token: Column) -> Column:
     """``token`` written in the models' alphabet."""
@@ -137,7 +186,7 @@ def scan_secrets(docs: DataFrame, model: RandomStringModel, text_col: str = "tex
     Positions count code points, the end is exclusive and ``kind`` indexes
     ``KINDS``. A candidate of at least 20 characters is reported as random when
     its mean log-likelihood ratio exceeds ``min_ratio`` and it overlaps no
-    fixed form. A null or empty text has no findings; rows are never dropped
+    fixed form; of other candidates, the parts for which both hold are. A null or empty text has no findings; rows are never dropped
     or merged.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -145,9 +194,22 @@ def scan_secrets(docs: DataFrame, model: RandomStringModel, text_col: str = "tex
     def random_spans(fixed: Column) -> Column:
         places = F.when(text.rlike(CANDIDATE), _places(text, CANDIDATE, "random")).otherwise(
             F.array().cast(_SPAN))
-        return F.filter(places, lambda s: (model.score(F.substr(
-            text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))) > min_ratio)
-            & ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (f["end"] > s["start"])))
+
+        def judge(s: Column) -> Column:
+            token = F.substr(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))
+            overlapping = F.filter(fixed, lambda f: (f["start"] < s["end"]) & (f["end"] > s["start"]))
+
+            def parts(known: Column) -> Column:
+                found = model.random_parts(token, min_ratio, lambda i: F.exists(
+                    known, lambda f: (f["start"] <= s["start"] + i) & (s["start"] + i < f["end"])))
+                return F.transform(found, lambda p: F.struct(
+                    (s["start"] + p["start"]).alias("start"), s["kind"].alias("kind"),
+                    (s["start"] + p["end"]).alias("end")))
+
+            return let(overlapping, lambda known: F.when(
+                (F.size(known) == 0) & (model.score(token) > min_ratio), F.array(s)).otherwise(parts(known)))
+
+        return F.flatten(F.transform(places, judge))
 
     return docs.withColumn("secrets", let(
         fixed_form_spans(text), lambda fixed: F.sort_array(F.concat(fixed, random_spans(fixed)))))
