@@ -28,7 +28,16 @@ def _tree(leaves):
     return level[0], paths
 
 
-def test_manifest_equals_a_plain_tree(spark):
+@pytest.fixture()
+def many_partitions(spark):
+    """Keys stay apart, as in large tables; otherwise small tables end up in one partition."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.unset(key)
+
+
+def test_manifest_equals_a_plain_tree(spark, many_partitions):
     rng = random.Random(1)
     # A null group, an empty name, a lone leaf, a group over several blocks, null and repeated order keys.
     sizes = {None: 9, "": 8, "a": 1, "é": 65, "z": 2 * merkle.BLOCK + 1}
@@ -122,7 +131,7 @@ def _without_repeats(texts, length):
 
 
 @pytest.mark.parametrize("piece", [repeats.PIECE, 37])
-def test_repeats_equal_counting_all_windows(spark, scratch, monkeypatch, piece):
+def test_repeats_equal_counting_all_windows(spark, scratch, monkeypatch, many_partitions, piece):
     monkeypatch.setattr(repeats, "PIECE", piece)
     rng = random.Random(3)
 

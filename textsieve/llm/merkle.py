@@ -186,7 +186,7 @@ def build_manifest(rows: DataFrame, group_col: str, order_col: str, digest_col:
     nothing = F.array().cast("array<string>")
     top = groups[-1].withColumns({"before": nothing, "after": nothing, "subroot": F.lit(""), "root": F.col("digest")})
     subroots = _proved(groups, top).select(
-        F.col("key").alias("tree"), F.lit(0).alias("place"), "before", "after", F.col("digest").alias("subroot"), "root")
+        F.col("key").alias("tree"), F.lit(0).cast("long").alias("place"), "before", "after", F.col("digest").alias("subroot"), "root")
     return _proved(leaves, subroots).select("row.*", "before", "after", "subroot", "root")
 
 
