@@ -130,9 +130,10 @@ def _without_repeats(texts, length):
                bytes(b for b, g in zip(text, gone[1:-1], strict=True) if not g))
 
 
-@pytest.mark.parametrize("piece", [repeats.PIECE, 37])
-def test_repeats_equal_counting_all_windows(spark, scratch, monkeypatch, many_partitions, piece):
+@pytest.mark.parametrize(("piece", "broadcast"), [(repeats.PIECE, repeats.BROADCAST_PLACES), (37, 0)])
+def test_repeats_equal_counting_all_windows(spark, scratch, monkeypatch, many_partitions, piece, broadcast):
     monkeypatch.setattr(repeats, "PIECE", piece)
+    monkeypatch.setattr(repeats, "BROADCAST_PLACES", broadcast)
     rng = random.Random(3)
 
     def prose(n):
@@ -158,7 +159,7 @@ def test_repeats_of_an_empty_table(spark, scratch):
 
 
 def test_arrays_merge_when_equal_in_size(spark, scratch):
-    arrays = repeats.SuffixArrays(spark, scratch)
+    arrays = repeats.SuffixArrays(scratch)
     sizes = []
     for batch in ([1, 2, 2], [3, 4], [5, 1], [6], [4, 7]):
         arrays.add(spark.createDataFrame([(s,) for s in batch], "seed long"))

@@ -36,6 +36,8 @@ PIECE = 1 << 22
 STRETCH = 16
 # Documents of the job come in so many batches.
 BATCHES = 4
+# Places (some 50 bytes each) that are broadcast; more are joined by a shuffle.
+BROADCAST_PLACES = 1_000_000
 MASK = (1 << 64) - 1
 PLACE = "id", "text_hash", "first", "last"
 
@@ -122,31 +124,29 @@ class SuffixArrays:
     batches in each array and its table, larger ones first.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, path: str):
+        self.path = path
         self.levels: list[tuple[int, DataFrame]] = []
         self.matches: list[DataFrame] = []
 
-    def _stored(self, seeds: DataFrame) -> DataFrame:
-        folder = f"{self.path}/{uuid.uuid4().hex}"
-        seeds.sortWithinPartitions("seed").write.parquet(folder)
-        return self.spark.read.parquet(folder)
+    def _sorted(self, seeds: DataFrame) -> DataFrame:
+        return _stored(seeds.sortWithinPartitions("seed"), self.path)
 
     def add(self, suffixes: DataFrame) -> None:
         """Add a batch: note the seeds that it repeats or shares with earlier ones, then merge."""
-        counted = self._stored(suffixes.groupBy("seed").agg((F.count("*") > 1).alias("repeated")))
+        counted = self._sorted(suffixes.groupBy("seed").agg((F.count("*") > 1).alias("repeated")))
         array = counted.select("seed")
         found = [counted.where("repeated").select("seed")]
         found += [array.join(level, "seed", "left_semi") for _, level in self.levels]
         matches = found[0]
         for more in found[1:]:
             matches = matches.unionByName(more)
-        self.matches.append(self._stored(matches))
+        self.matches.append(self._sorted(matches))
         size = 1
         while self.levels and self.levels[-1][0] == size:
             array = array.unionByName(self.levels.pop()[1])
             size *= 2
-        self.levels.append((size, self._stored(array.distinct()) if size > 1 else array))
+        self.levels.append((size, self._sorted(array.distinct()) if size > 1 else array))
 
     def repeated(self) -> DataFrame:
         """The seeds that occur at more than one place in all batches."""
@@ -156,16 +156,32 @@ class SuffixArrays:
         return seeds.distinct()
 
 
-def _compared(rows: DataFrame, part: str, whole: str) -> tuple[DataFrame, DataFrame]:
-    """Compare strings that share a part.
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written below ``path`` and read again; shuffle files that led to them are freed."""
+    conf, key = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        folder = f"{path}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+    finally:
+        conf.set(key, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _compared(rows: DataFrame, part: str, whole: str, path: str, parts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Compare strings that share a part, one of ``parts`` if given.
 
     Returns the rows whose ``whole`` string occurs more than once, and one row
     for each distinct string whose ``part`` also lies in another string.
     """
-    kinds = rows.groupBy(part, whole).agg(F.count("*").alias("held"), F.first(F.struct(*rows.columns)).alias("row")).checkpoint()
-    mixed = kinds.groupBy(part).count().where("count > 1").select(part)
-    return (rows.join(kinds.where("held > 1").select(part, whole), [part, whole], "left_semi"),
-            kinds.join(mixed, part, "left_semi").select("row.*"))
+    strings = rows.select(part, whole)
+    if parts is not None:
+        strings = strings.join(parts, part, "left_semi")
+    kinds = _stored(strings.groupBy(part, whole).agg((F.count("*") > 1).alias("again")), path)
+    mixed = kinds.groupBy(part).agg((F.count("*") > 1).alias("mixed"))
+    found = _stored(rows.join(kinds.join(mixed, part).where("again OR mixed"), [part, whole]), path)
+    return found.where("again"), _stored(found.where("mixed").dropDuplicates([part, whole]), path)
 
 
 def _with_places(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
@@ -173,6 +189,8 @@ def _with_places(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
     fields = [c for c in places.columns if c not in ("id", "text_hash")]
     held = places.groupBy("id", "text_hash").agg(F.collect_list(F.struct(*fields)).alias("places")).select(
         F.col("id").alias("of"), F.col("text_hash").alias("of_hash"), *[F.col(f"places.{c}").alias(c) for c in fields])
+    if places.count() <= BROADCAST_PLACES:
+        held = F.broadcast(held)
     return texts.join(held, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")), how).drop(
         "of", "of_hash")
 
@@ -213,26 +231,20 @@ def repeated_windows(texts: DataFrame, path: str, length: int, batches: int = BA
     ``texts`` has the columns ``id``, ``text_hash`` and ``text`` (in bytes).
     Runs can overlap. Tables are stored below the new folder ``path``.
     """
-    spark = texts.sparkSession
-    suffix_rows(texts, length).withColumn("batch", F.pmod("text_hash", F.lit(batches))).write.partitionBy(
-        "batch").parquet(f"{path}/suffixes")
-    suffixes = spark.read.schema("id {}, text_hash long, start long, first long, last long, seed long, span long, batch long".format(
-        texts.schema["id"].dataType.simpleString())).parquet(f"{path}/suffixes")
-    arrays = SuffixArrays(spark, f"{path}/arrays")
+    suffixes = _stored(suffix_rows(texts, length), path)
+    arrays = SuffixArrays(path)
     for batch in range(batches):
-        arrays.add(suffixes.where(F.col("batch") == batch))
+        arrays.add(suffixes.where(F.pmod("text_hash", F.lit(batches)) == batch))
 
-    shared = suffixes.drop("batch").join(arrays.repeated(), "seed", "left_semi")
-    whole, open_suffixes = _compared(shared, "seed", "span")
-    _stretches(texts, open_suffixes, length).write.parquet(f"{path}/stretches")
-    stretches = spark.read.parquet(f"{path}/stretches")
-    also, open_stretches = _compared(stretches, "core", "full")
+    whole, open_suffixes = _compared(suffixes, "seed", "span", path, arrays.repeated())
+    stretches = _stored(_stretches(texts, open_suffixes, length), path)
+    also, open_stretches = _compared(stretches, "core", "full", path)
     single = open_stretches.select("id", "text_hash", "core", "first", F.posexplode("windows").alias("at", "window"))
     again = single.groupBy("core", "window").count().where("count > 1").select("core", "window")
     place = F.col("first") + F.col("at")
     ends = single.join(again, ["core", "window"], "left_semi").select(
         "id", "text_hash", place.alias("first"), place.alias("last"))
-    return whole.select(*PLACE).unionByName(also.select(*PLACE)).unionByName(ends)
+    return _stored(whole.select(*PLACE).unionByName(also.select(*PLACE)).unionByName(ends), path)
 
 
 def remove_repeats(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
