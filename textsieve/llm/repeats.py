@@ -175,10 +175,10 @@ def _compared(rows: DataFrame, part: str, whole: str, path: str, parts: DataFram
     Returns the rows whose ``whole`` string occurs more than once, and one row
     for each distinct string whose ``part`` also lies in another string.
     """
-    strings = rows.select(part, whole)
+    kinds = rows.groupBy(part, whole).agg((F.count("*") > 1).alias("again"))
     if parts is not None:
-        strings = strings.join(parts, part, "left_semi")
-    kinds = _stored(strings.groupBy(part, whole).agg((F.count("*") > 1).alias("again")), path)
+        kinds = kinds.join(parts, part, "left_semi")
+    kinds = _stored(kinds, path)
     mixed = kinds.groupBy(part).agg((F.count("*") > 1).alias("mixed"))
     found = _stored(rows.join(kinds.join(mixed, part).where("again OR mixed"), [part, whole]), path)
     return found.where("again"), _stored(found.where("mixed").dropDuplicates([part, whole]), path)
