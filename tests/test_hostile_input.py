@@ -70,8 +70,8 @@ def test_header_scan_without_an_empty_line(spark):
     assert got == {("text/html", None): 1, (None, None): 2, ("text/plain", None): 1}
 
 
-def test_archive_names_with_glob_characters(spark, scratch):
-    names = ["[Gmail].mbox", "a{1}.mbox", "b*.mbox", "c?.mbox", "plain.mbox"]
+def test_archive_names_have_no_special_characters(spark, scratch):
+    names = ["[Gmail].mbox", "a{1}.mbox", "b*.mbox", "c?.mbox", "plain.mbox", "_x.mbox", ".y.mbox", "100% #1+é.mbox"]
     for i, name in enumerate(names):
         with open(os.path.join(scratch, name), "wb") as file:
             file.write(b"From x\nSubject: %d\n\nbody\n" % i)
@@ -79,8 +79,6 @@ def test_archive_names_with_glob_characters(spark, scratch):
     found = mbox.scan_archives(spark, manifest, scratch)
     assert {r.archive_path: bytes(r.message)[9:10] for r in found.collect()} == {
         n: b"%d" % i for i, n in enumerate(names)}
-    with pytest.raises(ValueError, match="hidden"):
-        mbox.scan_archives(spark, spark.createDataFrame([("_x.mbox",)], "path string"), scratch)
 
 
 def test_changed_table_gets_a_new_classifier(spark, scratch):

@@ -266,7 +266,7 @@ def test_corpus_build_appends_to_the_csv_corpus(spark, data_root):
 
     def csv_rows():
         try:
-            return read_corpus_csv(spark, archives.corpus_csv_path(spark)).count()
+            return read_corpus_csv(spark, archives.corpus_csv_path(spark, folder)).count()
         except Exception:  # nothing written yet
             return 0
     before = csv_rows()

@@ -1,10 +1,13 @@
 """The mbox scan against a plain-Python split of the same files."""
 
 import hashlib
+import io
 import os
+import random
 
 import pytest
 
+from textsieve.sources import mbox
 from textsieve.sources.mbox import scan_archives
 
 # Made-up archives: CRLF lines, a preamble, escaped and unescaped 'From '
@@ -88,3 +91,14 @@ def test_corpus_from_files(spark, archives):
                                     "path string, label string, list_position int")
     with pytest.raises(Exception):
         build_corpus_from_files(spark, missing, archives).collect()
+
+
+def test_ranges_share_out_all_messages(monkeypatch):
+    rng = random.Random(1)
+    for _ in range(300):
+        monkeypatch.setattr(mbox, "CHUNK", rng.randint(1, 30))
+        data = b"".join(rng.choice([b"From ", b"\n", b"From a\n", b"xy", b"Fro", b"\nFrom b\n", b"\r\n"])
+                        for _ in range(rng.randint(0, 25)))
+        cuts = sorted({0, len(data), *(rng.randint(0, len(data)) for _ in range(rng.randint(0, 6)))})
+        found = [m for a, b in zip(cuts, cuts[1:]) for m in mbox.read_messages(io.BytesIO(data), a, b)]
+        assert found == _split_by_hand(data), (data, cuts)

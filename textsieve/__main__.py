@@ -3,10 +3,11 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/textsieve \
         -m textsieve evaluation_report /data/mail_tables /data/out/report
 
-or ``python -m textsieve --list`` for the job names.  Two jobs take paths
+or ``python -m textsieve --list`` for the job names.  Three jobs take paths
 instead of a folder of tables:
 
     python -m textsieve archive_files_to_csv MANIFEST_PARQUET ARCHIVE_ROOT CSV_FOLDER
+    python -m textsieve extend_corpus MANIFEST_PARQUET ARCHIVE_ROOT CORPUS_FOLDER
     python -m textsieve csv_to_spam_model CSV_FOLDER MODEL_FOLDER REPORT
 """
 
@@ -22,7 +23,7 @@ from textsieve.plans import archives, classifier, corpus_stats, csv_jobs, inboun
 
 _MODULES = (normalization, corpus_stats, classifier, model_checks, archives, csv_jobs, inbound, streams)
 # Jobs on three paths.
-_ON_PATHS = ("archive_files_to_csv", "csv_to_spam_model")
+_ON_PATHS = ("archive_files_to_csv", "extend_corpus", "csv_to_spam_model")
 
 
 def jobs() -> dict:
@@ -61,6 +62,10 @@ def main(argv: list[str] | None = None) -> int:
         manifest, root = sources
         archives.archive_files_to_csv(spark, spark.read.parquet(manifest), root, output, args.mode)
         return 0
+    if args.job == "extend_corpus":
+        manifest, root = sources
+        archives.extend_corpus_from_files(spark, spark.read.parquet(manifest), root, output)
+        return 0
     job = csv_jobs.csv_to_spam_model if args.job == "csv_to_spam_model" else available[args.job]
     job(spark, *sources).write.mode(args.mode).parquet(output)
     return 0

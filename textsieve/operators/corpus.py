@@ -63,6 +63,34 @@ def message_id(raw: str = "raw") -> F.Column:
     return F.sha2(F.col(raw), 256)
 
 
+def without_envelope(raw: str = "raw") -> F.Column:
+    """A stored message's bytes after its first line, the envelope line."""
+    line = F.octet_length(F.substring_index(F.col(raw).cast("string"), "\n", 1))
+    return F.substring(F.col(raw), line + 2, F.octet_length(raw))
+
+
+def compare_archives(archives: DataFrame, scanned: DataFrame, stored: DataFrame) -> DataFrame:
+    """How the messages scanned from archive files agree with those of a table.
+
+    ``scanned`` and ``stored`` have ``archive_path`` and ``message``. Equal
+    messages of an archive are matched one to one, whatever their order. One
+    row for each path in ``stored`` or ``archives``: ``(archive_path, n_scanned,
+    n_stored, n_matched, n_only_scanned, n_only_stored)``. Only digests are shuffled.
+    """
+    def counted(messages: DataFrame, side: str) -> DataFrame:
+        return messages.select("archive_path", F.sha2("message", 256).alias("id"), *[
+            F.lit(int(side == s)).alias(s) for s in ("n_scanned", "n_stored")])
+
+    per_message = (counted(scanned, "n_scanned").unionByName(counted(stored, "n_stored"))
+                   .groupBy("archive_path", "id").agg(F.sum("n_scanned").alias("n_scanned"), F.sum("n_stored").alias("n_stored"))
+                   .withColumn("n_matched", F.least("n_scanned", "n_stored")).drop("id"))
+    nothing = archives.select("archive_path", *[F.lit(0).cast("long").alias(c) for c in ("n_scanned", "n_stored", "n_matched")])
+    sums = per_message.unionByName(nothing).groupBy("archive_path").agg(
+        *[F.sum(c).alias(c) for c in ("n_scanned", "n_stored", "n_matched")])
+    return sums.select("*", (F.col("n_scanned") - F.col("n_matched")).alias("n_only_scanned"),
+                       (F.col("n_stored") - F.col("n_matched")).alias("n_only_stored"))
+
+
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Messages stored more than once: ``(message_id, n_rows, n_archives)``."""
     keyed = messages.select(message_id().alias("message_id"), "archive_path")

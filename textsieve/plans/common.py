@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textsieve.operators.features import test_rows, train_rows
 from textsieve.operators.model import load_model, save_model, train_classifier
-from textsieve.session import input_tag, read_table, spread, table_path, work_path
+from textsieve.session import input_tag, is_missing, read_table, spread, table_path, work_path
 
 
 def labelled_mail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +29,6 @@ def model_path(spark: SparkSession, data_dir: str, name: str = "spam_naive_bayes
     return work_path(spark, "models", name, input_tag(table_path(data_dir, "labelled_mail")), f"{state[0]}-{state[1]}")
 
 
-def is_missing(error: Exception) -> bool:
-    """Whether a read failed because nothing has been written there yet."""
-    return any(text in str(error) for text in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
-
-
 # Classifiers this session has saved or loaded, by application and path, so
 # that jobs run one after another do not read the same model files again.
 _MODELS: dict[tuple[str, str], PipelineModel] = {}

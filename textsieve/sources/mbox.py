@@ -6,134 +6,149 @@ envelope line, belong to no message; message bytes run from just after the
 envelope line's line feed to the next envelope line or the end of the file.
 ``>From `` lines stay escaped, and bytes need not be UTF-8.
 
-The scan is Spark's text source with ``lineSep='\\nFrom '``, so a large
-archive is split across tasks and each task reads only its byte range; the
-record reader finishes a message that crosses a split boundary.  A record
-loses the line feed that the separator consumed, so a light per-partition
-pass (``mapInArrow``, in scan order) restores it, drops preambles and strips
-the envelope line.  It needs only the record's split position, never other
-records, so it does not shuffle.  To know which record ends the file it
-needs each record's offset: a split after the first begins just past the
-first separator at or after its start, which one short read finds
-(typically less than one message); later offsets follow from record lengths.
+The scan is a data source of its own, ``mbox``, because Spark's file sources
+pass over files whose name starts with ``_`` or ``.``.  It plans byte ranges:
+a task reads the messages whose envelope lines start in its ranges, so a large
+archive is shared by tasks and small ones are read together.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-# Python workers run this module's functions; ship them by value so that
+# Python workers run this module's classes; ship them by value so that
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEPARATOR = "\nFrom "
-ENVELOPE = b"From "
-
-
-_SEP = SEPARATOR.encode()
-_CHUNK = 1 << 20
-
-
-def _open(uri: str):
-    """Open a file named by the URI Spark reports for it."""
-    if uri.startswith("file:"):
-        return open(unquote(urlparse(uri).path), "rb")
-    import pyarrow.fs as pafs
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs.open_input_file(path)
-
-
-def _first_separator(uri: str, pos: int) -> int:
-    """Offset of the first separator starting at or after byte ``pos``."""
-    with _open(uri) as fh:
-        fh.seek(pos)
-        carry = b""
-        base = pos
-        while True:
-            chunk = fh.read(_CHUNK)
+ENVELOPE = b"\nFrom "
+CHUNK = 1 << 20
+# Messages of so many bytes go to Spark together.
+BATCH_BYTES = 1 << 23
+UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def _file_system(location: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path of an absolute path or of a URI (not percent-encoded)."""
+    if location.startswith("file:"):
+        location = re.sub("^file:(//)?", "", location)
+    if "://" in location:
+        return pafs.FileSystem.from_uri(quote(location, safe=":/@"))[0], location.split("://", 1)[1]
+    return pafs.LocalFileSystem(), location
+
+
+def read_messages(file, start: int, end: int) -> Iterator[bytes]:
+    """The messages of an open mbox file whose envelope lines start from ``start`` up to ``end``."""
+    # The byte before the range tells whether a line starts there; a file starts with one.
+    held, at = bytearray() if start else bytearray(b"\n"), start - 1
+    file.seek(max(at, 0))
+    open_at, searched = None, 0
+    while True:
+        found = held.find(ENVELOPE, searched)
+        if found < 0:
+            searched = max(len(held) - len(ENVELOPE) + 1, 0)
+            drop = searched if open_at is None else open_at
+            if open_at is None and at + drop >= end:
+                return
+            chunk = file.read(CHUNK)
             if not chunk:
-                return -1
-            window = carry + chunk
-            i = window.find(_SEP)
-            if i >= 0:
-                return base - len(carry) + i
-            carry = window[-(len(_SEP) - 1):]
-            base += len(chunk)
-
-
-def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn text-source records (in scan order) into message bytes.
-
-    Records of one split arrive together and in file order.  A split that
-    does not start the file begins just after the first separator at or
-    after its start, so one short read finds that offset; the offsets of the
-    following records follow from their lengths.  A record ending at the end
-    of the file keeps its bytes; any other lost its line feed to the
-    separator, which is put back.
+                break
+            del held[:drop]
+            held += chunk
+            at, searched, open_at = at + drop, searched - drop, None if open_at is None else 0
+            continue
+        if open_at is not None:
+            yield _message(held[open_at:found + 1])
+        open_at, searched = found + 1, found + 1
+        if at + open_at >= end:
+            return
+    if open_at is not None:
+        yield _message(held[open_at:])
+
+
+def _message(stored: bytearray) -> bytes:
+    """A stored message without its envelope line."""
+    line = stored.find(b"\n")
+    return b"" if line < 0 else bytes(stored[line + 1:])
+
+
+class ByteRanges(InputPartition):
+    """What one task reads: (archive, location, start, end) for each range."""
+
+    def __init__(self, ranges: list[tuple[str, str, int, int]]):
+        self.ranges = ranges
+
+
+class MboxReader(DataSourceReader):
+    def __init__(self, files: list[tuple[str, str]], split_bytes: int):
+        self.files, self.split_bytes = files, split_bytes
+
+    def partitions(self) -> list[ByteRanges]:
+        planned: list[ByteRanges] = []
+        room = 0
+        for archive, location in self.files:
+            system, path = _file_system(location)
+            info = system.get_file_info(path)
+            if info.type != pafs.FileType.File:
+                raise FileNotFoundError(f"no archive file at {location}")
+            for start in range(0, info.size, self.split_bytes):
+                end = min(start + self.split_bytes, info.size)
+                if end - start > room:
+                    planned.append(ByteRanges([]))
+                    room = self.split_bytes
+                planned[-1].ranges.append((archive, location, start, end))
+                room -= end - start
+        return planned or [ByteRanges([])]
+
+    def read(self, partition: ByteRanges) -> Iterator[pa.RecordBatch]:
+        archives, messages, size = [], [], 0
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(archives, pa.string()), pa.array(messages, pa.binary())], names=["archive_path", "message"])
+
+        for archive, location, start, end in partition.ranges:
+            system, path = _file_system(location)
+            with system.open_input_file(path) as file:
+                for message in read_messages(file, start, end):
+                    archives.append(archive)
+                    messages.append(message)
+                    size += len(message)
+                    if size >= BATCH_BYTES:
+                        yield batch()
+                        archives, messages, size = [], [], 0
+        yield batch()
+
+
+class MboxSource(DataSource):
+    """``spark.read.format("mbox")``: ``(archive_path, message)`` for each message.
+
+    Options: ``files``, a JSON list of (name, location) pairs, and ``splitBytes``.
     """
-    split = None   # (path, block_start) of the records being read
-    offset = 0     # absolute offset of the next record of that split
-    for batch in batches:
-        cols = [batch.column(i).to_pylist() for i in range(5)]
-        out_path: list[str] = []
-        out_msg: list[bytes] = []
-        for value, path, start, _length, size in zip(*cols):
-            first = (path, start) != split
-            if first:
-                split = (path, start)
-                offset = 0 if start == 0 else _first_separator(path, start) + len(_SEP)
-            end = offset + len(value)
-            file_start = offset == 0
-            offset = end + len(_SEP)
-            if file_start and not value.startswith(ENVELOPE):
-                continue  # bytes before the file's first envelope line
-            nl = value.find(b"\n")
-            message = b"" if nl < 0 else value[nl + 1:]
-            if end < size:
-                message += b"\n"  # the line feed consumed by the separator
-            out_path.append(path)
-            out_msg.append(message)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_path, pa.string()), pa.array(out_msg, pa.binary())],
-            names=["file_path", "message"])
-
-
-def read_mbox(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``(file_path, message)`` for every message in the mbox files ``paths``.
-
-    A missing path raises, as Spark's file sources do.  ``file_path`` is the
-    file's URI as Spark reports it.
-    """
-    records = spark.read.text(list(paths), lineSep=SEPARATOR)
-    meta = records.select(
-        F.col("value").cast("binary").alias("value"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_block_length").alias("block_length"),
-        F.col("_metadata.file_size").alias("file_size"),
-    )
-    return meta.mapInArrow(_messages, "file_path string, message binary")
 
+    @classmethod
+    def name(cls) -> str:
+        return "mbox"
+
+    def schema(self) -> str:
+        return "archive_path string, message binary"
 
-def decoded_file_path(uri) -> F.Column:
-    """A file URI as Spark reports it, percent-decoded ('+' kept), with a
-    local ``file:`` scheme removed."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"^file:(?://)?(?=/)", "")
+    def reader(self, schema) -> MboxReader:
+        return MboxReader(json.loads(self.options["files"]), int(self.options["splitBytes"]))
 
 
 def archive_location(root: str, path: str) -> str:
-    """Where the manifest's ``path`` lives below ``root``, in the form that
-    :func:`decoded_file_path` gives."""
+    """Where the manifest's ``path`` lives below ``root``."""
     if "://" in root:
         return root.rstrip("/") + "/" + path.lstrip("/")
     return os.path.abspath(os.path.join(root, path))
@@ -145,18 +160,11 @@ def scan_archives(spark: SparkSession, manifest: DataFrame, root: str,
     distinct archives, ``archive_path`` being the manifest's path.
 
     The list of archive files is brought to the driver, as for any file scan.
-    Names may hold glob characters.  Spark's file sources pass over files whose
-    name starts with '_' or '.', so listing one raises an error.
+    No character in a name has a special meaning. A missing file raises. Ranges
+    are as long as Spark's own (``spark.sql.files.maxPartitionBytes``).
     """
-    names = [r[0] for r in manifest.select(path_col).distinct().collect()]
-    hidden = [p for p in names if p.rsplit("/", 1)[-1].startswith(("_", "."))]
-    if hidden:
-        raise ValueError(f"archives with hidden names can't be scanned; rename them: {sorted(hidden)[:5]}")
-    if not names:
-        return spark.createDataFrame([], "archive_path string, message binary")
-    locations = [(archive_location(root, p), p) for p in names]
-    lookup = spark.createDataFrame(locations, "location string, archive_path string")
-    messages = read_mbox(spark, [re.sub(r"([\\*?{}\[\]])", r"\\\1", p) for p in {p for p, _ in locations}])
-    return (messages.withColumn("location", decoded_file_path(F.col("file_path")))
-            .join(lookup, "location")
-            .select("archive_path", "message"))
+    names = sorted(r[0] for r in manifest.select(path_col).distinct().collect())
+    number, unit = re.match(r"(\d+)\s*([kmgt]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    spark.dataSource.register(MboxSource)
+    return (spark.read.format("mbox").option("files", json.dumps([(n, archive_location(root, n)) for n in names]))
+            .option("splitBytes", int(number) * UNITS[unit]).load())
