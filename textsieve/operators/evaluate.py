@@ -30,11 +30,11 @@ def class_totals(scored: DataFrame, positive: str = "spam", label_col: str = "la
 
 
 def confusion_counts(scored: DataFrame, positive: str = "spam", label_col: str = "label",
-                     predicted_col: str = "predicted_label") -> DataFrame:
-    """One row: ``tp, fn, fp, tn, total`` for ``positive`` against the rest."""
+                     predicted_col: str = "predicted_label", by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each value of ``by``: ``tp, fn, fp, tn, total`` for ``positive`` against the rest."""
     actual = _is(label_col, positive)
     pred = _is(predicted_col, positive)
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.count_if(actual & pred).alias("tp"),
         F.count_if(actual & ~pred).alias("fn"),
         F.count_if(~actual & pred).alias("fp"),

@@ -5,23 +5,27 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions.hashing import with_token_bucket
 from textsieve.functions.normalize import normalize_column
 from textsieve.functions.text import tokens_keep_empty
+from textsieve.operators import calibrate as cal
+from textsieve.operators import class_sums as sums
 from textsieve.operators import corpus as C
 from textsieve.operators import evaluate as ev
 from textsieve.operators import model as M
 from textsieve.operators import verdicts as V
 from textsieve.operators.features import split_number, test_rows, train_rows
-from textsieve.plans.common import holdout, labelled_mail, spam_model
-from textsieve.plans.inbound import scoring_text
+from textsieve.plans.common import holdout, labelled_mail, model_path, spam_model
+from textsieve.plans.inbound import first_texts
 from textsieve.session import read_table, spread, work_path
 
 POSITIVE = "spam"
 FOLDS = 3
+# The settings that tuning compares.
+TUNED = {"num_features": [1500, 15000], "smoothing": [0.00001, 1.0], "model_types": ["multinomial", "bernoulli"]}
 # The date that ends an envelope line, as in 'Mon Jan 5 09:12:33 2026'.
 ENVELOPE_DATE = (r"(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) +(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
                  r" +\d{1,2} +\d{2}:\d{2}:\d{2} +(\d{4})\r?\z")
@@ -71,6 +75,66 @@ def error_driving_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("term_count") * (F.col("other") - F.col("own"))).alias("pull")))
 
 
+def _training_tokens(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The training mail's tokens, each mail with its fold; normalised once and stored."""
+    train = train_rows(labelled_mail(spark, data_dir), "mail_id").select(
+        "label", "text", (split_number("mail_id") % FOLDS).alias("fold"))
+    return _stored(spark, sums.tokenized(train), job)
+
+
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(num_features, smoothing, model_type, n_rows, n_correct, accuracy_pct, rank)``: the
+    classifier's settings, best first, by cross-validation on the training mail.
+
+    The best choice is fitted on all training mail and saved.
+    """
+    found = sums.cross_validate(_training_tokens(spark, data_dir, "tune"), "fold", **TUNED)
+    order = Window.orderBy(F.desc("n_correct"), "num_features", "smoothing", "model_type")  # one row per choice
+    ranked = _stored(spark, found.select(
+        "*", (100.0 * F.try_divide("n_correct", "n_rows")).alias("accuracy_pct"), F.row_number().over(order).alias("rank")), "tuned")
+    best = ranked.where("rank = 1").select(*["num_features", "smoothing", "model_type"]).first()
+    train = train_rows(labelled_mail(spark, data_dir), "mail_id")
+    if best and not train.isEmpty():
+        M.save_model(M.train_classifier(train, **best.asDict()), model_path(spark, data_dir, "tuned"))
+    return ranked
+
+
+def _calibrated(spark: SparkSession, data_dir: str) -> tuple[str, float | None]:
+    """Calibrate the spam classifier and save both; returns their path and the spam share behind them."""
+    held_out = _stored(spark, cal.held_out_log_odds(_training_tokens(spark, data_dir, "calibrate"), "fold", POSITIVE), "held_out")
+    path = model_path(spark, data_dir, "calibrated")
+    cal.save_calibrated(spam_model(spark, data_dir), cal.fit_calibration(held_out, POSITIVE), path)
+    return path, held_out.agg(F.avg((F.col("label") == POSITIVE).cast("int"))).first()[0]
+
+
+def calibrate_spam_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(mail_id, label, log_odds, calibrated_probability)``: held-out mail with spam
+    probabilities that agree with the observed share of spam.
+
+    The calibration is learned on training mail, each mail scored by a model that
+    hasn't seen it, and saved with the classifier.
+    """
+    path, _ = _calibrated(spark, data_dir)
+    return cal.score_calibrated(holdout(spark, data_dir), path, POSITIVE).select(
+        "mail_id", "label", "log_odds", "calibrated_probability")
+
+
+def monthly_inbound_spam_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(month, n_deliveries, n_called_spam, spam_share)``: how much of each month's mail is spam.
+
+    Counting the mail called spam is wrong when the inbox has another share of
+    spam than the training mail. ``spam_share`` allows for that.
+    """
+    path, trained = _calibrated(spark, data_dir)
+    scored = _stored(spark, cal.score_calibrated(first_texts(spark, data_dir, ties=("received_at", "text")).select(
+        F.date_format("received_at", "yyyy-MM").alias("month"), "text"), path, POSITIVE).drop("text"), "inbound_share")
+    counts = scored.groupBy("month").agg(
+        F.count("*").alias("n_deliveries"), F.count_if(F.col("predicted_label") == POSITIVE).alias("n_called_spam"))
+    shares = cal.class_share(scored, "month", trained or 0.0)
+    return counts.join(shares, "month").select(
+        "month", "n_deliveries", "n_called_spam", F.round("share", 4).alias("spam_share"))
+
+
 def _archived_mail(spark: SparkSession, data_dir: str, job: str, **extra: Column) -> DataFrame:
     """The labelled corpus with a further column for each of ``extra``."""
     messages = spread(read_table(spark, data_dir, "mbox_messages").select("archive_path", "byte_offset", "raw"))
@@ -116,21 +180,23 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     month's archived mail, classified by a model of all earlier months.
 
     The first month only trains. Shows how the classifier holds up as mail changes.
+    The models come from the months' sums, so the mail is counted once.
     """
     corpus = _archived_mail(spark, data_dir, "backtest", month=envelope_month(F.col("raw"))).where("month IS NOT NULL")
-    months = corpus.groupBy("month").count().orderBy("month").collect()  # one row per calendar month
-    out = spark.createDataFrame([], "month string, n_train long, tp long, fn long, fp long, tn long, "
-                                    "recall_pct double, false_positive_pct double")
-    n_train = 0
-    for before, month in zip(months, months[1:]):
-        n_train += before["count"]
-        model = M.train_classifier(corpus.where(F.col("month") < month.month))
-        scored = M.predict(model, corpus.where(F.col("month") == month.month))
-        rates = ev.rates_from_counts(ev.confusion_counts(scored, POSITIVE))
-        out = out.unionByName(rates.select(
-            F.lit(month.month).alias("month"), F.lit(n_train).cast("long").alias("n_train"),
-            "tp", "fn", "fp", "tn", "recall_pct", "false_positive_pct"))
-    return out
+    mail = sums.hashed(_stored(spark, sums.tokenized(corpus.select("month", "label", "text")), "backtest"), M.NUM_FEATURES)
+    by_month = sums.sums_by_group(mail, M.NUM_FEATURES, "month")
+    earlier: sums.Sums = {}
+    models, trained = {}, []
+    for month in sorted(by_month):
+        models[month] = [sums.bayes_model(earlier)]
+        if earlier:
+            trained.append((month, sum(c.rows for c in earlier.values())))
+        earlier = sums.add(earlier, by_month[month])
+    scored = sums.score_by_group(mail, models, "month", ["month", "label"], sums.best_class, "string").withColumn(
+        "predicted_label", F.get("found", F.lit(0)))
+    counts = ev.confusion_counts(scored, POSITIVE, by=("month",))
+    return ev.rates_from_counts(counts.join(spark.createDataFrame(trained, "month string, n_train long"), "month")).select(
+        "month", "n_train", "tp", "fn", "fp", "tn", "recall_pct", "false_positive_pct")
 
 
 def retrain_with_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +204,9 @@ def retrain_with_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     after ('new') adding users' verdicts to its training mail, on held-out
     mail of the corpus and of the inbox. The new one is saved."""
     verdicts = V.current_verdicts(V.latest_verdicts(read_table(spark, data_dir, "verdicts")))
-    mail = spread(read_table(spark, data_dir, "inbound_mail").select(
-        "delivery_id", "ingested_at", "body", "content_type"))
-    first = (mail.join(verdicts.select("delivery_id", F.col("verdict").alias("label")), "delivery_id")
-             .select("delivery_id", "label", "ingested_at", scoring_text(extract=True).alias("text"))
-             .groupBy("delivery_id", "label").agg(F.min(F.struct("ingested_at", "text")).alias("first")))
-    feedback = _stored(spark, first.select("delivery_id", "label", "first.text"), "feedback")
+    first = first_texts(spark, data_dir, verdicts.select("delivery_id")).join(
+        verdicts.select("delivery_id", F.col("verdict").alias("label")), "delivery_id")
+    feedback = _stored(spark, first.select("delivery_id", "label", "text"), "feedback")
 
     train = train_rows(labelled_mail(spark, data_dir), "mail_id").select("label", "text").unionByName(
         train_rows(feedback, "delivery_id").select("label", "text"))

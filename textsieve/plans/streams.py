@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from textsieve.operators import class_sums as cs
 from textsieve.operators import verdicts as V
-from textsieve.plans.common import is_missing, spam_model_path
-from textsieve.session import input_tag, read_table, table_path, work_path
+from textsieve.operators.features import train_rows
+from textsieve.operators.model import NUM_FEATURES, save_model
+from textsieve.plans.common import labelled_mail, spam_model_path
+from textsieve.plans.inbound import first_texts
+from textsieve.session import input_tag, is_missing, read_table, table_path, work_path
 from textsieve.streaming import jobs as S
+from textsieve.streaming import learning
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -168,6 +173,34 @@ def stream_verdict_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(JOINED_SCHEMA).parquet(f"{base}/sink")
 
 
+def learn_from_verdict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(label, label_index, bucket, n_rows, term_count, log_prior, log_likelihood)``: the
+    spam classifier, kept current by verdicts as they arrive.
+
+    It starts from the sums of the training mail, which is read only the first
+    time. The updated classifier is saved and scores raw text.
+    """
+    base = _where(spark, data_dir, "verdict_learning", "labelled_mail", "inbound_mail", "verdicts")
+    versions = f"{base}/sums"
+    try:
+        learning.load_sums(spark, f"{versions}/-1")
+    except Exception as error:
+        if not is_missing(error):
+            raise
+        train = train_rows(labelled_mail(spark, data_dir), "mail_id").select("label", "text", F.lit(0).alias("group"))
+        features = cs.hashed(cs.tokenized(train), NUM_FEATURES)
+        learning.save_sums(spark, f"{versions}/-1", cs.sums_by_group(features, NUM_FEATURES, "group").get(0, {}))
+    path = table_path(data_dir, "verdicts")
+    learn = learning.verdict_learner(base, lambda ids: first_texts(spark, data_dir, ids))
+    query = (S.read_stream(spark, path, spark.read.parquet(path).schema).writeStream
+             .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(learn).trigger(availableNow=True).start())
+    S.run_to_end(query)
+    sums = learning.latest_sums(spark, base)
+    if sums:
+        save_model(cs.saveable_model(spark, sums), f"{base}/model")
+    return cs.model_table(spark, sums)
+
+
 def normalize_inbound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(delivery_id, ingested_at, normalized_text)`` appended as mail arrives."""
     base = _where(spark, data_dir, "normalized_inbound", "inbound_mail")
