@@ -121,3 +121,22 @@ def test_files_in_any_order_lose_no_delivery(spark, scratch):
     query.awaitTermination()
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == out.select("id").distinct().count() == 32
+
+
+def test_comments_that_never_close(spark):
+    texts = ["<!-- >" * 40_000, "a<!-- > b" * 3 + "<!-- x", "a<!-- b --> c <!-- > d", "<!-->" * 40_000 + "x"]
+    start = time.time()
+    got = [r[0] for r in spark.createDataFrame(list(enumerate(texts)), "i int, t string").coalesce(1).orderBy("i").select(
+        html_to_text("t")).collect()]
+    assert got == ["", "a ba ba b<!-- x", "a c  d", "x"]
+    assert time.time() - start < 10
+
+
+def test_deeply_nested_multiparts():
+    """A made-up mail with multiparts inside each other, far deeper than Python's stack."""
+    depth = 10_000
+    heads = b"".join(b"Content-Type: multipart/mixed; boundary=b%d\n\n--b%d\n" % (i, i) for i in range(depth))
+    raw = b"From x\n" + heads + b"\ninnermost\n"
+    assert mime.part_inventory(raw) == [(0, depth, None, None, None, 10, False)]
+    assert mime.extract_body(raw, max_depth=None) == ("innermost\n", [])
+    assert mime.extract_body(raw) == ("", [])

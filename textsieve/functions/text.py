@@ -137,12 +137,18 @@ def strip_markup(c: Column) -> Column:
     No tag closes after the last '>', so only the text up to it is searched;
     otherwise each '<' after it would be followed to the end.  An element left
     open there takes the rest of the text with it, which shows by the mark
-    after the searched part being gone.
+    after the searched part being gone.  In the same way no comment closes
+    after the last '-->', so what opens one there is masked and read as a tag.
     """
-    mark = "\x00\x01\x00"
+    mark, opened = "\x00\x01\x00", "<!\x00\x02\x00"
     rest = F.substring_index(c, ">", -1)
     searched = F.substr(c, F.lit(1), F.length(c) - F.length(rest))
-    cleaned = F.regexp_replace(F.concat(searched, F.lit(mark)), F.lit(MARKUP_PATTERN), F.lit(""))
+    open_end = F.substring_index(searched, "-->", -1)
+    masked = F.when(~open_end.contains("<!--"), searched).otherwise(F.concat(
+        F.substr(searched, F.lit(1), F.length(searched) - F.length(open_end)),
+        F.replace(open_end, F.lit("<!--"), F.lit(opened))))
+    cleaned = F.replace(F.regexp_replace(F.concat(masked, F.lit(mark)), F.lit(MARKUP_PATTERN), F.lit("")),
+                        F.lit(opened), F.lit("<!--"))
     return (F.when(~c.contains("<"), c)
             .when(cleaned.endswith(mark), F.concat(
                 F.substr(cleaned, F.lit(1), F.length(cleaned) - len(mark)), rest))
