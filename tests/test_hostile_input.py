@@ -12,7 +12,7 @@ from textsieve.operators import mime
 from textsieve.operators.corpus import mime_structure_profile
 from textsieve.plans import common
 from textsieve.sources import csv_corpus, mbox
-from textsieve.streaming.jobs import first_per_key
+from textsieve.streaming import jobs
 
 
 def test_long_reference_keeps_its_text(spark):
@@ -110,17 +110,17 @@ def test_storage_error_is_not_taken_for_a_missing_model(spark, scratch, monkeypa
 
 
 def test_files_in_any_order_lose_no_delivery(spark, scratch):
-    """Old rows in a later file are kept, as all files are one micro-batch."""
-    for i, hours in enumerate([300, 0, 150]):
+    """Rows far older than all before are kept, whether their file comes in the same run or later."""
+    for i, hours in enumerate([300, 0, 150, 20]):
         spark.range(i * 10, i * 10 + 12).select("id", F.expr(
             f"timestamp '2026-01-01' + make_interval(0,0,0,0,{hours}) + make_interval(0,0,0,0,0,0,id)").alias("at")
         ).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-    stream = spark.readStream.schema("id long, at timestamp").parquet(f"{scratch}/in")
-    query = (first_per_key(stream, "id", "at").writeStream.format("parquet").trigger(availableNow=True)
-             .option("checkpointLocation", f"{scratch}/state").start(f"{scratch}/out"))
-    query.awaitTermination()
-    out = spark.read.parquet(f"{scratch}/out")
-    assert out.count() == out.select("id").distinct().count() == 32
+        if i:
+            stream = spark.readStream.schema("id long, at timestamp").parquet(f"{scratch}/in")
+            write = jobs.first_rows_writer(f"{scratch}/out", "id", "at", retention_hours=1000)
+            jobs.run_to_end(jobs.start_batches(stream, write, f"{scratch}/state"))
+    out = spark.read.parquet(f"{scratch}/out/batch-*")
+    assert out.count() == out.select("id").distinct().count() == 42
 
 
 def test_comments_that_never_close(spark):

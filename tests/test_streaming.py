@@ -29,16 +29,16 @@ def test_first_copy_wins_and_restart_repeats_nothing(spark, scratch):
                         (3, T0 + 2 * h, "c")], "b1")
     _write(spark, src, [(3, T0 + 5 * h, "late copy"), (4, T0 + 6 * h, "d")], "b2")
     sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
-    q = S.start_append(S.first_per_key(_files_stream(spark, src), "delivery_id", "ingested_at"), sink, ck)
+    q = S.start_batches(_files_stream(spark, src), S.first_rows_writer(sink, "delivery_id", "ingested_at"), ck)
     S.run_to_end(q)
-    first = {r.delivery_id: r.body for r in spark.read.parquet(sink).collect()}
+    first = {r.delivery_id: r.body for r in spark.read.parquet(f"{sink}/batch-*").collect()}
     assert first == {1: "a", 2: "first", 3: "c", 4: "d"}
     # More mail arrives; the restarted query resumes from its checkpoint.
     _write(spark, src, [(4, T0 + 7 * h, "dup"), (5, T0 + 8 * h, "e"),
                         (1, T0 + 200 * h, "long after")], "b3")
-    q = S.start_append(S.first_per_key(_files_stream(spark, src), "delivery_id", "ingested_at"), sink, ck)
+    q = S.start_batches(_files_stream(spark, src), S.first_rows_writer(sink, "delivery_id", "ingested_at"), ck)
     S.run_to_end(q)
-    rows = [(r.delivery_id, r.body) for r in spark.read.parquet(sink).collect()]
+    rows = [(r.delivery_id, r.body) for r in spark.read.parquet(f"{sink}/batch-*").collect()]
     ids = [d for d, _ in rows]
     assert sorted(set(ids)) == [1, 2, 3, 4, 5]
     # Nothing repeated; delivery 1, re-sent after its 72 hours, may be again.

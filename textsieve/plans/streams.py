@@ -17,7 +17,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
 from textsieve.operators import class_sums as cs
 from textsieve.operators import verdicts as V
 from textsieve.operators.features import train_rows
-from textsieve.operators.model import NUM_FEATURES, save_model
+from textsieve.operators.model import NUM_FEATURES, load_model, save_model
 from textsieve.plans.common import labelled_mail, spam_model_path
 from textsieve.plans.inbound import first_texts
 from textsieve.session import input_tag, is_missing, read_table, table_path, work_path
@@ -82,10 +82,13 @@ def run_first_delivery_scoring(spark: SparkSession, data_dir: str) -> str:
     path = spam_model_path(spark, data_dir)
     stream = _inbound_stream(spark, data_dir).select(
         "delivery_id", "account_id", "received_at", "ingested_at", "body")
-    first = S.first_per_key(stream, "delivery_id", "ingested_at")
-    scored = S.score_stream_from_path(_scoring_input(first).drop("body"), path)
-    out = scored.select(*[f.name for f in SCORED_SCHEMA.fields])
-    S.run_to_end(S.start_append(out, f"{base}/sink", f"{base}/checkpoint"))
+    model = load_model(path)
+
+    def score(first: DataFrame) -> DataFrame:
+        return S.score_stream(_scoring_input(first).drop("body"), model).select(*SCORED_SCHEMA.names)
+
+    write = S.first_rows_writer(f"{base}/sink", "delivery_id", "ingested_at", score)
+    S.run_to_end(S.start_batches(stream, write, f"{base}/checkpoint"))
     return f"{base}/sink"
 
 
@@ -93,7 +96,7 @@ def score_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(delivery_id, ingested_at, predicted_label, probability)``: each
     delivery scored once, from its earliest-ingested row."""
     sink = run_first_delivery_scoring(spark, data_dir)
-    return spark.read.schema(SCORED_SCHEMA).parquet(sink).select(
+    return S.written_rows(spark, sink, SCORED_SCHEMA).select(
         "delivery_id", "ingested_at", "predicted_label", "probability")
 
 
@@ -103,7 +106,7 @@ def hourly_class_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     hours are included) and kept current in a change log."""
     sink = run_first_delivery_scoring(spark, data_dir)
     base = _where(spark, data_dir, "hourly_counts", "inbound_mail", "labelled_mail")
-    scored = S.read_stream(spark, sink, SCORED_SCHEMA)
+    scored = S.read_stream(spark, f"{sink}/batch-*", SCORED_SCHEMA)
     counts = S.hourly_counts(scored)
     query = (counts.writeStream.outputMode("update")
              .option("checkpointLocation", f"{base}/checkpoint")
@@ -115,7 +118,7 @@ def hourly_class_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_spam_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(account_id, n_deliveries, n_spam, spam_share)`` over scored deliveries."""
-    scored = spark.read.schema(SCORED_SCHEMA).parquet(run_first_delivery_scoring(spark, data_dir))
+    scored = S.written_rows(spark, run_first_delivery_scoring(spark, data_dir), SCORED_SCHEMA)
     agg = scored.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.count_if(F.col("predicted_label") == "spam").alias("n_spam"))
@@ -153,7 +156,7 @@ def _next_version(spark: SparkSession, table: str) -> int:
 def inbound_verdict_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(actual_label, predicted_label, n)``: stream predictions against the
     users' current verdicts (withdrawn or conflicting ones left out)."""
-    scored = spark.read.schema(SCORED_SCHEMA).parquet(run_first_delivery_scoring(spark, data_dir))
+    scored = S.written_rows(spark, run_first_delivery_scoring(spark, data_dir), SCORED_SCHEMA)
     current = V.current_verdicts(V.latest_verdicts(read_table(spark, data_dir, "verdicts")))
     pairs = scored.select("delivery_id", "predicted_label").join(
         current.select("delivery_id", F.col("verdict").alias("actual_label")), "delivery_id")
@@ -167,7 +170,7 @@ def stream_verdict_join(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _where(spark, data_dir, "verdict_join", "inbound_mail", "labelled_mail", "verdicts")
     vpath = table_path(data_dir, "verdicts")
     verdicts = S.read_stream(spark, vpath, spark.read.parquet(vpath).schema)
-    deliveries = S.read_stream(spark, sink, SCORED_SCHEMA)
+    deliveries = S.read_stream(spark, f"{sink}/batch-*", SCORED_SCHEMA)
     joined = S.join_verdicts(verdicts, deliveries)
     S.run_to_end(S.start_append(joined, f"{base}/sink", f"{base}/checkpoint"))
     return spark.read.schema(JOINED_SCHEMA).parquet(f"{base}/sink")
@@ -192,9 +195,7 @@ def learn_from_verdict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         learning.save_sums(spark, f"{versions}/-1", cs.sums_by_group(features, NUM_FEATURES, "group").get(0, {}))
     path = table_path(data_dir, "verdicts")
     learn = learning.verdict_learner(base, lambda ids: first_texts(spark, data_dir, ids))
-    query = (S.read_stream(spark, path, spark.read.parquet(path).schema).writeStream
-             .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(learn).trigger(availableNow=True).start())
-    S.run_to_end(query)
+    S.run_to_end(S.start_batches(S.read_stream(spark, path, spark.read.parquet(path).schema), learn, f"{base}/checkpoint"))
     sums = learning.latest_sums(spark, base)
     if sums:
         save_model(cs.saveable_model(spark, sums), f"{base}/model")

@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout of models, checkpoints and sinks below the shared
 # folder; raised when a change would make earlier checkpoints unusable, so
 # jobs then start afresh instead of resuming them.
-LAYOUT_VERSION = "textsieve-v3"
+LAYOUT_VERSION = "textsieve-v4"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

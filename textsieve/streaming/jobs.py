@@ -1,22 +1,19 @@
 """Structured Streaming jobs: score, de-duplicate, count and join arriving mail.
 
-All sinks are append-only Parquet file sinks or change logs written from
-``foreachBatch``; every query has a checkpoint, so a restarted query resumes
-where it stopped without losing or repeating rows.  State is bounded by
-watermarks: de-duplication keeps a delivery for 72 hours of event time, the
-hourly counts accept rows up to 72 hours late, and the verdict join keeps
+All sinks are append-only Parquet file sinks, or folders and change logs written
+from ``foreachBatch``; every query has a checkpoint, so a restarted query resumes
+where it stopped without losing or repeating rows.  De-duplication looks up what
+it has written within 72 hours of event time.  Watermarks bound all other state:
+the hourly counts accept rows up to 72 hours late, and the verdict join keeps
 rows for the 7-day join window.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,13 +23,7 @@ from pyspark.sql.types import StructType
 from textsieve.functions.normalize import normalize_column
 from textsieve.operators import model as M
 
-# Python workers run this module's functions; ship them by value so that
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# De-duplication keeps a key for this long after its first row, in event time:
-# the watermark delay is half of it, because a key expires once the watermark
-# passes its first time plus the delay.
+# Copies of a row are told by this much event time at most.
 DEDUP_RETENTION_HOURS = 72
 LATE_ROWS = "72 hours"
 JOIN_WINDOW = "7 days"
@@ -95,47 +86,38 @@ def normalize_stream(stream: DataFrame, text_col: str, out_col: str = "normalize
 
 # --------------------------------------------------------- de-duplication
 
-def _earliest_per_key(key: str, time_col: str):
-    """Per partition: each key's earliest row.  Batches are folded into the
-    winners whenever as many rows wait as there are winners, so the work grows
-    with the rows and memory holds about two rows per key."""
-    def fold(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        return (pd.concat(frames, ignore_index=True).sort_values([key, time_col], kind="stable")
-                .drop_duplicates(key, keep="first"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, waiting = [], 0
-        for batch in filter(len, batches):
-            held.append(batch)
-            waiting += len(batch)
-            if waiting >= max(10_000, len(held[0])):
-                held, waiting = [fold(held)], 0
-        if held:
-            yield fold(held)
-    return run
-
-
-def first_per_key(stream: DataFrame, key: str, time_col: str,
-                  retention_hours: int = DEDUP_RETENTION_HOURS) -> DataFrame:
-    """Keep each key's earliest row (by ``time_col``); later copies give nothing.
-
-    Within a micro-batch, rows are grouped by key and the earliest kept (a
-    per-partition pandas step after a shuffle on the key, since streams
-    cannot be sorted); across batches the built-in de-duplication keeps the
-    key in state until ``retention_hours`` of event time have passed.  The
-    pandas step holds the distinct keys of one task's share of a micro-batch.
-    Rows older than the watermark are dropped, so micro-batches must follow
-    ``time_col`` to within half the retention.
+def first_rows_writer(sink: str, key: str, time_col: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                      retention_hours: int = DEDUP_RETENTION_HOURS) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending each key's earliest row (by ``time_col``) to ``sink``.
+
+    A copy of a row that an earlier batch has written gives nothing if their
+    times are at most ``retention_hours`` apart.  What has been written serves
+    as the state, so a file that arrives late loses no row, however old its rows
+    are.  ``finish`` turns the chosen rows into those to write, which must keep
+    ``key`` and ``time_col``.  Each batch has a folder of its own, which a
+    repeated attempt replaces; read them with :func:`written_rows`.
     """
-    delay = f"{retention_hours * 30} minutes"  # half the retention
-    earliest = _earliest_per_key(key, time_col)
-    # Copies are first folded within each input partition, so a delivery
-    # sent many times reaches the shuffle at most once per partition.
-    return (stream.mapInPandas(earliest, stream.schema)
-            .repartition(key)
-            .mapInPandas(earliest, stream.schema)
-            .withWatermark(time_col, delay)
-            .dropDuplicatesWithinWatermark([key]))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rest = [c for c in batch.columns if c not in (key, time_col)]
+        rows = batch.groupBy(key).agg(F.min(F.struct(time_col, *rest)).alias("first")).select(key, "first.*")
+        if batch_id:
+            known = batch.sparkSession.read.parquet(*[f"{sink}/batch-{i}" for i in range(batch_id)]).select(
+                F.col(key).alias("__known"), F.col(time_col).alias("__at"))
+            apart = F.expr(f"INTERVAL {retention_hours} HOURS")
+            rows = rows.join(known, (F.col(key) == F.col("__known")) & F.col(time_col).between(
+                F.col("__at") - apart, F.col("__at") + apart), "left_anti")
+        finish(rows).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id}")
+    return write
+
+
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hand what has arrived to a ``foreachBatch`` function."""
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+
+
+def written_rows(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """All rows that batches have written to ``sink``."""
+    return spark.read.schema(schema).parquet(f"{sink}/batch-*")
 
 
 # ------------------------------------------------------ change-log sinks
