@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,3 +135,24 @@ def threshold_curve(scored: DataFrame, probability_col: str, positive: str = "sp
     tp, fn, fp, tn = (F.col(c) for c in ("tp", "fn", "fp", "tn"))
     return curve.select("*", _pct(tp, tp + fn).alias("recall_pct"), _pct(tp, tp + fp).alias("precision_pct"),
                         _pct(fp, fp + tn).alias("false_positive_pct"))
+
+
+def rate_intervals(scored: DataFrame, positive: str = "spam", draws: int = 20_000, seed: int = 42) -> DataFrame:
+    """``(rate, value_pct, low_pct, high_pct)``: each rate with its 95 percent bootstrap interval.
+
+    In a Poisson bootstrap each row counts a Poisson number of times with mean 1,
+    so each of the four counts is Poisson with itself as the mean. They are drawn
+    as such: the work doesn't grow with the rows, and their order doesn't matter.
+    Draws that leave a rate undefined don't count.
+    """
+    counts = confusion_counts(scored, positive).first()
+    cells = np.random.default_rng(seed).poisson([counts.tp, counts.fn, counts.fp, counts.tn], (draws, 4))
+    table = pd.DataFrame(cells, columns=["tp", "fn", "fp", "tn"]).assign(total=cells.sum(1), drawn=True)
+    table.loc[draws] = [*counts, False]
+    rates = rates_from_counts(scored.sparkSession.createDataFrame(table))
+    return rates.select("drawn", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rate"), F.col(name).alias("pct")) for name in RATE_COLUMNS]))).groupBy("rate").agg(
+        F.max(F.when(~F.col("drawn"), F.col("pct"))).alias("value_pct"),
+        F.percentile(F.when(F.col("drawn"), F.col("pct")), F.lit(0.025)).alias("low_pct"),
+        F.percentile(F.when(F.col("drawn"), F.col("pct")), F.lit(0.975)).alias("high_pct")).select(
+        "rate", "value_pct", *[F.when(F.col("value_pct").isNotNull(), F.col(c)).alias(c) for c in ("low_pct", "high_pct")])

@@ -55,6 +55,12 @@ def classification_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.classification_rates(_holdout_scored(spark, data_dir), POSITIVE)
 
 
+def holdout_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(rate, value_pct, low_pct, high_pct)``: the hold-out rates with 95 percent
+    intervals, to tell a real change of the classifier from chance."""
+    return ev.rate_intervals(_holdout_scored(spark, data_dir), POSITIVE)
+
+
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-row report: predicted spam and other, with rounded rates."""
     return ev.evaluation_report(_holdout_scored(spark, data_dir), POSITIVE)

@@ -22,7 +22,7 @@ from textsieve.plans.common import labelled_mail, spam_model_path
 from textsieve.plans.inbound import first_texts
 from textsieve.session import input_tag, is_missing, read_table, table_path, work_path
 from textsieve.streaming import jobs as S
-from textsieve.streaming import learning
+from textsieve.streaming import learning, waves
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -125,6 +125,18 @@ def account_spam_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("spam_share", F.col("n_spam") / F.col("n_deliveries"))
 
 
+def account_spam_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(account_id, first_at, last_at, n_spam)``: runs of spam per account with at most
+    24 hours between neighbours, kept current as mail arrives.  Long or dense ones show
+    accounts under attack."""
+    sink = run_first_delivery_scoring(spark, data_dir)
+    base = _where(spark, data_dir, "spam_waves", "inbound_mail", "labelled_mail")
+    spam = S.read_stream(spark, f"{sink}/batch-*", SCORED_SCHEMA).where("predicted_label = 'spam'").select(
+        "account_id", F.col("received_at").alias("at"))
+    S.run_to_end(S.start_batches(spam, waves.wave_writer(base), f"{base}/checkpoint"))
+    return waves.all_waves(spark, base).withColumnRenamed("n", "n_spam")
+
+
 def latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(delivery_id, verdict, decided_at, conflict, n_verdicts)``: the
     current verdict per delivery, upserted into the current-verdict table
