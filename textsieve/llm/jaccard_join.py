@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.components import connected_components
@@ -181,6 +181,24 @@ def _similar_pairs(pairs: DataFrame, found: DataFrame, texts: DataFrame,
             .where(F.pandas_udf(check, "boolean")("items_a", "items_b")).select("a", "b").checkpoint())
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number for each row, the same whenever they are read.
+
+    Rows of Parquet files are numbered by file and place in it, so the number
+    doesn't depend on how files are split among the cores there are. Checkpoints
+    keep their partitions, so there the number in the partition serves.
+    """
+    if not docs.inputFiles():
+        return docs.withColumn(name, F.monotonically_increasing_id())
+    files = docs.select(F.col("_metadata.file_path").alias("__file")).distinct().select(
+        "__file", F.row_number().over(Window.orderBy("__file")).cast("long").alias("__number")).checkpoint()
+    if files.count() <= BROADCAST_ROWS:
+        files = F.broadcast(files)
+    places = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    return places.join(files, "__file").withColumn(name, F.shiftleft("__number", 40) + F.col("__place")).drop(
+        "__file", "__number", "__place")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar shingle sets.
@@ -189,17 +207,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``percent`` / 100. Returns one row per row of ``docs``: ``id_col``,
     ``n_shingles`` (size of its set), ``component_id`` (the smallest id that is
     reachable by links, its own included) and ``first_copy`` (true for one row
-    of each component, one with the smallest id) and ``row``, the row's
-    ``monotonically_increasing_id()`` in ``docs``. As ``docs`` is read several
-    times, it must be a stored table or a checkpoint. A document without words has
+    of each component, one with the smallest id) and ``row``, the row's number by
+    :func:`numbered`. As ``docs`` is read several times, it must be a stored
+    Parquet table or a checkpoint. A document without words has
     an empty set, is linked with nothing and is its own first copy. Repeated
     rows are copies like any others. A null id counts only if its component
     has no other.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                        F.col(text_col).alias("text"))
+    texts = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "row")
     orders = GlobalOrders(spark.sparkContext.broadcast(frequent_shingles(texts, size)), percent)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -264,11 +281,13 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Takes what :func:`similar_documents` takes; all columns stay as they are.
     """
     groups = similar_documents(docs, id_col, text_col, size, percent)
-    dropped = groups.where(~F.col("first_copy")).select(F.col("row").alias("_row")).checkpoint()
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    dropped = groups.where(~F.col("first_copy")).select(F.col("row").alias(name)).checkpoint()
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(
-        dropped, "_row", "left_anti").drop("_row")
+    return numbered(docs, name).join(dropped, name, "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
