@@ -9,6 +9,7 @@ stops the read.
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +27,23 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*groups), DIGITS32, BASE32)
 
 
+def record_id(page: Column) -> Column:
+    """The id of a page's record, made from the page's id."""
+    hexed = F.md5(F.coalesce(page.cast("string"), F.lit("")).cast("binary"))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
+        hexed, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
+
+
 def _header(record_type: Column, url: Column, page: Column, digest: Column, size: Column,
-            refers_to: Column) -> Column:
+            refers_to: Column, date: str) -> Column:
     """The exact bytes of a record's header, up to and with the empty line."""
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
-    def record_id(key: Column) -> Column:
-        hexed = F.md5(key.cast("string").cast("binary"))
-        return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(
-            hexed, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
-
     revisit = record_type == "revisit"
     return F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", record_type),
-        line("WARC-Record-ID", record_id(F.coalesce(page.cast("string"), F.lit("")))),
+        line("WARC-Record-ID", record_id(page)), line("WARC-Date", F.lit(date)),
         # A line break in an address would end the header line.
         F.coalesce(line("WARC-Target-URI", F.regexp_replace(url, r"[\r\n]", "")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
@@ -54,7 +57,7 @@ def _header(record_type: Column, url: Column, page: Column, digest: Column, size
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                  html_col: str = "html", min_revisit_bytes: int = 0) -> None:
+                  html_col: str = "html", min_revisit_bytes: int = 0, date: datetime | None = None) -> None:
     """Write a record for each page into the folder ``path``, which must be new.
 
     ``payloads`` holds each distinct payload once, ``records`` the headers. Of
@@ -63,8 +66,10 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     payloads are all responses. A null page text is an empty payload. Rows
     that repeat the smallest id are responses too, and so are rows without an
     id if none of their payload's rows has one; other rows without an id are
-    revisits. A null address leaves out its header line.
+    revisits. A null address leaves out its header line. ``date`` is when the
+    pages were fetched, by default now.
     """
+    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"),
                         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
     keyed = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
@@ -82,31 +87,49 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     refers_to = F.when(revisit, F.col("first_page"))
     found.select(
         "page", "digest", kind.alias("record_type"), refers_to.alias("refers_to"),
-        _header(kind, F.col("url"), F.col("page"), F.col("sha1"), F.col("size"), refers_to).alias("header"),
+        _header(kind, F.col("url"), F.col("page"), F.col("sha1"), F.col("size"), refers_to, stamp).alias("header"),
     ).write.parquet(f"{path}/records")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records of an archive with their full payloads.
+def record_bytes(record_type: Column, header: Column, payload: Column) -> Column:
+    """A record as it stands in a WARC file; a revisit has no payload of its own."""
+    body = F.when(record_type == "revisit", F.lit(b"")).otherwise(payload)
+    return F.concat(header, body, F.lit(b"\r\n\r\n"))
 
-    Returns ``page``, ``record_type``, ``refers_to``, ``header``, ``payload``,
-    ``payload_bytes`` and ``payload_digest`` (base32 SHA-1). Size and digests
-    are taken from the stored bytes, once per distinct payload; a payload
-    that doesn't have the digest it is stored under raises an error.
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All records of an archive, put together again.
+
+    Returns ``page``, ``record`` (the record as it stands in a WARC file),
+    ``payload`` (also that of the page which a revisit refers to), and what the
+    record's bytes say: ``record_type``, ``payload_bytes``, ``payload_digest``
+    (base32 SHA-1) and ``refers_to``. An error is raised for a payload that
+    doesn't have the digest it is stored under, and for a record whose header
+    doesn't fit its payload or the page it refers to.
     """
     intact = F.unhex(F.sha2("payload", 256)) == F.col("digest")
     payloads = spark.read.parquet(f"{path}/payloads").select(
         F.when(intact, F.col("digest")).otherwise(
             F.raise_error(F.lit("a stored payload doesn't match its digest")).cast("binary")).alias("digest"),
-        "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"))
-    return spark.read.parquet(f"{path}/records").join(payloads, "digest").drop("digest")
-
-
-def record_bytes(record_type: Column, header: Column, payload: Column) -> Column:
-    """A record as it stands in a WARC file; a revisit has no payload of its own."""
-    body = F.when(record_type == "revisit", F.lit(b"")).otherwise(payload)
-    return F.concat(header, body, F.lit(b"\r\n\r\n"))
+        "payload", base32_sha1(F.col("payload")).alias("sha1"))
+    records = spark.read.parquet(f"{path}/records").join(payloads, "digest").withColumn(
+        "record", record_bytes(F.col("record_type"), F.col("header"), F.col("payload")))
+
+    head = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    body_bytes = F.octet_length("record") - F.octet_length(head) - 8
+
+    def field(name: str) -> Column:
+        return F.nullif(F.regexp_extract(head, rf"\r\n{name}: ([^\r]*)", 1), F.lit(""))
+
+    revisit = field("WARC-Type") == "revisit"
+    fits = ((field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), F.col("sha1")))
+            & (field("Content-Length").cast("long") == body_bytes)
+            & (revisit | (body_bytes == F.octet_length("payload")))
+            & field("WARC-Refers-To").eqNullSafe(F.when(revisit, record_id(F.col("refers_to")))))
+    kind = F.when(fits, field("WARC-Type")).otherwise(F.raise_error(F.lit("a record's header doesn't fit it")).cast("string"))
+    return records.select(
+        "page", "record", "payload", kind.alias("record_type"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.substr(field("WARC-Payload-Digest"), F.lit(6)).alias("payload_digest"), "refers_to")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
