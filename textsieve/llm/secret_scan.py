@@ -39,6 +39,8 @@ ALPHABET = LOWER + "A0_"
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 # The shortest string or part of one that is judged by the models.
 SHORTEST = 20
+# Character pairs that the model of random strings starts from.
+DRAWS = 1000
 
 
 @dataclass(frozen=True)
@@ -121,8 +123,9 @@ def train_random_string_model(samples: DataFrame, token_col: str = "token",
 
     Strings of one character, null strings and null labels are ignored. Both
     models start from pseudo-counts: the random one from draws of letters and
-    digits with equal chances, so that few or no labelled secrets still give
-    a usable model, the ordinary one from one count for each pair.
+    digits with equal chances, the ordinary one from one count for each pair.
+    Labelled secrets weigh no more than those draws, however many there are, as
+    most can be of one form, such as hex digits.
     """
     symbols = _symbols(F.col(token_col))
     pairs = samples.where(F.col(secret_col).isNotNull() & (F.length(token_col) > 1)).select(
@@ -132,11 +135,13 @@ def train_random_string_model(samples: DataFrame, token_col: str = "token",
               pairs.groupBy("secret", "pair").agg(F.count("*").alias("n")).collect()}
     share = {c: 1 / 63 for c in LOWER} | {"A": 26 / 63, "0": 10 / 63, "_": 1 / 63}
 
+    weight = min(1.0, DRAWS / max(1, sum(n for (secret, _), n in counts.items() if secret)))
+
     def logs(secret: bool) -> list[float]:
         out = []
         for a in ALPHABET:
-            row = [counts.get((secret, a + b), 0) + (1000 * share[a] * share[b] if secret else 1)
-                   for b in ALPHABET]
+            row = [weight * counts.get((True, a + b), 0) + DRAWS * share[a] * share[b] if secret
+                   else counts.get((False, a + b), 0) + 1 for b in ALPHABET]
             out += [math.log(x / sum(row)) for x in row]
         return out
 
