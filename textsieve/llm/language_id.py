@@ -6,8 +6,7 @@ language whose dictionary gives the fewest bytes in all wins. Blocks keep the
 dictionary in reach of the compressor, also within long texts. A text whose
 second-best language is almost as good is marked as rejected.
 
-Only the dictionaries travel: at most ``max_languages`` times
-``dictionary_bytes``. Classification runs where the text is read.
+Only the dictionaries travel, ``TOTAL_BYTES`` at most. Classification runs where the text is read.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from textsieve.session import read_table
 
 NO_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
+# All dictionaries together; the more languages there are, the smaller each is.
+TOTAL_BYTES = 1 << 24
 
 
 def letters(text: str | None) -> bytes:
@@ -35,22 +36,22 @@ def letters(text: str | None) -> bytes:
 
 def train_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        dictionary_bytes: int = 1 << 16, samples: int = 200,
-                       pieces: int = 8, max_languages: int = 200) -> dict[str, bytes]:
+                       pieces: int = 8) -> dict[str, bytes]:
     """One raw-content dictionary per language, from labelled texts.
 
     The fit is bounded: a language's dictionary holds at most
     ``dictionary_bytes``, taken in ``pieces`` short pieces from each of about
     ``samples`` documents drawn at random over the whole table. Pieces are short
     so that a passage which documents of many languages quote can't match for
-    long. Of more than ``max_languages`` labels the most frequent are learned.
-    Rows without a label or a text are ignored; without any labelled row
+    long. Every label is learned. Rows without a label or a text are ignored; without any labelled row
     nothing is learned.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & (F.col(text_col) != "")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    dictionary_bytes = min(dictionary_bytes, TOTAL_BYTES // max(1, len(counts)))
     chosen = labelled.sampleBy("lang", {r.lang: min(1.0, samples / r["count"]) for r in counts}, seed=7)
-    size = dictionary_bytes // (samples * pieces)
+    size = max(1, dictionary_bytes // (samples * pieces))
     step = F.greatest(F.floor(F.length("text") / pieces), F.lit(size)).cast("int")
     cut = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substr("text", i * step + 1, F.lit(size)))
     out: dict[str, dict[bytes, None]] = {r.lang: {} for r in counts}
