@@ -94,20 +94,48 @@ def test_archive_round_trip(spark, scratch):
              (9, "http://b", "x" * 100_000)]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a")
     assert spark.read.parquet(f"{scratch}/a/payloads").count() == 3
-    read = warc.read_archive(spark, f"{scratch}/a").withColumn(
-        "record", warc.record_bytes(F.col("record_type"), F.col("header"), F.col("payload")))
-    got = {r.page: r for r in read.collect()}
+    got = {r.page: r for r in warc.read_archive(spark, f"{scratch}/a").collect()}
     for page, _, html in pages:
         data = (html or "").encode()
         assert bytes(got[page].payload) == data and got[page].payload_bytes == len(data)
         assert got[page].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         head, _, body = bytes(got[page].record).partition(b"\r\n\r\n")
-        assert b"\r\nX: y" not in head
+        assert b"\r\nX: y" not in head and b"\r\nWARC-Date: 20" in head
         assert body == (b"" if got[page].record_type == "revisit" else data) + b"\r\n\r\n"
     assert {p: (r.record_type, r.refers_to) for p, r in got.items()} == {
         1: ("response", None), 3: ("revisit", 1), 2: ("response", None), 5: ("revisit", 2), 9: ("response", None)}
 
 
+def test_damaged_archives_are_noticed(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "<p>"), (2, "u", "<p>")], "page_id long, url string, html string")
+    for i, (table, column, value) in enumerate([
+            ("payloads", "payload", F.lit(b"<q>")), ("records", "refers_to", F.lit(7).cast("long")),
+            ("records", "header", F.expr("cast(replace(cast(header as string), 'Length: 3', 'Length: 2') as binary)"))]):
+        path = f"{scratch}/{i}"
+        warc.write_archive(pages, path)
+        damaged = spark.read.parquet(f"{path}/{table}").withColumn(column, value).checkpoint()
+        damaged.write.mode("overwrite").parquet(f"{path}/{table}")
+        with pytest.raises(Exception, match="doesn't"):
+            warc.read_archive(spark, path).collect()
+
+
+def test_similar_documents_when_the_cores_change(spark, scratch):
+    """Files are split otherwise halfway, as when executors come and go."""
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(words[i // 2 * 9:i // 2 * 9 + 30])) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    numbers = []
+    for size in ("1k", "100m"):
+        spark.conf.set("spark.sql.files.openCostInBytes", size)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m" if size == "1k" else "4k")
+        numbers.append({r.doc_id: r.row for r in jaccard_join.numbered(docs, "row").collect()})
+    for key in ("openCostInBytes", "maxPartitionBytes"):
+        spark.conf.unset(f"spark.sql.files.{key}")
+    assert numbers[0] == numbers[1] and len(set(numbers[0].values())) == 600
+    assert jaccard_join.drop_similar(docs.withColumn("row", F.lit(1))).agg(F.sum("row"), F.count("*")).first() == (300, 300)
+
+
 def test_languages_are_told_apart(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     train, test = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")

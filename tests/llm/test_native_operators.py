@@ -4,6 +4,7 @@ All texts, addresses and secrets below are made up for the tests.
 """
 
 import collections
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -130,3 +131,28 @@ def test_empty_tables(spark):
     assert quality.clean_lines(none).count() == licenses.scan_licenses(none).count() == 0
     model = secret_scan.train_random_string_model(secret_scan.labelled_strings(none))
     assert secret_scan.scan_secrets(none, model).count() == url_reputation.filter_urls(none).count() == 0
+
+
+def test_prose_of_any_script_is_kept(spark):
+    """Made-up prose of distinct words, with the sentence marks of its script."""
+    rows = []
+    for mark, first in (("۔", 0x0627), ("።", 0x1200), ("։", 0x0561), ("။", 0x1000), (".", 0x61)):
+        words = [chr(first + i % 20) + chr(first + i // 20) for i in range(150)]
+        rows.append((mark, " ".join(w + (mark if i % 15 == 14 else "") for i, w in enumerate(words))))
+    rows.append(("", rows[-1][1].replace(".", "")))
+    kept = {r.mark: r.kept for r in quality.clean_lines(spark.createDataFrame(rows, "mark string, text string")).collect()}
+    assert not kept.pop("") and all(kept.values())
+
+
+def test_many_hex_samples_hide_no_token(spark):
+    """Random tokens made up for the test are found however many hex strings the model has seen."""
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    tokens = spark.createDataFrame([("x " + "".join(rng.choices(letters, k=24)) + " y",) for _ in range(200)], "text string")
+    for n in (10, 20_000):
+        samples = spark.createDataFrame(
+            [("".join(rng.choices("0123456789abcdef", k=32)), True) for _ in range(n)]
+            + [(w, False) for w in "getElementById some_function_name international configuration".split()] * 50,
+            "token string, is_secret boolean")
+        found = secret_scan.scan_secrets(tokens, secret_scan.train_random_string_model(samples))
+        assert found.where("size(secrets) > 0").count() >= 190

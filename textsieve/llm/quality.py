@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 # Phrases of page furniture; a short line that holds one isn't prose.
 BOILERPLATE = (r"(?i)\b(?:all rights reserved|privacy policy|cookie policy|terms of (?:use|service)"
                r"|enable javascript|accept (?:all )?cookies|subscribe to our newsletter|skip to (?:main )?content)\b")
+# Punctuation of any script, but none of the signs that stand in codes and addresses.
+SENTENCE_MARK = r"""[\p{Po}&&[^"#%&'*/@\\]]"""
 
 
 def repeated_words(tokens: Column, window: int = 3) -> Column:
@@ -71,7 +73,7 @@ def line_fails(line: Column) -> Column:
                 | (F.regexp_count(line, F.lit(r"[#*$%&|<>]")) * 20 > size)
                 | (F.regexp_count(line, F.lit("!!")) * 4 > n)
                 | ((n >= 20) & (F.size(F.array_distinct(w)) * 4 < n))
-                | ((n >= 20) & ~line.rlike(r"[.!?:;,…。！？؟।]"))
+                | ((n >= 20) & ~line.rlike(SENTENCE_MARK))
                 | ((n < 30) & line.rlike(BOILERPLATE)))
 
     return let(words(line), lambda w: (F.size(w) > 0) & judge(w))
