@@ -32,7 +32,7 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Short documents are judged by their lines too, not dropped for their length.
     """
-    kept = clean_lines(docs, min_words=3).where("kept")
+    kept = clean_lines(docs, min_words=1).where("kept")
     return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
         docs.columns)
 
