@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.components import connected_components
+from textsieve.llm.steps import freed_shuffles
 from textsieve.session import read_table, shared_dir
 
 # One odd multiplier for each word of a shingle, and one for each order.
@@ -214,6 +215,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows are copies like any others. A null id counts only if its component
     has no other.
     """
+    with freed_shuffles(docs.sparkSession):
+        return _similar_documents(docs, id_col, text_col, size, percent)
+
+
+def _similar_documents(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """What :func:`similar_documents` returns. Each step ends in a checkpoint."""
     spark = docs.sparkSession
     shared_dir(spark)
     texts = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "row")

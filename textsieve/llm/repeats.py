@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from textsieve.llm.steps import freed_shuffles
 from textsieve.session import read_table, work_path
 
 # Bytes of a text that are searched at a time.
@@ -157,15 +158,10 @@ class SuffixArrays:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` written below ``path`` and read again; shuffle files that led to them are freed."""
-    conf, key = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(key)
-    conf.set(key, "true")
-    try:
-        folder = f"{path}/{uuid.uuid4().hex}"
+    """``rows`` written below ``path`` and read again."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    with freed_shuffles(rows.sparkSession):
         rows.write.parquet(folder)
-    finally:
-        conf.set(key, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
