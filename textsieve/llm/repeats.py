@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -32,7 +33,7 @@ from textsieve.llm.steps import freed_shuffles
 from textsieve.session import read_table, work_path
 
 # Bytes of a text that are searched at a time.
-PIECE = 1 << 22
+PIECE = 1 << 18
 # Windows compared together around the ends of a match.
 STRETCH = 16
 # Documents of the job come in so many batches.
@@ -100,20 +101,22 @@ def suffix_rows(texts: DataFrame, length: int) -> DataFrame:
     ``seed`` stands for a suffix's first bytes, ``span`` for the string that
     all windows from ``first`` to ``last``, which chose it, cover together.
     """
-    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             found, spans = [], []
-            for text in frame["text"]:
+            for value in batch["text"]:  # one text at a time is copied from the batch
+                text = value.as_py()
                 found.append(chosen_suffixes(text, length))
                 spans += [xxh3_64_intdigest(text[a:b + length]) for a, b in zip(
                     found[-1][1].tolist(), found[-1][2].tolist(), strict=True)]
-            held = [len(f[0]) for f in found]
-            start, first, last, seed = map(np.concatenate, zip(*found, strict=True)) if found else [[]] * 4
-            yield pd.DataFrame({
-                "id": frame["id"].repeat(held).array, "text_hash": frame["text_hash"].repeat(held).array,
-                "start": start, "first": first, "last": last, "seed": seed, "span": signed(spans)})
-
-    return texts.where(F.octet_length("text") >= length).mapInPandas(
+            rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            columns = map(np.concatenate, zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(rows)), batch["text_hash"].take(pa.array(rows)),
+                 *map(pa.array, columns), pa.array(signed(spans))],
+                names=["id", "text_hash", "start", "first", "last", "seed", "span"])
+
+    return texts.where(F.octet_length("text") >= length).mapInArrow(
         choose, f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, "
                 "start long, first long, last long, seed long, span long")
 
