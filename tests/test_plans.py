@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.normalize import normalize_column
 from textsieve.functions.text import visible_text
+from textsieve.operators import evaluate as ev
 from textsieve.operators import features as feat
 from textsieve.operators import model as M
 
@@ -44,3 +45,11 @@ def test_scoring_is_a_projection(spark):
     scored = M.predict(model, rows.select("mail_id", "text"))
     plan = _plan(scored)
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_threshold_curve_scores_each_row_once(spark):
+    rows = _rows(spark)
+    scored = M.class_probability(M.train_classifier(rows, "text", "label"), rows, "spam")
+    plan = _plan(ev.threshold_curve(scored, "p")).splitlines()
+    assert any("UDF(" in line for line in plan)
+    assert not any("UDF(" in line and "lambda" in line for line in plan)  # a lambda would run once for each threshold

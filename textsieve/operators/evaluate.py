@@ -118,8 +118,9 @@ def threshold_curve(scored: DataFrame, probability_col: str, positive: str = "sp
     Rows are counted once, by how many thresholds they reach; the curve is
     added up from those at most 200 counts.
     """
-    limits = F.array(*[F.lit(t / 100) for t in range(1, 100)])
-    reached = F.size(F.filter(limits, lambda t: F.col(probability_col) >= t))
+    # Compared outside of a lambda function: Spark would score the row anew for each threshold inside of one.
+    reached = sum((F.when(F.col(probability_col) >= t / 100, 1).otherwise(0) for t in range(2, 100)),
+                  F.when(F.col(probability_col) >= 0.01, 1).otherwise(0))
     counts = scored.groupBy(_is(label_col, positive).alias("actual"), reached.alias("reached")).agg(
         F.count(F.lit(1)).alias("n"))
     groups = counts.agg(F.collect_list(F.struct("actual", "reached", "n")).alias("groups"))
