@@ -66,6 +66,21 @@ def test_backtest_counts_add_up(spark, data):
         assert a.month < b.month and b.n_train == a.n_train + a.tp + a.fn + a.fp + a.tn
 
 
+def test_suspect_labels_equal_fitted_models(spark, data, monkeypatch):
+    """Models from sums judge as fitted ones do, without fitting any."""
+    corpus = model_checks._archived_mail(
+        spark, data, "test", fold=model_checks.split_number(model_checks.C.message_id()) % model_checks.FOLDS)
+    want = {}
+    for fold in range(model_checks.FOLDS):
+        model = model_checks.M.train_classifier(corpus.where(F.col("fold") != fold))
+        for r in model_checks.M.predict(model, corpus.where(F.col("fold") == fold)).collect():
+            if r.predicted_label != r.label:
+                want[r.list_position, r.byte_offset] = r.predicted_label, pytest.approx(r.probability_of_prediction)
+    monkeypatch.setattr(model_checks.M, "train_classifier", None)
+    found = model_checks.suspect_archive_labels(spark, data).collect()
+    assert {(r.list_position, r.byte_offset): (r.predicted_label, r.probability) for r in found} == want
+
+
 def test_suspect_labels_contradict(spark, data):
     rows = model_checks.suspect_archive_labels(spark, data).collect()
     assert rows and all(r.label != r.predicted_label and 0 < r.probability <= 1 for r in rows)

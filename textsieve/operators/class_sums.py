@@ -151,6 +151,13 @@ def best_class(scores: np.ndarray, model: BayesModel) -> np.ndarray:
     return np.array(model.labels, object)[scores.argmax(axis=1)]
 
 
+def best_class_probability(scores: np.ndarray, model: BayesModel) -> np.ndarray:
+    """The class with the highest score and its probability, as ``label`` and ``probability``."""
+    share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    return np.array([{"label": label, "probability": p} for label, p in zip(
+        best_class(scores, model).tolist(), share.tolist(), strict=True)], object)
+
+
 def saveable_model(spark: SparkSession, sums: Sums, smoothing: float = SMOOTHING) -> PipelineModel:
     """The multinomial classifier of ``sums`` as a pipeline that scores raw text.
 

@@ -146,25 +146,19 @@ def suspect_archive_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(list_position, archive_path, byte_offset, label, predicted_label, probability)``
     for archived messages whose archive's label the classifier contradicts.
 
-    Each message is judged by a model fitted on the other two thirds; equal
-    messages share a third, so no model has seen what it judges.
+    Each message is judged by a model of the other two thirds; equal messages
+    share a third, so no model has seen what it judges. The models come from the
+    thirds' sums, so the mail is normalised once.
     """
     corpus = _archived_mail(spark, data_dir, "suspect_labels", fold=split_number(C.message_id()) % FOLDS)
-    judged = []
-    for fold in range(FOLDS):
-        rest = corpus.where(F.col("fold") != fold)
-        if rest.isEmpty():  # all messages are equal: nothing to judge them by
-            continue
-        judged.append(M.predict(M.train_classifier(rest), corpus.where(F.col("fold") == fold)))
-    if not judged:
-        judged = [corpus.limit(0).withColumns({
-            "predicted_label": F.lit(""), "probability_of_prediction": F.lit(0.0)})]
-    out = judged[0]
-    for more in judged[1:]:
-        out = out.unionByName(more)
-    return out.where(F.col("predicted_label") != F.col("label")).select(
-        "list_position", "archive_path", "byte_offset", "label", "predicted_label",
-        F.col("probability_of_prediction").alias("probability"))
+    mail = _stored(spark, sums.hashed(sums.tokenized(corpus), M.NUM_FEATURES), "suspect_labels")
+    models = {fold: [sums.bayes_model(rest)]
+              for fold, rest in sums.without_each(sums.sums_by_group(mail, M.NUM_FEATURES, "fold")).items()}
+    keep = ["list_position", "archive_path", "byte_offset", "label"]
+    judged = sums.score_by_group(mail, models, "fold", keep, sums.best_class_probability,
+                                 "struct<label: string, probability: double>").withColumn("best", F.get("found", F.lit(0)))
+    return judged.where(F.col("best.label") != F.col("label")).select(
+        *keep, F.col("best.label").alias("predicted_label"), "best.probability")
 
 
 def envelope_month(raw: Column) -> Column:
