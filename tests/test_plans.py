@@ -53,3 +53,8 @@ def test_threshold_curve_scores_each_row_once(spark):
     plan = _plan(ev.threshold_curve(scored, "p")).splitlines()
     assert any("UDF(" in line for line in plan)
     assert not any("UDF(" in line and "lambda" in line for line in plan)  # a lambda would run once for each threshold
+
+
+def test_normalisation_has_no_lambda_functions(spark):
+    """They are interpreted, and took most of the time."""
+    assert "lambda" not in _plan(_rows(spark).select(normalize_column("text").alias("n")))

@@ -57,6 +57,12 @@ URL_PATTERN = r"(?:https?://)?www\.\w+\.(?:de|com|co.uk)"
 # on the line.  The bounded form keeps each match to address characters.
 EMAIL_PATTERN = r"(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@.*\.(?:com|de|uk|edu.au|au|co)"
 EMAIL_PATTERN_BOUNDED = r"(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@[\w.-]*\.(?:com|de|uk|edu.au|au|co)"
+# What EMAIL_PATTERN matches, with the text before it on the line as group 1.  A
+# line has one match at most, and its first ``name@`` decides whether: a suffix
+# after a later one is after the first, too.  So no second one is tried, and
+# lines with very many of them take linear time.
+EMAIL_LINE_PATTERN = (r"(?m)^(?=[^@\n\r\u0085\u2028\u2029]*+@)(?>(.*?)(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@)"
+                      r".*\.(?:com|de|uk|edu.au|au|co)")
 CURRENCY_PATTERN = "[$€£]"
 # Nine named character references, deleted without decoding.
 ENTITY_PATTERN = r"&(?:amp|cent|copy|euro|gt|lt|pound|reg|yen);"
@@ -159,59 +165,9 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# Java's line terminators: '.' stops at these, so a greedy address match
-# never crosses them.
-_TERMINATORS = "\\n\\r\\u0085\\u2028\\u2029"
-_SUFFIX = r"\.(?:com|de|uk|edu.au|au|co)"
-_LOCAL_PART = r"(?<!\w)(?:\w++[.-]++\w++|\w{2,}+)@"
-
-
-@dataclass(frozen=True)
-class GreedyAddressStep(Step):
-    """The greedy address step: a match runs from an address's local part to
-    the last known suffix on its line.
-
-    As one regex this costs time proportional to (failing candidates x line
-    length) when a line holds very many ``name@`` with no suffix after them.
-    Since each line has at most one match (from the first candidate before the
-    line's last suffix, to that suffix), texts are masked line by line with
-    three linear searches per line; the result is the same.  Texts without '@' are returned as they are.
-    """
-
-    def column(self, c: Column) -> Column:
-        at = F.instr(c, "@")
-        lines = F.split(c, f"(?<=[{_TERMINATORS}])", -1)
-        return F.when(at == 0, c).otherwise(F.array_join(F.transform(lines, self._line), ""))
-
-    def _line(self, line: Column) -> Column:
-        end = F.length(F.regexp_extract(line, f"\\A([^{_TERMINATORS}]*{_SUFFIX})", 1))
-        suffix = F.length(F.regexp_extract(line, f"\\A[^{_TERMINATORS}]*({_SUFFIX})", 1))
-        head = F.substring(line, 1, end - suffix)
-        found = F.regexp_extract(head, f"(?s)\\A(.*?){_LOCAL_PART}", 0)
-        start = F.length(F.regexp_extract(head, f"(?s)\\A(.*?){_LOCAL_PART}", 1)) + 1
-        masked = F.concat(F.substring(line, 1, start - 1), F.lit(self.replacement),
-                          F.substr(line, end + 1))
-        return F.when((end == 0) | (found == ""), line).otherwise(masked)
-
-    def sql(self, expr: str) -> str:
-        q = sql_string
-        end = f"length(regexp_extract(l, {q(f'\\A([^{_TERMINATORS}]*{_SUFFIX})')}, 1))"
-        suffix = f"length(regexp_extract(l, {q(f'\\A[^{_TERMINATORS}]*({_SUFFIX})')}, 1))"
-        head = f"substring(l, 1, {end} - {suffix})"
-        lazy = q(f"(?s)\\A(.*?){_LOCAL_PART}")
-        found = f"regexp_extract({head}, {lazy}, 0)"
-        start = f"(length(regexp_extract({head}, {lazy}, 1)) + 1)"
-        masked = (f"concat(substring(l, 1, {start} - 1), {q(self.replacement)}, "
-                  f"substring(l, {end} + 1))")
-        per_line = f"CASE WHEN {end} = 0 OR {found} = '' THEN l ELSE {masked} END"
-        lines = f"split({expr}, {q(f'(?<=[{_TERMINATORS}])')}, -1)"
-        return (f"CASE WHEN instr({expr}, '@') = 0 THEN {expr} "
-                f"ELSE array_join(transform({lines}, l -> {per_line}), '') END")
-
-
 LOWERCASE = Step("lowercase")
 MASK_URLS = Step("mask_urls", URL_PATTERN, URL_TOKEN)
-MASK_EMAILS = GreedyAddressStep("mask_emails", EMAIL_PATTERN, EMAIL_TOKEN)
+MASK_EMAILS = Step("mask_emails", EMAIL_LINE_PATTERN, "$1" + EMAIL_TOKEN)
 MASK_EMAILS_BOUNDED = Step("mask_emails", EMAIL_PATTERN_BOUNDED, EMAIL_TOKEN)
 MASK_EMOTICONS = Step("mask_emoticons", EMOTICON_PATTERN, EMOTICON_TOKEN)
 MASK_CURRENCY = Step("mask_currency", CURRENCY_PATTERN, CURRENCY_TOKEN)
