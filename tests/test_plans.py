@@ -58,3 +58,10 @@ def test_threshold_curve_scores_each_row_once(spark):
 def test_normalisation_has_no_lambda_functions(spark):
     """They are interpreted, and took most of the time."""
     assert "lambda" not in _plan(_rows(spark).select(normalize_column("text").alias("n")))
+
+
+def test_confusion_matrix_scores_each_row_once(spark):
+    rows = _rows(spark)
+    model = M.train_classifier(rows, "text", "label")
+    plan = _plan(ev.confusion_matrix(M.predict(model, rows), M.class_labels(model)))
+    assert plan.count("normalizednumber") == 1

@@ -81,18 +81,17 @@ def confusion_matrix(scored: DataFrame, classes: Sequence[str], label_col: str =
     """``(actual_label, predicted_label, n)`` for every actual label present and
     every class in ``classes`` (the model's classes), with 0 for empty cells.
 
-    The grid is built per actual label from the model's class list, which has
-    one entry per class whatever the data size.
+    Each actual label's counts are gathered, one for each class at most, and
+    looked up for every class. A join would have Spark score the rows once more
+    for each side and each check for null.
     """
     counts = (scored.groupBy(F.col(label_col).alias("actual_label"),
                              F.col(predicted_col).alias("predicted_label"))
               .agg(F.count(F.lit(1)).alias("n")))
-    grid = (counts.select("actual_label").distinct()
-            .select("actual_label",
-                    F.explode(F.array(*[F.lit(c) for c in classes])).alias("predicted_label")))
-    return (grid.join(counts, ["actual_label", "predicted_label"], "left")
-            .select("actual_label", "predicted_label",
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+    found = counts.groupBy("actual_label").agg(F.collect_list(F.struct("predicted_label", "n")).alias("found"))
+    grid = found.select("actual_label", "found", F.explode(F.array(*[F.lit(c) for c in classes])).alias("predicted_label"))
+    cell = F.get(F.filter("found", lambda f: f["predicted_label"] == F.col("predicted_label")), F.lit(0))
+    return grid.select("actual_label", "predicted_label", F.coalesce(cell["n"], F.lit(0)).cast("bigint").alias("n"))
 
 
 def evaluation_report(scored: DataFrame, positive: str = "spam", label_col: str = "label",
