@@ -191,6 +191,18 @@ def test_long_words_merge_like_short_ones(tokenizers, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_skips_depend_on_their_place_only(tokenizers, monkeypatch):
+    coder = pieces.PieceCoder(os.path.join(tokenizers, "piece_bpe_32k.model"), dropout=0.2, seed=3)
+    texts = [first + " international understanding" * 300 for first in ("considerations", "xqzjvkwpxqzjvk")]
+    one, other = (coder.encode(text, 8) for text in texts)
+    assert one != other and one[-1500:] == other[-1500:]  # another first word leaves the rest as it was
+    together = [ids.tolist() for ids in coder.encode_all([None, *texts, "", texts[0]], [0, 8, 8, 8, 9])]
+    assert together[:4] == [[], one, other, []] and together[4] != one
+    monkeypatch.setattr(pieces, "TOGETHER", 1000)  # long texts are encoded in parts
+    monkeypatch.setattr(pieces, "SIDE_BY_SIDE", 100)
+    assert coder.encode(texts[0], 8) == one
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 16))
