@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from textsieve.operators import mime
 from textsieve.operators.corpus import compare_archives, without_envelope
 from textsieve.plans.archives import extend_corpus_from_files
-from textsieve.sources.corpus_store import append_rows, read_corpus
+from textsieve.session import BATCH_LIMIT
+from textsieve.sources.corpus_store import append_rows, extend_corpus, read_corpus
 
 
 def _archive(root, name, *bodies):
@@ -56,6 +58,30 @@ def test_stopped_addition_can_be_repeated(spark, scratch, monkeypatch):
     assert read_corpus(spark, corpus).count() == 1
 
 
+def test_messages_reach_python_in_small_batches(spark, scratch, monkeypatch):
+    decode = mime._extract_batches
+
+    def noted(*options):
+        def run(batches):
+            def sizes():
+                for n, batch in enumerate(batches):
+                    open(f"{scratch}/{n}-{batch.nbytes}", "w").close()
+                    yield batch
+            return decode(*options)(sizes())
+        return run
+
+    monkeypatch.setattr(mime, "_extract_batches", noted)
+    # Made-up messages of a hundred thousand characters each.
+    messages = spark.range(0, 60, 1, 1).select(F.lit("a").alias("archive_path"), F.concat(
+        F.lit("\n"), F.repeat(F.lit("words "), 16_667), F.col("id").cast("string")).cast("binary").alias("message"))
+    before = spark.conf.get(BATCH_LIMIT)
+    manifest = spark.createDataFrame([("a", "spam")], "path string, label string")
+    assert extend_corpus(spark, f"{scratch}/corpus", messages, manifest).count() == 60
+    sizes = [int(name.split("-")[1]) for name in os.listdir(scratch) if name != "corpus"]
+    assert sum(sizes) > 6_000_000 and max(sizes) < 4_500_000
+    assert spark.conf.get(BATCH_LIMIT) == before
+
+
 def test_messages_are_matched_one_to_one(spark):
     scanned = [("a", b"1"), ("a", b"1"), ("a", b"2"), ("b", b"1"), ("b", b"\xff")]
     stored = [("a", b"1"), ("a", b"3"), ("c", b"1"), ("b", b"\xff"), ("b", b"\xff"), ("b", b"1")]

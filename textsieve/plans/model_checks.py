@@ -20,7 +20,7 @@ from textsieve.operators import verdicts as V
 from textsieve.operators.features import split_number, test_rows, train_rows
 from textsieve.plans.common import holdout, labelled_mail, model_path, spam_model
 from textsieve.plans.inbound import first_texts
-from textsieve.session import read_table, spread, work_path
+from textsieve.session import read_table, small_batches, spread, work_path
 
 POSITIVE = "spam"
 FOLDS = 3
@@ -139,7 +139,8 @@ def _archived_mail(spark: SparkSession, data_dir: str, job: str, **extra: Column
     """The labelled corpus with a further column for each of ``extra``."""
     messages = spread(read_table(spark, data_dir, "mbox_messages").select("archive_path", "byte_offset", "raw"))
     manifest = read_table(spark, data_dir, "archive_manifest")
-    return _stored(spark, C.build_corpus(manifest, messages.withColumns(extra), tuple(extra)), job)
+    with small_batches(spark):
+        return _stored(spark, C.build_corpus(manifest, messages.withColumns(extra), tuple(extra)), job)
 
 
 def suspect_archive_labels(spark: SparkSession, data_dir: str) -> DataFrame:

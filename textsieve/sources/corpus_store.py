@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from textsieve.operators.corpus import corpus_text, message_id
 from textsieve.operators.mime import extract_bodies
-from textsieve.session import is_missing
+from textsieve.session import is_missing, small_batches
 
 SCHEMA = "archive_path string, message_id string, label string, text string"
 KEY = ["archive_path", "message_id"]
@@ -41,7 +41,8 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def append_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Add ``rows`` to the corpus as one batch, and return them as stored."""
     batch = uuid.uuid4().hex
-    rows.select("archive_path", "message_id", "label", "text").write.parquet(f"{path}/batches/{batch}")
+    with small_batches(spark):
+        rows.select("archive_path", "message_id", "label", "text").write.parquet(f"{path}/batches/{batch}")
     spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").json(f"{path}/commits")
     return spark.read.schema(SCHEMA).parquet(f"{path}/batches/{batch}")
 

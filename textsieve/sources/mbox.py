@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENVELOPE = b"\nFrom "
 CHUNK = 1 << 20
 # Messages of so many bytes go to Spark together.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
