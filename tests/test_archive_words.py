@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from textsieve.operators import archive_words as aw
 from textsieve.operators import evaluate as ev
 from textsieve.operators.archive_words import archive_words, word_list
 
@@ -44,6 +45,24 @@ def test_planted_names_rank_first(spark):
     assert {r.word for r in word_list(words, 2.0).collect()} == {"namea", "nameb", "namec"}
 
 
+def test_counted_words_stay_in_place(spark, monkeypatch):
+    rows = [("ham", "a", ["x", "y", None, "x"]), ("ham", "b", ["y", None]), ("ham", None, ["x"] * 3), (None, "a", ["x"]),
+            (None, "b", ["x"]), ("ham", "c", None), ("one", "a", ["w", None]), ("one", "b", ["w"])]
+    table = spark.createDataFrame(rows, "label string, archive_path string, tokens array<string>")
+    words = archive_words(table)
+    assert "hashpartitioning" not in words._jdf.queryExecution().executedPlan().toString()
+    got = {(r.label, r.archive_path, r.token): (r.n_archive, r.n_others, r.z) for r in words.collect()}
+    # Rows without a label, archive or word are counted, but aren't listed.
+    assert {k: v[:2] for k, v in got.items()} == {
+        ("ham", "a", "x"): (2, 3), ("ham", "a", "y"): (1, 1), ("ham", "b", "y"): (1, 1), ("one", "a", "w"): (1, 1), ("one", "b", "w"): (1, 1)}
+    m = 1000 * 5 / 9
+    z = math.log((2 + m) / (4 + 1000 - 2 - m)) - math.log((3 + m) / (5 + 1000 - 3 - m))
+    assert abs(got["ham", "a", "x"][2] - z / math.sqrt(1 / (2 + m) + 1 / (3 + m))) < 1e-9
+    assert got["one", "a", "w"][2] != 0
+    monkeypatch.setattr(aw, "MAX_BROADCAST_ARCHIVES", 0)
+    assert sorted(archive_words(table).collect()) == sorted(words.collect())
+
+
 def test_intervals(spark):
     rows = [("spam", "spam")] * 90 + [("spam", "ham")] * 10 + [("ham", "ham")] * 50
     table = spark.createDataFrame(rows, "label string, predicted_label string")

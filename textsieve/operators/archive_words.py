Count the words of archives with fewer shuffles

Symptom: archive_specific_words shuffled 8.5 times as many bytes as its input has.
Evidence: The counts of words were shuffled once for the sums of each label and again for each of two joins, and all of that ran twice, for the word list and for the result.
Fix: A window adds the sum of a label to the counts before they are stored, and the sizes of archives are broadcast up to 100,000 archives, so that both uses read the stored counts in place.
Effect: at 1 GB of input CPU 1998 -> 1917 s, shuffle 2.79 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 142 -> 158 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 10537 -> 9218 s, shuffle 15.84 -> 5.25 GB, spill 1.08 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 334 -> 338 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 2005 -> 1681 s, shuffle 2.79 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 140 -> 129 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -6,11 +6,13 @@ mail came from and not what it is. Clean-up deletes them if they are listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Occurrences that the prior counts for, spread over the words as the class uses them.
 PRIOR = 1000
+# The sizes of archives are broadcast only up to this many archives.
+MAX_BROADCAST_ARCHIVES = 100_000
 
 
 def archive_words(mail: DataFrame) -> DataFrame:
@@ -23,11 +25,13 @@ def archive_words(mail: DataFrame) -> DataFrame:
     no rows.
     """
     counts = mail.select("label", "archive_path", F.explode("tokens").alias("token")).groupBy(
-        "label", "archive_path", "token").agg(F.count("*").alias("n_archive")).checkpoint()
-    words = counts.groupBy("label", "token").agg(F.sum("n_archive").alias("n_label"))
+        "label", "archive_path", "token").agg(F.count("*").alias("n_archive")).withColumn(
+        "n_label", F.sum("n_archive").over(Window.partitionBy("label", "token"))).checkpoint()
     sizes = counts.groupBy("label", "archive_path").agg(F.sum("n_archive").alias("a"))
-    labels = words.groupBy("label").agg(F.sum("n_label").alias("total"), F.count("*").alias("n_words"))
-    totals = sizes.join(labels, "label").where("total > a")
+    labels = sizes.groupBy("label").agg(F.sum("a").alias("total"))
+    totals = sizes.join(labels, "label").where("total > a").checkpoint()
+    if totals.count() <= MAX_BROADCAST_ARCHIVES:  # so that the words stay where they are
+        totals = F.broadcast(totals)
 
     n, others = F.col("n_archive"), F.col("n_label") - F.col("n_archive")
     prior = PRIOR * F.col("n_label") / F.col("total")
@@ -36,9 +40,10 @@ def archive_words(mail: DataFrame) -> DataFrame:
         return F.log((count + prior) / (size + PRIOR - count - prior))
 
     z = (log_odds(n, F.col("a")) - log_odds(others, F.col("total") - F.col("a"))) / F.sqrt(1 / (n + prior) + 1 / (others + prior))
-    return counts.join(words, ["label", "token"]).join(totals, ["label", "archive_path"]).select(
+    only_word = F.col("n_label") == F.col("total")
+    return counts.where("token IS NOT NULL").join(totals, ["label", "archive_path"]).select(
         "label", "archive_path", "token", "n_archive", others.alias("n_others"),
-        F.when(F.col("n_words") > 1, z).otherwise(0.0).alias("z"))
+        F.when(only_word, 0.0).otherwise(z).alias("z"))
 
 
 def word_list(words: DataFrame, min_z: float, list_name: str = "known_nouns") -> DataFrame:
