@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +227,33 @@ def test_neighbours(spark):
             assert [r.vec_id for r in got] == [700, 701, 702, 703, 704]
     assert len(found) == 150 and hits >= 0.9 * 150
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_neighbours_in_a_cell():
+    rng = np.random.default_rng(5)
+    vectors = (rng.integers(0, 30, (2000, 1)) + rng.standard_normal((2000, 12))).astype(np.float32)
+    vectors[100:110] = vectors[7] * 2  # the same direction: ties go to the smaller id
+    ids = np.arange(2000)
+    ids[1999] = 1998  # a repeated id
+    items = [v.tobytes() for v in vectors]
+    cell = pd.DataFrame({"items": items, "ids": [np.array([i]) for i in ids]})
+    exact = vectors.astype(float)
+    norms = np.sqrt((exact ** 2).sum(1))
+    asked = list(range(0, 140, 7))
+    best = {}
+    for q in asked:
+        scores = (exact * exact[q]).sum(1) / (norms * norms[q])
+        best[q] = sorted((-s, i) for s, i in zip(scores.tolist(), ids.tolist(), strict=True) if i != q)[:5]
+    assert [i for _, i in best[7]] == [100, 101, 102, 103, 104]
+
+    def search(worst, confidence):
+        queries = pd.DataFrame({"query": asked, "items": [items[q] for q in asked], "worst": worst})
+        found = {q: [] for q in asked}
+        for q, i, score in neighbours._search(cell, queries, rng.standard_normal((12, 8)), 5, confidence):
+            found[q].append((-score, i))
+        return found
+
+    assert search(-1.0, 1.0) == best
+    # Vectors below the worst score from elsewhere can't count any more.
+    assert search([-best[q][2][0] for q in asked], 1.0) == {q: [x for x in best[q] if x[0] <= best[q][2][0]] for q in asked}
+    assert neighbours.chance_below(neighbours.farthest(8, 0.95), 8) <= 0.95 < neighbours.chance_below(neighbours.farthest(8, 0.95) + 1e-9, 8)

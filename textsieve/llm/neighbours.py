Compare groups of queries with a leaf at once

Symptom: op10_nearest_neighbours took 35.4 CPU seconds for 51,282 vectors, 30.6 of them in Python.
Evidence: Each query copied and multiplied each leaf it visited by itself, in four cells, and the steps around that cost more than the arithmetic.
Fix: Queries near each other share one matrix product for each leaf that one of them visits, and only vectors that can still be among the nearest are scored exactly. A query visits the same leaves as before and finds the same neighbours.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 243 -> 168 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6956 -> 514 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 630 -> 28 s, peak JVM execution memory of a task 126 -> 113 MB; with hot keys, at 0.6 GB of input CPU 207 -> 144 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 from textsieve.session import read_table, shared_dir
 
 LEAF = 128
+# Queries near each other, compared with a leaf in one product of matrices.
+TOGETHER = 32
+# Queries of a cell that are unpacked at a time.
+UNPACKED = 1024
+# More than rounding changes a cosine.
+SLACK = 1e-9
 # Vectors drawn to place the borders of the cells.
 TREE_SAMPLE = 50_000
 
@@ -39,6 +45,16 @@ def chance_below(ratio: np.ndarray, dims: int) -> np.ndarray:
     return 1 - np.exp(-half) * total
 
 
+def farthest(dims: int, confidence: float) -> float:
+    """The largest ratio whose ``chance_below`` isn't above ``confidence``."""
+    low, high = 0.0, 1400.0  # where chance_below levels off
+    if chance_below(high, dims) <= confidence:
+        return math.inf
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if chance_below(middle, dims) <= confidence else (low, middle)
+    return low
+
+
 def boxes_of(points: np.ndarray, leaf: int) -> list[np.ndarray]:
     """Row numbers of ``points`` for each leaf of a kd-tree, cut at medians."""
     todo, leaves = [np.arange(len(points))], []
@@ -87,37 +103,81 @@ def gap(low: np.ndarray, high: np.ndarray, point: np.ndarray) -> np.ndarray:
     return (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(1)
 
 
+def squared_distance(cosine: float) -> float:
+    """Of two unit vectors; a little above zero for equal ones."""
+    return max(2 - 2 * max(cosine, -1.0), 1e-12)
+
+
 def _matrix(items: pd.Series) -> np.ndarray:
-    return np.stack([np.frombuffer(x, np.float32) for x in items]).astype(np.float64)
+    return np.frombuffer(b"".join(items), np.float32).reshape(len(items), -1).astype(np.float64)
+
+
+class Leaves:
+    """The vectors of a cell, leaf by leaf of a kd-tree over their projections."""
+
+    def __init__(self, cell: pd.DataFrame, directions: np.ndarray):
+        vectors = _matrix(cell["items"])
+        norms = np.sqrt((vectors ** 2).sum(1))
+        points = (vectors / norms[:, None]) @ directions
+        leaves = boxes_of(points, LEAF)
+        self.low = np.stack([points[x].min(0) for x in leaves])
+        self.high = np.stack([points[x].max(0) for x in leaves])
+        order = np.concatenate(leaves)
+        self.vectors, self.norms, self.ids = vectors[order], norms[order], cell["ids"].to_numpy()[order]
+        ends = np.cumsum([len(x) for x in leaves]).tolist()
+        self.spans = [slice(start, end) for start, end in zip([0, *ends], ends, strict=False)]
+
+    def cosines(self, leaf: int, queries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Of each query and each vector of a leaf, but for rounding."""
+        span = self.spans[leaf]
+        return queries @ self.vectors[span].T / (sizes[:, None] * self.norms[span])
+
+    def scores(self, rows: np.ndarray, query: np.ndarray, size: float) -> np.ndarray:
+        """Exact cosines; summed in a fixed order, so that equal directions tie."""
+        return (self.vectors[rows] * query).sum(1) / (self.norms[rows] * size)
 
 
 def _search(cell: pd.DataFrame, queries: pd.DataFrame, directions: np.ndarray, k: int,
             confidence: float) -> Iterator[tuple]:
-    """The best vectors of one cell for each query, as (query, id, score)."""
-    vectors = _matrix(cell["items"])
-    norms = np.sqrt((vectors ** 2).sum(1))
-    points = (vectors / norms[:, None]) @ directions
-    leaves = boxes_of(points, LEAF)
-    low = np.stack([points[x].min(0) for x in leaves])
-    high = np.stack([points[x].max(0) for x in leaves])
-    ids = list(cell["ids"])
-    for query, items, worst in zip(queries["query"], queries["items"], queries["worst"], strict=True):
-        vector = np.frombuffer(items, np.float32).astype(np.float64)
-        size = math.sqrt((vector ** 2).sum())
-        bounds = gap(low, high, (vector / size) @ directions)
-        best: list[tuple[float, int]] = []
-        for leaf in np.argsort(bounds):
-            # Squared distance of the k-th best so far, here or in the query's own cell.
-            limit = max(2 - 2 * max(worst, -best[k - 1][0] if len(best) >= k else -1.0), 1e-12)
-            if chance_below(bounds[leaf] / limit, directions.shape[1]) > confidence:
-                break
-            rows = leaves[leaf]
-            scores = (vectors[rows] * vector).sum(1) / (norms[rows] * size)
-            if len(best) >= k:
-                rows, scores = rows[scores >= -best[k - 1][0]], scores[scores >= -best[k - 1][0]]
-            best += [(-s, i) for r, s in zip(rows, scores.tolist(), strict=True) for i in ids[r] if i != query]
-            best = sorted(best)[:k]
-        yield from ((query, i, -s) for s, i in best)
+    """The best vectors of one cell for each query, as (query, id, score).
+
+    Vectors below the query's ``worst`` score so far are left out.
+    """
+    leaves, reach = Leaves(cell, directions), farthest(directions.shape[1], confidence)
+    for start in range(0, len(queries), UNPACKED):
+        part = queries.iloc[start:start + UNPACKED]
+        vectors = _matrix(part["items"])
+        sizes = np.sqrt((vectors ** 2).sum(1))
+        points = (vectors / sizes[:, None]) @ directions
+        for group in boxes_of(points, TOGETHER):
+            # Cosines of the group with a leaf, made when its first query gets there, and the highest for each query.
+            cosines: dict[int, tuple[np.ndarray, list[float]]] = {}
+            for n, (row, query, worst) in enumerate(zip(
+                    group, part["query"].to_numpy()[group], part["worst"].to_numpy()[group], strict=True)):
+                bounds = gap(leaves.low, leaves.high, points[row])
+                nearest = np.argsort(bounds)
+                # The score that a vector must reach: the k-th best so far, here or in the query's own cell.
+                floor = float(worst) if worst > -1 else -math.inf
+                limit = squared_distance(floor)
+                best: list[tuple[float, int]] = []
+                for leaf, bound in zip(nearest.tolist(), bounds[nearest].tolist(), strict=True):
+                    if bound / limit > reach:
+                        break
+                    if leaf not in cosines:
+                        found = leaves.cosines(leaf, vectors[group], sizes[group])
+                        cosines[leaf] = found, found.max(1).tolist()
+                    found, highest = cosines[leaf]
+                    if highest[n] < floor - SLACK:
+                        continue
+                    close = leaves.spans[leaf].start + np.flatnonzero(found[n] >= floor - SLACK)
+                    scores = leaves.scores(close, vectors[row], sizes[row]).tolist()
+                    best += [(-s, i) for r, s in zip(close, scores, strict=True) if s >= floor
+                             for i in leaves.ids[r] if i != query]
+                    best = sorted(best)[:k]
+                    if len(best) == k:
+                        floor = max(floor, -best[-1][0])
+                        limit = squared_distance(floor)
+                yield from ((query, i, -s) for s, i in best)
 
 
 def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
