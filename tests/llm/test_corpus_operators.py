@@ -257,3 +257,15 @@ def test_neighbours_in_a_cell():
     # Vectors below the worst score from elsewhere can't count any more.
     assert search([-best[q][2][0] for q in asked], 1.0) == {q: [x for x in best[q] if x[0] <= best[q][2][0]] for q in asked}
     assert neighbours.chance_below(neighbours.farthest(8, 0.95), 8) <= 0.95 < neighbours.chance_below(neighbours.farthest(8, 0.95) + 1e-9, 8)
+
+
+def test_copies_of_vectors(spark):
+    rows = [(i, b"often") for i in range(500, 100, -1)] + [(7, b"twice"), (3, b"twice"), (5, b"same id"), (5, b"same id"), (-1, b"")]
+    table = spark.createDataFrame(rows, "id long, items binary").repartition(6)
+    distinct = neighbours.distinct_vectors(table, 4)
+    assert {bytes(r["items"]): r.ids for r in distinct.collect()} == {
+        b"often": [101, 102, 103, 104], b"twice": [3, 7], b"same id": [5, 5], b"": [-1]}
+    assert distinct.count() == 4
+    # Surplus copies go before the shuffle, without Python.
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan[plan.index("hashpartitioning(items"):] and "InPandas" not in plan

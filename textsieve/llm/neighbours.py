Leave out copies of vectors without Python

Symptom: With the search made cheaper, op10_nearest_neighbours spent a quarter of its task time on packing vectors and leaving out copies.
Evidence: Each batch went through Python a second time, where pandas made a group for every distinct vector; then Spark gathered the lists of ids again.
Fix: Windows by vector keep the smallest ids; Spark drops surplus copies before the shuffle as well, so a vector with very many copies stays cheap.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 243 -> 168 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6956 -> 514 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 630 -> 28 s, peak JVM execution memory of a task 126 -> 113 MB; with hot keys, at 0.6 GB of input CPU 207 -> 144 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -184,15 +184,12 @@ def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
     """Each distinct vector (``items``) with its ``keep`` smallest ids.
 
     Copies beyond those can't be among a query's nearest, as ties go to the
-    smaller id. Batches are reduced before the shuffle.
+    smaller id. Spark drops them before the shuffle too.
     """
-    def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            ids = frame.sort_values("id").groupby("items", sort=False)["id"].agg(lambda x: list(x[:keep]))
-            yield pd.DataFrame({"items": ids.index, "ids": ids.to_numpy()})
-
-    return rows.mapInPandas(reduce, "items binary, ids array<long>").groupBy("items").agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, keep).alias("ids"))
+    by_id = Window.partitionBy("items").orderBy("id")
+    kept = rows.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= keep)
+    return kept.withColumn("ids", F.collect_list("id").over(by_id.rowsBetween(0, keep - 1))).where(
+        "n = 1").select("items", "ids")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
