@@ -227,6 +227,12 @@ def test_neighbours(spark):
             assert [r.vec_id for r in got] == [700, 701, 702, 703, 704]
     assert len(found) == 150 and hits >= 0.9 * 150
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+    # A search that never stops early reaches every other cell and misses nothing.
+    whole = neighbours.nearest_neighbours(table, table.where("vec_id IN (0, 50, 1450)"), cell_rows=300, confidence=1.0).collect()
+    for q in (0, 50, 1450):
+        scores = (unit @ unit[q]).round(12)
+        best = [i for i in np.lexsort((np.arange(1500), -scores)) if i != q][:5]
+        assert [r.vec_id for r in sorted(whole, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
 def test_neighbours_in_a_cell():

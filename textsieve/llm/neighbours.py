Choose the further cells of many queries at once

Symptom: One task of op10_nearest_neighbours took 1.1 seconds for 1,026 queries, only to list the further cells that each must visit.
Evidence: It made a DataFrame and sent a batch for every single query.
Fix: 32 queries are compared with the cells together and their rows sent on in batches of at most 1,024.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 243 -> 168 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6956 -> 514 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 630 -> 28 s, peak JVM execution memory of a task 126 -> 113 MB; with hot keys, at 0.6 GB of input CPU 207 -> 144 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -27,7 +27,7 @@ from textsieve.session import read_table, shared_dir
 LEAF = 128
 # Queries near each other, compared with a leaf in one product of matrices.
 TOGETHER = 32
-# Queries of a cell that are unpacked at a time.
+# Queries that are unpacked, or sent on to further cells, at a time.
 UNPACKED = 1024
 # More than rounding changes a cosine.
 SLACK = 1e-9
@@ -264,11 +264,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     def others(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each further cell that may hold a closer vector."""
         for frame in frames:
-            for row, point in zip(frame.itertuples(), project(frame["items"]) if len(frame) else (), strict=True):
-                likely = chance_below(gap(cells.low, cells.high, point) / max(2 - 2 * row.worst, 1e-12), dims)
-                found = np.flatnonzero(likely <= confidence)
-                found = found[found != row.cell]
-                yield pd.DataFrame({"query": row.query, "items": row.items, "cell": found, "worst": row.worst})
+            for start in range(0, len(frame), TOGETHER):
+                some = frame.iloc[start:start + TOGETHER]
+                gaps = np.stack([gap(cells.low, cells.high, point) for point in project(some["items"])])
+                limits = np.array([squared_distance(x) for x in some["worst"]])
+                likely = chance_below(gaps / limits[:, None], dims) <= confidence
+                likely[np.arange(len(some)), some["cell"]] = False  # its own
+                query, cell = np.nonzero(likely)
+                for i in range(0, len(query), UNPACKED):
+                    yield some.iloc[query[i:i + UNPACKED]].assign(cell=cell[i:i + UNPACKED])
 
     further = at_home.drop("worst").join(worst, "query", "left").fillna(-1.0, ["worst"]).mapInPandas(
         others, "query long, items binary, cell long, worst double")
