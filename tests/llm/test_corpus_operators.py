@@ -209,7 +209,8 @@ def test_neighbours(spark):
     centres = rng.standard_normal((20, 16))
     vectors = (centres[rng.integers(0, 20, 1500)] + 0.3 * rng.standard_normal((1500, 16))).astype(np.float32)
     vectors[700:760] = vectors[50]  # copies: ties go to the smaller id
-    odd = [None, [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0]]
+    odd = [None, [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0],
+           [], [1.0] * 15 + [None], [1.0] * 15 + [float("nan")], [-float("inf")] + [1.0] * 15, [0.0, -0.0] * 8, [0.0] * 15 + [None]]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000 + 50 * i, v) for i, v in enumerate(odd)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), cell_rows=300).collect()
